@@ -66,3 +66,8 @@ def encode(tagged: DataFrame) -> DataFrame:
         F.col("name").alias("key"),
         R.encode("name", "payload", "tag").alias("value"),
     )
+
+
+def routed_by_tag(records: DataFrame) -> DataFrame:
+    """Records with tag 0 (address) or 1 (phone); other tags are not routed."""
+    return records.where(F.col("tag").isin(R.ADDRESS_TAG, R.PHONE_TAG))

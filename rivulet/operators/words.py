@@ -76,8 +76,9 @@ def pane_sliding_counts(counts: DataFrame, pane: str, panes_per_window: int, key
     Counting panes first means each row is expanded once per window only
     after it has been reduced to one row per (pane, key).
     """
-    k = F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1)))
-    expanded = counts.select((F.col(pane) - k).alias("window_pane"), key, value)
+    back = counts.select(pane, key, value,
+                         F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1))).alias("__back"))
+    expanded = back.select((F.col(pane) - F.col("__back")).alias("window_pane"), key, value)
     return expanded.groupBy("window_pane", key).agg(F.sum(value).cast("bigint").alias(value))
 
 
