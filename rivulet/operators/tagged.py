@@ -14,10 +14,17 @@ from rivulet.functions import records as R
 
 
 def parse(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``name, payload, tag, reason`` parsed from the decoded ``value`` column."""
+    """Add ``name, payload, tag, reason`` parsed from the decoded ``value`` column.
+
+    The parsed fields come out of a one-row generator. Filters on them (route,
+    quarantine) then stay above it instead of being pushed into the scan with
+    the whole parse expression copied into each of their conditions, so every
+    record is split exactly once.
+    """
     exprs = R.parse_columns(value)
     with_fields = df.withColumn("__fields", exprs.pop("__fields"))
-    return with_fields.select("*", *[c.alias(n) for n, c in exprs.items()]).drop("__fields")
+    parsed = F.struct(*[c.alias(n) for n, c in exprs.items()])
+    return with_fields.select("*", F.inline(F.array(parsed))).drop("__fields")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rivulet.functions.text import count_line
 from rivulet.functions.timing import bucket_start
 from rivulet.operators import words
 from rivulet.plans.materialize import stored
@@ -33,7 +34,7 @@ def socket_word_count(spark: SparkSession, tables: str, preview: bool = True) ->
     """Word counts per 2-second batch, with a preview of each batch printed."""
     counts = stored(spark, batch_counts(spark, tables), "socket_word_count")
     if preview:
-        console.print_preview(counts, "batch_start", lambda r: f"({r['word']},{r['count']})", ["word"])
+        console.print_preview(counts, "batch_start", count_line("word", "count"), ["word"])
     return counts
 
 
@@ -41,7 +42,7 @@ def console_preview(spark: SparkSession, tables: str) -> DataFrame:
     """At most ten word counts of each batch, printed under a header with the batch time."""
     shown = stored(spark, console.preview_rows(batch_counts(spark, tables), "batch_start", ["word"]),
                    "console_preview")
-    console.print_preview(shown, "batch_start", lambda r: f"({r['word']},{r['count']})", ["word"])
+    console.print_preview(shown, "batch_start", count_line("word", "count"), ["word"])
     return shown
 
 

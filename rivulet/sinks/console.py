@@ -7,10 +7,9 @@ time, so printing never holds a whole result in driver memory.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import count_line
@@ -21,14 +20,6 @@ PREVIEW_ROWS = 10
 _RULE = "-" * 43
 
 
-def _millis(value) -> int:
-    if isinstance(value, datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=timezone.utc)
-        return int(value.timestamp() * 1000)
-    return int(value)
-
-
 def preview_rows(df: DataFrame, batch: str, order: Sequence[str], rows: int = PREVIEW_ROWS) -> DataFrame:
     """At most ``rows`` rows of each batch.
 
@@ -40,17 +31,29 @@ def preview_rows(df: DataFrame, batch: str, order: Sequence[str], rows: int = PR
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= rows).drop("__rn")
 
 
-def print_preview(df: DataFrame, batch: str, line: Callable[[dict], str], order: Sequence[str],
+def preview_blocks(df: DataFrame, batch: str, line: Column, order: Sequence[str],
+                   rows: int = PREVIEW_ROWS) -> DataFrame:
+    """One printable block per batch: a header with the batch time, then its first rows.
+
+    A block gathers at most ``rows`` rows, so it is built on the executors
+    and the Spark driver only receives one string per batch.
+    """
+    limited = preview_rows(df, batch, order, rows).select(
+        batch, F.struct(*[F.col(c) for c in order], line.alias("__line")).alias("__row"))
+    ms = (F.unix_micros(batch) / 1000).cast("bigint") if dict(df.dtypes)[batch].startswith("timestamp") \
+        else F.col(batch).cast("bigint")
+    body = F.array_join(F.transform(F.array_sort(F.collect_list("__row")), lambda r: r["__line"]), "\n")
+    return limited.groupBy(batch).agg(
+        F.concat(F.lit(f"{_RULE}\nTime: "), ms.cast("string"), F.lit(f" ms\n{_RULE}\n"), body).alias("block"))
+
+
+def print_preview(df: DataFrame, batch: str, line: Column, order: Sequence[str],
                   rows: int = PREVIEW_ROWS, out=None) -> None:
     """Print a time header and at most ``rows`` rows of each batch, batch by batch."""
     out = out or sys.stdout
-    current = None
-    for r in preview_rows(df, batch, order, rows).orderBy(batch, *order).toLocalIterator():
-        d = r.asDict()
-        if current is None or d[batch] != current:
-            current = d[batch]
-            out.write(f"{_RULE}\nTime: {_millis(current)} ms\n{_RULE}\n")
-        out.write(line(d) + "\n")
+    blocks = preview_blocks(df, batch, line, order, rows).orderBy(batch)
+    for r in blocks.select("block").toLocalIterator(prefetchPartitions=True):
+        out.write(r["block"] + "\n")
     out.flush()
 
 
@@ -66,7 +69,7 @@ def dump_rows(counts: DataFrame, batch: str = "batch_start") -> DataFrame:
 def print_dump(rows: DataFrame, batch: str = "batch_start", out=None) -> None:
     """Print dump rows in batch order, each batch's lines between its banners."""
     out = out or sys.stdout
-    for r in rows.orderBy(batch, "__seq").select("text").toLocalIterator():
+    for r in rows.orderBy(batch, "__seq").select("text").toLocalIterator(prefetchPartitions=True):
         out.write(r["text"] + "\n")
     out.flush()
 
@@ -75,6 +78,6 @@ def print_lines(df: DataFrame, text: str = "text", order: Sequence[str] = (), ou
     """Print one column of every row."""
     out = out or sys.stdout
     src = df.orderBy(*order) if order else df
-    for r in src.select(text).toLocalIterator():
+    for r in src.select(text).toLocalIterator(prefetchPartitions=True):
         out.write(f"{r[text]}\n")
     out.flush()

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rivulet.functions.text import count_line
 from rivulet.functions.timing import bucket_start, interval
 from rivulet.operators import joins, tagged, words
 from rivulet.sinks import console, files as file_sinks, tables
@@ -52,8 +53,7 @@ def batch_word_counts(lines: DataFrame, out_root: str | None = None, preview: bo
             df.select(bucket_start(ts, batch_seconds).alias("batch_start"), "line"), by=["batch_start"])
         writers = []
         if preview:
-            writers.append(lambda c: console.print_preview(
-                c, "batch_start", lambda r: f"({r['word']},{r['count']})", ["word"]))
+            writers.append(lambda c: console.print_preview(c, "batch_start", count_line("word", "count"), ["word"]))
         if out_root:
             writers.append(lambda c: file_sinks.write_epoch_folder(c, out_root, epoch))
         _fan_out(counts, writers)
@@ -149,8 +149,7 @@ def saved_file_counts(file_rows: DataFrame, text_root: str, parquet_root: str, p
             by=["batch_start"])
         writers = []
         if preview:
-            writers.append(lambda c: console.print_preview(
-                c, "batch_start", lambda r: f"({r['word']},{r['count']})", ["word"]))
+            writers.append(lambda c: console.print_preview(c, "batch_start", count_line("word", "count"), ["word"]))
         writers.append(lambda c: file_sinks.write_count_text(c, f"{text_root}/epoch={int(epoch)}"))
         writers.append(lambda c: file_sinks.write_count_folders(c, f"{parquet_root}/epoch={int(epoch)}"))
         _fan_out(counts, writers)
