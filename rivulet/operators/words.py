@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import tokens
 from rivulet.functions.timing import MICROS_PER_SECOND, bucket_index, epoch_micros
+from rivulet.session import checkpoint_root
 
 
 def words(lines: DataFrame, keep: Sequence[str] = (), line: str = "line") -> DataFrame:
@@ -40,14 +41,43 @@ def token_totals(lines: DataFrame, by: Sequence[str], line: str = "line") -> Dat
     )
 
 
-def running_totals(counts: DataFrame, key: str, order: str, value: str = "count") -> DataFrame:
+def running_totals(counts: DataFrame, key: str, order: str, value: str = "count",
+                   chunk: Column | None = None) -> DataFrame:
     """Replace ``value`` by its running sum per ``key`` in ``order``.
 
-    Rows are already counted per ``(order, key)``, so a key's window holds at
-    most one row per batch, however often the key occurs.
+    Rows are already counted per ``(order, key)``, so a key has at most one
+    row per batch. With ``chunk`` (a coarser, order-preserving grouping of
+    ``order``, such as the hour of a batch) the sum is taken in two levels so
+    that no single task sees all of a frequent key's history: a running sum
+    within each ``(key, chunk)``, plus the total of the key's earlier chunks,
+    which come from a window over one row per chunk.
     """
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.withColumn(value, F.sum(value).over(w).cast("bigint"))
+    if chunk is None:
+        w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return counts.withColumn(value, F.sum(value).over(w).cast("bigint"))
+    # Both levels read the counts: compute them once and cut the lineage.
+    chunked = reliable_checkpoint(counts.withColumn("__chunk", chunk))
+    within = Window.partitionBy(key, "__chunk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = chunked.withColumn("__within", F.sum(value).over(within))
+    earlier = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        chunked.groupBy(key, "__chunk").agg(F.sum(value).alias("__chunk_total"))
+        .select(F.col(key).alias("__key"), F.col("__chunk").alias("__c"),
+                F.coalesce(F.sum("__chunk_total").over(earlier), F.lit(0)).alias("__offset"))
+    )
+    joined = running.join(
+        offsets, F.col(key).eqNullSafe(F.col("__key")) & F.col("__chunk").eqNullSafe(F.col("__c")), "inner")
+    return joined.withColumn(value, (F.col("__within") + F.col("__offset")).cast("bigint")).drop(
+        "__chunk", "__within", "__key", "__c", "__offset")
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared checkpoint folder."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/rdd")
+    return df.checkpoint(eager=True)
 
 
 def snapshots(counts: DataFrame, batch: str, last_batch: Column | int, key: str = "word",
