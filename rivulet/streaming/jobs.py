@@ -67,15 +67,18 @@ def running_word_counts(lines: DataFrame, table_root: str, mode: str = "complete
 
     ``complete`` emits every word seen so far after each micro-batch, as the
     totals are defined; ``update`` emits only the words that changed, which
-    costs far less for a large vocabulary. Either way the totals are upserted
-    into a stored table keyed by word, so replaying a micro-batch after a
-    restart changes nothing.
+    costs far less for a large vocabulary. A complete snapshot replaces the
+    stored table; changed totals are upserted into it by word. Either way
+    replaying a micro-batch after a restart changes nothing.
     """
     totals = words.words(lines.select("line")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def per_batch(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
-        writers = [lambda c: tables.merge_by_key(spark, c, table_root, "word")]
+        if mode == "complete":
+            writers = [lambda c: tables.replace_all(c, table_root, "word")]
+        else:
+            writers = [lambda c: tables.merge_by_key(spark, c, table_root, "word")]
         if preview:
             writers.insert(0, lambda c: _print_snapshot_preview(c, epoch))
         _fan_out(df, writers)
