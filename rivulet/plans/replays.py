@@ -18,12 +18,13 @@ from rivulet.session import run_folder
 from rivulet.sinks import files as file_sinks
 from rivulet.sinks import tables as keyed
 from rivulet.sources import files, messages, socket
+from rivulet.sources.tables import stream_table
 from rivulet.streaming import jobs
 from rivulet.streaming.runner import run_available
 
-LOG_FILE = "feed_messages.parquet"
-SOCKET_FILE = "socket_lines.parquet"
-FILES_FILE = "inbox_files.parquet"
+LOG_TABLE = "feed_messages"
+SOCKET_TABLE = "socket_lines"
+FILES_TABLE = "inbox_files"
 
 COUNT_SCHEMA = T.StructType([
     T.StructField("batch_start", T.TimestampType()),
@@ -33,7 +34,11 @@ COUNT_SCHEMA = T.StructType([
 
 
 def _log_stream(spark: SparkSession, tables: str) -> DataFrame:
-    return messages.stream_log(spark, tables, file_glob=LOG_FILE)
+    return stream_table(spark, tables, LOG_TABLE, messages.MESSAGE_SCHEMA)
+
+
+def _received_stream(spark: SparkSession, tables: str) -> DataFrame:
+    return stream_table(spark, tables, SOCKET_TABLE, socket.SOCKET_SCHEMA)
 
 
 def _run_twice(writer_factory, checkpoint: str) -> None:
@@ -62,7 +67,7 @@ def topic_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
 def socket_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Running totals of received lines, emitted in full per batch; stopped and resumed once."""
     run = run_folder(spark, "socket_running_word_count")
-    received = socket.stream_received(spark, tables, file_glob=SOCKET_FILE)
+    received = _received_stream(spark, tables)
     lines = socket.lines(received).select("line")
     _run_twice(lambda: jobs.running_word_counts(lines, f"{run}/totals"), f"{run}/checkpoint")
     return keyed.read_keyed(spark, f"{run}/totals").select("word", "count")
@@ -132,7 +137,7 @@ def sliding_word_count_watermarked(spark: SparkSession, tables: str, watermark:
 def socket_sliding_word_count(spark: SparkSession, tables: str, dump: bool = True) -> DataFrame:
     """Sliding 30/10-second counts of received lines; every result printed between banners."""
     run = run_folder(spark, "socket_sliding_word_count")
-    received = socket.stream_received(spark, tables, file_glob=SOCKET_FILE)
+    received = _received_stream(spark, tables)
     lines = socket.lines(received).select("ts", "line")
     run_available(jobs.sliding_word_counts(lines, f"{run}/out", mode="complete", dump=dump), f"{run}/checkpoint")
     return _latest_epoch(jobs.read_epochs(spark, f"{run}/out", WINDOW_SCHEMA)).drop("epoch")
@@ -141,7 +146,7 @@ def socket_sliding_word_count(spark: SparkSession, tables: str, dump: bool = Tru
 def file_word_count_saved(spark: SparkSession, tables: str, preview: bool = True) -> DataFrame:
     """Per-batch word counts of arriving files: printed, saved as text and as typed files."""
     run = run_folder(spark, "file_word_count_saved")
-    rows = spark.readStream.schema(files.FILE_SCHEMA).option("pathGlobFilter", FILES_FILE).parquet(tables)
+    rows = stream_table(spark, tables, FILES_TABLE, files.FILE_SCHEMA)
     run_available(jobs.saved_file_counts(rows, f"{run}/text", f"{run}/typed", preview=preview),
                   f"{run}/checkpoint")
     schema = T.StructType(list(file_sinks.COUNT_FILE_SCHEMA.fields) + [T.StructField("epoch", T.LongType())])

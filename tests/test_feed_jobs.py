@@ -218,3 +218,10 @@ def tables_with_log(folder: str, messages: list[tuple[float, bytes | None]]) ->
                         ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
     pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(folder, "feed_messages.parquet"))
     return rows
+
+
+def test_replay_of_a_table_stored_as_a_folder(spark, odd_dir, scratch, log_rows):
+    log = spark.read.parquet(os.path.join(odd_dir, "feed_messages.parquet"))
+    log.repartition(3).write.parquet(os.path.join(scratch, "feed_messages.parquet"))
+    snap = {r["word"]: r["count"] for r in replays.topic_running_word_count(spark, scratch).collect()}
+    assert snap == dict(brute.word_count(log_rows))
