@@ -62,7 +62,7 @@ def tumbling_message_count(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _hour_of(batch: str) -> F.Column:
+def hour_of(batch: str) -> F.Column:
     """The hour holding a batch: 1,800 two-second batches share one running-sum chunk."""
     return F.floor(F.unix_micros(batch) / F.lit(RUNNING_CHUNK_SECONDS * MICROS_PER_SECOND))
 
@@ -70,7 +70,7 @@ def _hour_of(batch: str) -> F.Column:
 def running_word_count_history(spark: SparkSession, tables: str) -> DataFrame:
     """For each batch and word in it, the word's total up to and including that batch."""
     per_batch = topic_word_count(spark, tables)
-    return words.running_totals(per_batch, "word", "batch_start", chunk=_hour_of("batch_start")).select(
+    return words.running_totals(per_batch, "word", "batch_start", chunk=hour_of("batch_start")).select(
         "batch_start", "word", "count")
 
 
@@ -117,7 +117,7 @@ def keyed_record_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Running count of routed records per name, for each batch in which the name has one."""
     routed = tagged.route(parsed_contacts(spark, tables))
     per_batch = routed.groupBy("batch_start", "name").agg(F.count(F.lit(1)).alias("count"))
-    return words.running_totals(per_batch, "name", "batch_start", chunk=_hour_of("batch_start")).select(
+    return words.running_totals(per_batch, "name", "batch_start", chunk=hour_of("batch_start")).select(
         "batch_start", "name", "count")
 
 

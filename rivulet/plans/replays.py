@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.operators import words
+from rivulet.plans import feed
 from rivulet.session import run_folder
 from rivulet.sinks import files as file_sinks
 from rivulet.sinks import tables as keyed
@@ -64,6 +66,21 @@ def topic_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.read_keyed(spark, f"{run}/totals").select("word", "count")
 
 
+def running_word_count_history(spark: SparkSession, tables: str, lateness: str = "30 hours") -> DataFrame:
+    """Each batch's words with their running totals, from per-batch counts kept in stream state.
+
+    The stream upserts each (batch, word) count into a stored table as it
+    changes; the running totals are then summed over that table in batch
+    order, so late records still land in their own batch.
+    """
+    run = run_folder(spark, "running_word_count_history")
+    lines = messages.lines(_log_stream(spark, tables)).select("ts", "line")
+    _run_twice(lambda: jobs.batch_counts_upserted(lines, f"{run}/per_batch", lateness), f"{run}/checkpoint")
+    per_batch = keyed.read_keyed(spark, f"{run}/per_batch").select("batch_start", "word", "count")
+    return words.running_totals(per_batch, "word", "batch_start", chunk=feed.hour_of("batch_start")).select(
+        "batch_start", "word", "count")
+
+
 def socket_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Running totals of received lines, emitted in full per batch; stopped and resumed once."""
     run = run_folder(spark, "socket_running_word_count")

@@ -109,6 +109,30 @@ def running_totals_with_last_batch(lines: DataFrame, table_root: str,
     return totals.writeStream.outputMode("update").foreachBatch(per_batch)
 
 
+def batch_counts_upserted(lines: DataFrame, table_root: str, lateness: str | None = None,
+                          batch_seconds: int = BATCH_SECONDS) -> DataStreamWriter:
+    """Keep each word's count per batch in the state store and upsert changed counts into a table.
+
+    The table, keyed by ``(batch_start, word)``, always holds every batch's
+    complete counts, however late its records arrive; running totals per
+    batch are then a batch query over it. With ``lateness`` (a watermark
+    delay) the state of batches older than the watermark is dropped, which
+    bounds the state; records arriving later than that are not counted.
+    """
+    src = lines.withWatermark("ts", lateness) if lateness else lines
+    counts = (
+        words.words(src.select("ts", "line"), keep=["ts"])
+        .groupBy(F.window("ts", interval(batch_seconds)).alias("batch"), "word")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(F.col("batch.start").alias("batch_start"), "word", "count")
+    )
+
+    def per_batch(df: DataFrame, epoch: int) -> None:
+        tables.merge_by_key(df.sparkSession, df, table_root, ["batch_start", "word"])
+
+    return counts.writeStream.outputMode("update").foreachBatch(per_batch)
+
+
 def contact_join(values: DataFrame, out_root: str, quarantine_root: str, print_lines: bool = True,
                  batch_seconds: int = BATCH_SECONDS) -> DataStreamWriter:
     """Join addresses and phones of a name arriving in the same batch; print contact lines.

@@ -225,3 +225,9 @@ def test_replay_of_a_table_stored_as_a_folder(spark, odd_dir, scratch, log_rows)
     log.repartition(3).write.parquet(os.path.join(scratch, "feed_messages.parquet"))
     snap = {r["word"]: r["count"] for r in replays.topic_running_word_count(spark, scratch).collect()}
     assert snap == dict(brute.word_count(log_rows))
+
+
+def test_streamed_history_equals_batch_history(spark, odd_dir):
+    streamed = replays.running_word_count_history(spark, odd_dir)
+    table = feed.running_word_count_history(spark, odd_dir)
+    assert streamed.exceptAll(table).count() == 0 and table.exceptAll(streamed).count() == 0

@@ -166,3 +166,13 @@ def test_folder_stream_reads_each_file_once_and_skips_hidden(spark, scratch, cap
     text_lines = sorted(r["text"] for r in jobs.read_epoch_text(spark, text_root).collect())
     assert "(1,200,1)" in text_lines and "(mill,2)" in text_lines
     assert "ignored" not in capsys.readouterr().out
+
+
+def test_per_batch_counts_take_late_records(spark, scratch):
+    src, cp, table = (os.path.join(scratch, p) for p in ("src", "cp", "t"))
+    logs.write_batches(src, [logs.log_rows([(0, "a b"), (2, "a")]),
+                             logs.log_rows([(5, "c"), (1, "a")], first_offset=2)])
+    run_available(jobs.batch_counts_upserted(_lines(spark, src), table, lateness="1 hour"), cp)
+    base = brute.micros(logs.BASE)
+    got = {(brute.micros(r["batch_start"]) - base, r["word"]): r["count"] for r in keyed.read_keyed(spark, table).collect()}
+    assert got == {(0, "a"): 2, (0, "b"): 1, (2_000_000, "a"): 1, (4_000_000, "c"): 1}
