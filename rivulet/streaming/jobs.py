@@ -32,6 +32,7 @@ BATCH_SECONDS = 2
 
 
 def _fan_out(df: DataFrame, writers: list[Callable[[DataFrame], None]]) -> None:
+    """Hand one computed micro-batch to each writer; it is computed once, not per writer."""
     df.persist()
     try:
         for w in writers:
@@ -104,7 +105,7 @@ def running_totals_with_last_batch(lines: DataFrame, table_root: str,
                                         F.max("batch_start").alias("last_batch"))
 
     def per_batch(df: DataFrame, epoch: int) -> None:
-        tables.merge_by_key(df.sparkSession, df, table_root, "word")
+        _fan_out(df, [lambda c: tables.merge_by_key(c.sparkSession, c, table_root, "word")])
 
     return totals.writeStream.outputMode("update").foreachBatch(per_batch)
 
@@ -128,7 +129,7 @@ def batch_counts_upserted(lines: DataFrame, table_root: str, lateness: str | Non
     )
 
     def per_batch(df: DataFrame, epoch: int) -> None:
-        tables.merge_by_key(df.sparkSession, df, table_root, ["batch_start", "word"])
+        _fan_out(df, [lambda c: tables.merge_by_key(c.sparkSession, c, table_root, ["batch_start", "word"])])
 
     return counts.writeStream.outputMode("update").foreachBatch(per_batch)
 
