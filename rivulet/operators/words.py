@@ -42,7 +42,7 @@ def token_totals(lines: DataFrame, by: Sequence[str], line: str = "line") -> Dat
 
 
 def running_totals(counts: DataFrame, key: str, order: str, value: str = "count",
-                   chunk: Column | None = None) -> DataFrame:
+                   chunk: Column | None = None, materialize: bool = True) -> DataFrame:
     """Replace ``value`` by its running sum per ``key`` in ``order``.
 
     Rows are already counted per ``(order, key)``, so a key has at most one
@@ -50,13 +50,16 @@ def running_totals(counts: DataFrame, key: str, order: str, value: str = "count"
     ``order``, such as the hour of a batch) the sum is taken in two levels so
     that no single task sees all of a frequent key's history: a running sum
     within each ``(key, chunk)``, plus the total of the key's earlier chunks,
-    which come from a window over one row per chunk.
+    which come from a window over one row per chunk. Both levels read
+    ``counts``; with ``materialize`` it is computed once and checkpointed
+    first (leave it off when ``counts`` is a stored table).
     """
     if chunk is None:
         w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return counts.withColumn(value, F.sum(value).over(w).cast("bigint"))
-    # Both levels read the counts: compute them once and cut the lineage.
-    chunked = reliable_checkpoint(counts.withColumn("__chunk", chunk))
+    chunked = counts.withColumn("__chunk", chunk)
+    if materialize:
+        chunked = reliable_checkpoint(chunked)
     within = Window.partitionBy(key, "__chunk").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = chunked.withColumn("__within", F.sum(value).over(within))

@@ -58,6 +58,28 @@ def topic_word_count(spark: SparkSession, tables: str, preview: bool = True) ->
     return stored.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
+def topic_lines_read(spark: SparkSession, tables: str) -> DataFrame:
+    """Text-lines records as typed rows, read as a stream into the exactly-once file sink.
+
+    Without a checkpoint the stream starts from the earliest records; the
+    file sink's commit log makes the stored rows exactly those of committed
+    micro-batches.
+    """
+    run = run_folder(spark, "topic_lines_read")
+    lines = messages.lines(_log_stream(spark, tables))
+    run_available(lines.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out").select("partition", "offset", "ts", "line")
+
+
+def socket_word_count(spark: SparkSession, tables: str, preview: bool = True) -> DataFrame:
+    """Per-batch word counts of received lines, replayed as a line stream and previewed per batch."""
+    run = run_folder(spark, "socket_word_count")
+    lines = socket.lines(_received_stream(spark, tables))
+    run_available(jobs.batch_word_counts(lines, f"{run}/out", preview=preview), f"{run}/checkpoint")
+    stored = jobs.read_epochs(spark, f"{run}/out", COUNT_SCHEMA)
+    return stored.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
+
+
 def topic_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Running totals of the text-lines topic, checkpointed; stopped and resumed once."""
     run = run_folder(spark, "topic_running_word_count")
@@ -75,10 +97,10 @@ def running_word_count_history(spark: SparkSession, tables: str, lateness: str =
     """
     run = run_folder(spark, "running_word_count_history")
     lines = messages.lines(_log_stream(spark, tables)).select("ts", "line")
-    _run_twice(lambda: jobs.batch_counts_upserted(lines, f"{run}/per_batch", lateness), f"{run}/checkpoint")
+    run_available(jobs.batch_counts_upserted(lines, f"{run}/per_batch", lateness), f"{run}/checkpoint")
     per_batch = keyed.read_keyed(spark, f"{run}/per_batch").select("batch_start", "word", "count")
-    return words.running_totals(per_batch, "word", "batch_start", chunk=feed.hour_of("batch_start")).select(
-        "batch_start", "word", "count")
+    return words.running_totals(per_batch, "word", "batch_start", chunk=feed.hour_of("batch_start"),
+                                materialize=False).select("batch_start", "word", "count")
 
 
 def socket_running_word_count(spark: SparkSession, tables: str) -> DataFrame:

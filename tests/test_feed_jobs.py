@@ -231,3 +231,10 @@ def test_streamed_history_equals_batch_history(spark, odd_dir):
     streamed = replays.running_word_count_history(spark, odd_dir)
     table = feed.running_word_count_history(spark, odd_dir)
     assert streamed.exceptAll(table).count() == 0 and table.exceptAll(streamed).count() == 0
+
+
+def test_streamed_lines_equal_stored_lines(spark, odd_dir):
+    streamed = replays.topic_lines_read(spark, odd_dir)
+    table = feed.topic_lines_read(spark, odd_dir)
+    assert streamed.count() == table.count()
+    assert streamed.exceptAll(table).count() == 0 and table.exceptAll(streamed).count() == 0

@@ -77,6 +77,8 @@ def _same(rows, expected):
 def test_socket_jobs_equal_their_sql(spark, odd_dir, duck):
     assert _same(socket.socket_word_count(spark, odd_dir, preview=False).collect(),
                  duck.execute(socket.SOCKET_WORD_COUNT_SQL).fetchall())
+    assert _same(replays.socket_word_count(spark, odd_dir, preview=False).collect(),
+                 duck.execute(socket.SOCKET_WORD_COUNT_SQL).fetchall())
     assert _same(socket.socket_tumbling_line_count(spark, odd_dir).collect(),
                  duck.execute(socket.SOCKET_TUMBLING_LINE_COUNT_SQL).fetchall())
     assert _same(replays.socket_running_word_count(spark, odd_dir).collect(),
