@@ -2,7 +2,7 @@
 
 Streaming checkpoints, per-batch outputs and stored tables live under the
 folder the cluster names in ``spark.checkpoint.dir``; it must be on shared
-storage so that any executor or a restarted driver can reach it.
+storage so that any executor or a restarted Spark driver can reach it.
 """
 
 from __future__ import annotations

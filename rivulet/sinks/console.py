@@ -1,7 +1,7 @@
 """Console sinks: a bounded preview per batch, and a full dump between banners.
 
 Rows reach the Spark driver through ``toLocalIterator``, one partition at a
-time, so printing never holds a whole result in driver memory.
+time, so printing never holds a whole result in the Spark driver's memory.
 """
 
 from __future__ import annotations

@@ -43,6 +43,7 @@ def test_tokenizer_equals_jdk_split(spark, lines):
 
 
 def test_decode_replaces_invalid_bytes(spark):
+    # Byte strings made up for the test, several deliberately invalid UTF-8.
     raw = [b"ok", b"bad \xff\xfe end", b"\xe2\x82", b"cut \xf0\x9f", b"\xed\xa0\x80x", None, b""]
     df = spark.createDataFrame([(r,) for r in raw], "b binary")
     got = [r["s"] for r in df.select(text.decode_utf8("b").alias("s")).collect()]
@@ -50,6 +51,7 @@ def test_decode_replaces_invalid_bytes(spark):
 
 
 def test_file_lines_split_and_final_break(spark):
+    # File contents made up for the test.
     contents = {
         b"a\nb": ["a", "b"],
         b"a\r\nb\r\n": ["a", "b"],
@@ -73,6 +75,7 @@ def test_count_line_round_trip(spark):
     assert [tuple(r) for r in back.collect()] == rows
 
 
+# Records made up for the test, many deliberately malformed.
 RECORD_CASES = [
     ("a\tx\t0\textra", "address", "a", "x", 0),
     ("a\tx\t+0", "address", "a", "x", 0),

@@ -14,6 +14,7 @@ from rivulet.streaming import live
 def test_live_folder_job_counts_arriving_files(spark, scratch):
     land = os.path.join(scratch, "land")
     os.makedirs(land)
+    # The landing file written below is made up for the test.
     query = live.folder_word_count_saved(spark, land, os.path.join(scratch, "text"), os.path.join(scratch, "typed"),
                                          os.path.join(scratch, "cp"), interval="1 second")
     try:
