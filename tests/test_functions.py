@@ -116,7 +116,7 @@ def test_parse_records(spark):
 def test_encode_then_parse_gives_fields_back(spark, rows):
     df = spark.createDataFrame(rows, "name string, payload string, tag int")
     encoded = tagged.encode(df)
-    parsed = tagged.parse(encoded.withColumnRenamed("value", "value"))
+    parsed = tagged.parse(encoded)
     kept = [(n, p, t) for n, p, t in rows if "\t" not in n and "\t" not in p]
     assert sorted((r["name"], r["payload"], r["tag"]) for r in parsed.collect()) == sorted(kept)
     assert all(r["key"] == r["name"] for r in parsed.collect())
