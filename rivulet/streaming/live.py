@@ -59,6 +59,17 @@ def folder_word_count_saved(spark: SparkSession, folder: str, text_out: str, typ
     return start_live(jobs.saved_file_counts(rows, text_out, typed_out), checkpoint, interval)
 
 
+def folder_running_word_count(spark: SparkSession, folder: str, table: str, checkpoint: str,
+                              mode: str = "complete", interval: str = BATCH_INTERVAL) -> StreamingQuery:
+    """Running word totals over files arriving in a folder, resumable.
+
+    The folder source records the files it has read in the checkpoint, so a
+    restart neither rereads a file (nor a rewrite of its path) nor misses one.
+    """
+    lines = files.lines(files.visible(files.stream_folder(spark, folder)))
+    return start_live(jobs.running_word_counts(lines.select("line"), table, mode), checkpoint, interval)
+
+
 def socket_sliding_word_count(spark: SparkSession, host: str, port: int, out: str, checkpoint: str,
                               watermark: str | None = None, interval: str = BATCH_INTERVAL) -> StreamingQuery:
     """Word counts over 30-second windows sliding by 10 seconds, each result dumped in full.
@@ -78,6 +89,7 @@ JOBS = {
     "topic-running-word-count": topic_running_word_count,
     "topic-contact-join": topic_contact_join,
     "folder-word-count-saved": folder_word_count_saved,
+    "folder-running-word-count": folder_running_word_count,
     "socket-sliding-word-count": socket_sliding_word_count,
 }
 
@@ -96,6 +108,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--table")
     parser.add_argument("--quarantine")
     parser.add_argument("--watermark")
+    parser.add_argument("--mode", choices=["complete", "update"], help="output mode of running totals")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--interval", default=BATCH_INTERVAL)
     args = parser.parse_args(argv)

@@ -29,7 +29,8 @@ def test_live_folder_job_counts_arriving_files(spark, scratch):
 
 def test_command_line_knows_every_job():
     assert set(live.JOBS) == {"socket-word-count", "topic-word-count", "topic-running-word-count",
-                              "topic-contact-join", "folder-word-count-saved", "socket-sliding-word-count"}
+                              "topic-contact-join", "folder-word-count-saved", "folder-running-word-count",
+                              "socket-sliding-word-count"}
     with pytest.raises(SystemExit):
         live.main(["no-such-job", "--checkpoint", "/x"])
 
@@ -55,3 +56,35 @@ def test_kafka_sink_and_socket_options():
 def test_message_schema_matches_the_kafka_source():
     assert [f.name for f in messages.MESSAGE_SCHEMA.fields] == [
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+
+
+def test_live_folder_running_totals_resume(spark, scratch):
+    land, table, cp = (os.path.join(scratch, p) for p in ("land", "totals", "cp"))
+    os.makedirs(land)
+    # Landing files made up for the test.
+    with open(os.path.join(land, "20240301000000.txt"), "w") as fh:
+        fh.write("a b\na")
+    query = live.folder_running_word_count(spark, land, table, cp, interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    with open(os.path.join(land, "20240301000001.txt"), "w") as fh:
+        fh.write("b c\r\n")
+    query = live.folder_running_word_count(spark, land, table, cp, interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    got = {r["word"]: r["count"] for r in spark.read.parquet(table).collect()}
+    assert got == {"a": 2, "b": 2, "c": 1}
+
+
+def test_upsert_replay_changes_nothing(spark, scratch):
+    from rivulet.sinks import tables
+
+    root = os.path.join(scratch, "t")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, count bigint")
+    second = spark.createDataFrame([("b", 5), ("c", 1)], "word string, count bigint")
+    tables.merge_by_key(spark, first, root, "word", buckets=4)
+    tables.merge_by_key(spark, second, root, "word", buckets=4)
+    once = sorted(tuple(r) for r in tables.read_keyed(spark, root).collect())
+    tables.merge_by_key(spark, second, root, "word", buckets=4)
+    assert sorted(tuple(r) for r in tables.read_keyed(spark, root).collect()) == once == [
+        ("a", 1), ("b", 5), ("c", 1)]
