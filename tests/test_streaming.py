@@ -176,3 +176,28 @@ def test_per_batch_counts_take_late_records(spark, scratch):
     base = brute.micros(logs.BASE)
     got = {(brute.micros(r["batch_start"]) - base, r["word"]): r["count"] for r in keyed.read_keyed(spark, table).collect()}
     assert got == {(0, "a"): 2, (0, "b"): 1, (2_000_000, "a"): 1, (4_000_000, "c"): 1}
+
+
+def test_published_contacts_join_in_one_batch_only(spark, scratch):
+    # Seven made-up contact messages: three addresses, then four phones (one without an address).
+    addresses = ["smith\t湖南\t0", "tom\t湖北\t0", "john\t湖南\t0"]
+    phones = ["smith\t111111111\t1", "tom\t222222222\t1", "john\t333333333\t1", "tim\t888888888\t1"]
+    expected = {"姓名:smith,地址:湖南,电话:111111111", "姓名:tom,地址:湖北,电话:222222222",
+                "姓名:john,地址:湖南,电话:333333333"}
+    for name, seconds in (("same", [0.1] * 7), ("split", [0.1] * 3 + [2.1] * 4)):
+        src, cp, out, bad = (os.path.join(scratch, name, p) for p in ("src", "cp", "out", "bad"))
+        logs.write_batches(src, [_contact_rows(list(zip(seconds, addresses + phones)))])
+        values = messages.contact_values(messages.stream_log(spark, src))
+        run_available(jobs.contact_join(values, out, bad, print_lines=False), cp)
+        lines = {r["line"] for r in spark.read.parquet(out).collect()}
+        assert lines == (expected if name == "same" else set())
+
+
+def test_socket_char_lines(spark):
+    # Made-up received lines: "char:" followed by one character, control characters included.
+    from rivulet.operators import words as word_ops
+
+    received = ["char:A", "char: ", "char:\t", "char:", "", "char:\x01"]
+    df = spark.createDataFrame([(s,) for s in received], "line string")
+    got = collections.Counter(r["word"] for r in word_ops.words(df).collect())
+    assert got == collections.Counter(["char:A", "char:", "char:\t", "char:", "", "char:\x01"])
