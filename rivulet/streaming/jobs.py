@@ -225,23 +225,28 @@ KEYED_COUNT_SCHEMA = T.StructType(
 KEYED_STATE_SCHEMA = T.StructType([T.StructField("total", T.LongType())])
 
 
-def _fold_counts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one name's records of a micro-batch into its running count.
+def running_count_folder():
+    """The state function of :func:`keyed_record_counts`.
 
-    Chunks are read one at a time and reduced to a count per batch, so a name
-    with very many records needs memory only for its distinct batches.
+    Built inside this factory so that it is shipped to the Python workers by
+    value and needs nothing but pandas there.
     """
-    per_batch: dict = {}
-    for chunk in chunks:
-        for b, n in chunk["batch_start"].value_counts().items():
-            per_batch[b] = per_batch.get(b, 0) + int(n)
-    total = state.get[0] if state.exists else 0
-    rows = []
-    for b in sorted(per_batch):
-        total += per_batch[b]
-        rows.append((b, key[0], total))
-    state.update((total,))
-    yield pd.DataFrame(rows, columns=["batch_start", "name", "count"])
+    def fold_counts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Chunks are read one at a time and reduced to a count per batch, so a
+        # name with very many records needs memory only for its distinct batches.
+        per_batch: dict = {}
+        for chunk in chunks:
+            for b, n in chunk["batch_start"].value_counts().items():
+                per_batch[b] = per_batch.get(b, 0) + int(n)
+        total = state.get[0] if state.exists else 0
+        rows = []
+        for b in sorted(per_batch):
+            total += per_batch[b]
+            rows.append((b, key[0], total))
+        state.update((total,))
+        yield pd.DataFrame(rows, columns=["batch_start", "name", "count"])
+
+    return fold_counts
 
 
 def keyed_record_counts(values: DataFrame, out_root: str,
@@ -253,7 +258,7 @@ def keyed_record_counts(values: DataFrame, out_root: str,
     """
     routed = tagged.route(tagged.parse(values.withColumn("batch_start", bucket_start("ts", batch_seconds))))
     counts = routed.select("batch_start", "name").groupBy("name").applyInPandasWithState(
-        _fold_counts, KEYED_COUNT_SCHEMA, KEYED_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        running_count_folder(), KEYED_COUNT_SCHEMA, KEYED_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def per_batch(df: DataFrame, epoch: int) -> None:
         file_sinks.write_epoch_folder(df, out_root, epoch)
