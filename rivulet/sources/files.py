@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.functions.text import file_lines, file_text
+from rivulet.functions.text import decode_utf8, file_lines, file_text
 
 FILE_SCHEMA = T.StructType(
     [
@@ -61,6 +61,44 @@ def stream_folder(
     return files
 
 
+def _text_lines(reader, folder: str) -> DataFrame:
+    return reader.format("text").load(folder).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modification_time"),
+        decode_utf8("value").alias("line"),
+    )
+
+
+def read_folder_lines(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """Every line of the folder's files as ``path, modification_time, line``, without line numbers.
+
+    Spark's text source splits large files across tasks, so a multi-gigabyte
+    file is read in parallel; it splits lines at LF, CR LF or CR, drops a
+    leading byte-order mark and adds no line after a final break. Use
+    :func:`lines` where line numbers are needed (each file is then one row,
+    up to 2 GB).
+    """
+    reader = spark.read
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return _text_lines(reader, folder)
+
+
+def stream_folder_lines(spark: SparkSession, folder: str, glob: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of new files in ``folder`` as a stream: ``path, modification_time, line``.
+
+    Like :func:`stream_folder`, each path is read once and the list of files
+    read is kept in the checkpoint; large files are split across tasks.
+    """
+    reader = spark.readStream
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return _text_lines(reader, folder)
+
+
 def read_inventory(spark: SparkSession, path: str) -> DataFrame:
     """A stored inventory of file versions with the folder's columns."""
     return spark.read.schema(FILE_SCHEMA).parquet(path)

@@ -162,16 +162,20 @@ def contact_join(values: DataFrame, out_root: str, quarantine_root: str, print_l
 
 
 def saved_file_counts(file_rows: DataFrame, text_root: str, parquet_root: str, preview: bool = True,
-                      batch_seconds: int = BATCH_SECONDS) -> DataStreamWriter:
+                      batch_seconds: int = BATCH_SECONDS,
+                      lines_of: Callable[[DataFrame], DataFrame] | None = file_source.landing_lines,
+                      ) -> DataStreamWriter:
     """Word counts per batch of arriving files, printed and saved as text and typed files.
 
-    ``file_rows`` comes from :func:`rivulet.sources.files.stream_folder`. A
-    line's time is its file's modification time. All three outputs are
+    ``file_rows`` are whole files (:func:`rivulet.sources.files.stream_folder`),
+    turned into lines per micro-batch by ``lines_of``; or, with ``lines_of``
+    None, already lines (:func:`rivulet.sources.files.stream_folder_lines`).
+    A line's time is its file's modification time. All three outputs are
     written from the same persisted batch result; each goes to the micro-batch's
     own folder, split into one folder per batch inside it.
     """
     def per_batch(df: DataFrame, epoch: int) -> None:
-        lines = file_source.landing_lines(df)
+        lines = lines_of(df) if lines_of else df
         counts = words.count_words(
             lines.select(bucket_start("modification_time", batch_seconds).alias("batch_start"), "line"),
             by=["batch_start"])

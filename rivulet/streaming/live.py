@@ -55,8 +55,8 @@ def topic_contact_join(spark: SparkSession, servers: str, topic: str, out: str,
 def folder_word_count_saved(spark: SparkSession, folder: str, text_out: str, typed_out: str,
                             checkpoint: str, interval: str = BATCH_INTERVAL) -> StreamingQuery:
     """Per-batch word counts of files arriving in a folder: printed, saved as text and as typed files."""
-    rows = files.stream_folder(spark, folder)
-    return start_live(jobs.saved_file_counts(rows, text_out, typed_out), checkpoint, interval)
+    lines = files.stream_folder_lines(spark, folder)
+    return start_live(jobs.saved_file_counts(lines, text_out, typed_out, lines_of=None), checkpoint, interval)
 
 
 def folder_running_word_count(spark: SparkSession, folder: str, table: str, checkpoint: str,
@@ -66,7 +66,7 @@ def folder_running_word_count(spark: SparkSession, folder: str, table: str, chec
     The folder source records the files it has read in the checkpoint, so a
     restart neither rereads a file (nor a rewrite of its path) nor misses one.
     """
-    lines = files.lines(files.visible(files.stream_folder(spark, folder)))
+    lines = files.stream_folder_lines(spark, folder)
     return start_live(jobs.running_word_counts(lines.select("line"), table, mode), checkpoint, interval)
 
 

@@ -126,3 +126,23 @@ def test_tagged_union_and_publish(spark, odd_dir, duck):
     for r in published:
         assert brute.parse_record(r["value"].encode())[1:] == tuple(
             [r["value"].split("\t")[0], r["value"].split("\t")[1], int(r["value"].split("\t")[2])])
+
+
+def test_text_source_lines_equal_whole_file_lines(spark, scratch, inventory):
+    from rivulet.sources import files
+
+    # Write the odd inventory's earliest visible versions as real files (made-up landing folder).
+    land = os.path.join(scratch, "land")
+    os.makedirs(land)
+    firsts = {}
+    for f in inventory:
+        name = f["path"].rsplit("/", 1)[-1]
+        if not (name.startswith("_") or name.startswith(".")):
+            if f["path"] not in firsts or f["modificationTime"] < firsts[f["path"]]["modificationTime"]:
+                firsts[f["path"]] = f
+    for i, f in enumerate(firsts.values()):
+        with open(os.path.join(land, f"{i:05d}.txt"), "wb") as fh:
+            fh.write(bytes(f["content"]))
+    whole = collections.Counter(r["line"] for r in files.lines(files.read_folder(spark, land)).collect())
+    split = collections.Counter(r["line"] for r in files.read_folder_lines(spark, land).collect())
+    assert split == whole
