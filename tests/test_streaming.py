@@ -201,3 +201,14 @@ def test_socket_char_lines(spark):
     df = spark.createDataFrame([(s,) for s in received], "line string")
     got = collections.Counter(r["word"] for r in word_ops.words(df).collect())
     assert got == collections.Counter(["char:A", "char:", "char:\t", "char:", "", "char:\x01"])
+
+
+def test_event_time_join_drops_state_behind_the_watermark(spark, scratch):
+    src, cp, out = (os.path.join(scratch, p) for p in ("src", "cp", "out"))
+    logs.write_batches(src, [_contact_rows([(100, "ann\tN\t0"), (100.5, "bo\tS\t0"), (101, "cy\t1\t1")]),
+                             _contact_rows([(1000, "ann\tM\t0"), (1001, "ann\t02\t1")], first_offset=3)])
+    values = messages.contact_values(messages.stream_log(spark, src, max_files_per_trigger=1))
+    query = run_available(jobs.event_time_contact_join(values, out, watermark="10 seconds"), cp)
+    last = query.recentProgress[-1]["stateOperators"][0]
+    assert last["numRowsRemoved"] >= 3 and last["numRowsTotal"] <= 2
+    assert [(r["name"], r["address"], r["phone"]) for r in spark.read.parquet(out).collect()] == [("ann", "M", "02")]
