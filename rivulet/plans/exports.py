@@ -14,6 +14,7 @@ from rivulet.operators import words
 from rivulet.plans import feed
 from rivulet.session import run_folder
 from rivulet.sinks import files as file_sinks
+from rivulet.sources import messages
 
 
 def counts_between(spark: SparkSession, tables: str, from_us: int, to_us: int) -> DataFrame:
@@ -25,7 +26,7 @@ def counts_between(spark: SparkSession, tables: str, from_us: int, to_us: int) -
     log = feed.message_log(spark, tables).where(
         (F.col("timestamp") >= F.timestamp_micros(F.lit(from_us)))
         & (F.col("timestamp") < F.timestamp_micros(F.lit(to_us))))
-    lines = feed.messages.lines(log, feed.BATCH_SECONDS).select("batch_start", "line")
+    lines = messages.lines(log, feed.BATCH_SECONDS).select("batch_start", "line")
     return words.count_words(lines, by=["batch_start"])
 
 
@@ -38,8 +39,7 @@ def backfill_counts(spark: SparkSession, tables: str, root: str, from_us: int, t
     if from_us % step or to_us % step:
         raise ValueError("from and to must be multiples of the batch length")
     file_sinks.write_count_folders(counts_between(spark, tables, from_us, to_us), root)
-    stored = file_sinks.read_count_folders(spark, root)
-    return stored.where((F.unix_micros("batch_start") >= from_us) & (F.unix_micros("batch_start") < to_us))
+    return file_sinks.read_count_folders(spark, root, from_us, to_us)
 
 
 def batch_count_backfill(spark: SparkSession, tables: str) -> DataFrame:

@@ -52,9 +52,19 @@ def write_count_folders(counts: DataFrame, root: str, batch: str = "batch_start"
     )
 
 
-def read_count_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Read Parquet count folders back as ``batch_start, word, count``."""
-    return spark.read.schema(COUNT_FILE_SCHEMA).parquet(root).select("batch_start", "word", "count")
+def read_count_folders(spark: SparkSession, root: str, from_us: int | None = None,
+                       to_us: int | None = None) -> DataFrame:
+    """Read Parquet count folders back as ``batch_start, word, count``.
+
+    With a ``[from_us, to_us)`` range only the folders of batches starting in
+    it are listed and read (partition pruning on the folder name).
+    """
+    stored = spark.read.schema(COUNT_FILE_SCHEMA).parquet(root)
+    if from_us is not None:
+        stored = stored.where(F.col(BATCH_FOLDER) >= F.lit(from_us // 1000))
+    if to_us is not None:
+        stored = stored.where(F.col(BATCH_FOLDER) < F.lit(to_us // 1000))
+    return stored.select("batch_start", "word", "count")
 
 
 def write_count_text(counts: DataFrame, root: str, batch: str = "batch_start") -> None:
