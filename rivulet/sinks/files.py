@@ -4,9 +4,8 @@ Counts are written partitioned by their batch, one folder per batch named
 ``batch_ms=<epoch milliseconds of the batch start>``, with dynamic partition
 overwrite: a write replaces exactly the batch folders it produces and leaves
 every other batch untouched, so a retried or backfilled batch adds no
-duplicates. Rows are rebalanced on the batch before writing, which keeps one
-batch's rows together (few files per folder) while adaptive execution splits
-a batch too large for one task.
+duplicates. Rows are hash-partitioned on the batch before writing, so each
+batch folder gets one file.
 """
 
 from __future__ import annotations
@@ -40,11 +39,22 @@ def _ms_to_ts(col: str) -> F.Column:
     return F.timestamp_micros(F.col(col) * 1000)
 
 
+def _by_batch(df: DataFrame) -> DataFrame:
+    """Spread batches over the configured number of writer tasks, each batch in one task.
+
+    Rows are already counts, so one batch holds at most its vocabulary; the
+    writers' number follows ``spark.sql.shuffle.partitions`` rather than the
+    data size, because the cost of many small batches is per folder.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, BATCH_FOLDER)
+
+
 def write_count_folders(counts: DataFrame, root: str, batch: str = "batch_start") -> None:
     """Write ``batch, word, count`` rows as Parquet, one folder per batch."""
     out = counts.select(batch, "word", "count", _batch_ms(batch).alias(BATCH_FOLDER))
     (
-        out.hint("rebalance", BATCH_FOLDER)
+        _by_batch(out)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_FOLDER)
@@ -71,7 +81,7 @@ def write_count_text(counts: DataFrame, root: str, batch: str = "batch_start") -
     """Write ``(word,count)`` lines, one text folder per batch."""
     out = counts.select(count_line("word", "count").alias("value"), _batch_ms(batch).alias(BATCH_FOLDER))
     (
-        out.hint("rebalance", BATCH_FOLDER)
+        _by_batch(out)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", "\n")
