@@ -16,10 +16,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
+    """Whether ``path`` is a folder, asked of the Hadoop file system (one status call).
+
+    Where the session offers no JVM access (a remote Spark Connect session),
+    a table is taken to be a single file.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return False
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+    return hadoop_path.getFileSystem(conf).getFileStatus(hadoop_path).isDirectory()
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
