@@ -1,0 +1 @@
+"""Column expressions: text decoding and tokenizing, time buckets, tagged records."""

@@ -1,0 +1 @@
+"""Writers: console preview and dump, per-batch folders, published messages, keyed tables."""

@@ -1,0 +1 @@
+"""Readers for the message log, landing folders, text sockets and stored tables."""
