@@ -134,20 +134,33 @@ def batch_counts_upserted(lines: DataFrame, table_root: str, lateness: str | Non
     return counts.writeStream.outputMode("update").foreachBatch(per_batch)
 
 
+class MalformedRecordError(ValueError):
+    """A micro-batch held records that cannot be parsed, and the job was told to stop on them."""
+
+
 def contact_join(values: DataFrame, out_root: str, quarantine_root: str, print_lines: bool = True,
-                 batch_seconds: int = BATCH_SECONDS) -> DataStreamWriter:
+                 batch_seconds: int = BATCH_SECONDS, on_malformed: str = "quarantine") -> DataStreamWriter:
     """Join addresses and phones of a name arriving in the same batch; print contact lines.
 
     ``values`` has ``partition, offset, ts, value`` (decoded). Each micro-batch
     is parsed once and persisted; malformed records go to the quarantine with
     their reason, and both record kinds are taken from the one parsed copy.
+    With ``on_malformed="fail"`` the query stops at the first micro-batch
+    holding a malformed record instead (after quarantining it), so it can be
+    fixed and the micro-batch replayed from the checkpoint.
     """
+    if on_malformed not in ("quarantine", "fail"):
+        raise ValueError("on_malformed must be 'quarantine' or 'fail'")
+
     def per_batch(df: DataFrame, epoch: int) -> None:
         parsed = tagged.parse(df.withColumn("batch_start", bucket_start("ts", batch_seconds)))
         parsed.persist()
         try:
             bad = tagged.malformed(parsed).select("partition", "offset", "value", "reason")
             file_sinks.write_epoch_folder(bad, quarantine_root, epoch)
+            if on_malformed == "fail" and not bad.isEmpty():
+                raise MalformedRecordError(f"micro-batch {epoch} holds malformed contact records; "
+                                           f"see {quarantine_root}/epoch={int(epoch)}")
             routed = tagged.route(parsed).select("batch_start", "name", "payload", "tag")
             joined = joins.same_batch_join(routed).select(
                 "batch_start", joins.contact_line().alias("line"))

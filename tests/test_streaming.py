@@ -212,3 +212,16 @@ def test_event_time_join_drops_state_behind_the_watermark(spark, scratch):
     last = query.recentProgress[-1]["stateOperators"][0]
     assert last["numRowsRemoved"] >= 3 and last["numRowsTotal"] <= 2
     assert [(r["name"], r["address"], r["phone"]) for r in spark.read.parquet(out).collect()] == [("ann", "M", "02")]
+
+
+def test_contact_join_can_stop_on_malformed_records(spark, scratch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    # Made-up contact records for the test, one deliberately malformed.
+    src, cp, out, bad = (os.path.join(scratch, p) for p in ("src", "cp", "out", "bad"))
+    logs.write_batches(src, [_contact_rows([(0, "ann\tN\t0"), (0.5, "ann\t1\tx")])])
+    values = messages.contact_values(messages.stream_log(spark, src))
+    with pytest.raises(StreamingQueryException, match="malformed"):
+        run_available(jobs.contact_join(values, out, bad, print_lines=False, on_malformed="fail"), cp)
+    assert [r["reason"] for r in spark.read.parquet(bad).collect()] == ["bad_tag"]
