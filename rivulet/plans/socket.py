@@ -47,8 +47,13 @@ def console_preview(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def batch_full_dump(spark: SparkSession, tables: str) -> DataFrame:
-    """Every word count of each batch between begin and end banners, printed and returned."""
-    rows = stored(spark, console.dump_rows(batch_counts(spark, tables)), "batch_full_dump")
+    """Every word count of each batch between begin and end banners, printed and returned.
+
+    Every batch that received lines is shown, even one whose lines hold no
+    words (only spaces): its banners then have nothing between them.
+    """
+    received = received_lines(spark, tables).select("batch_start")
+    rows = stored(spark, console.dump_rows(batch_counts(spark, tables), batches=received), "batch_full_dump")
     console.print_dump(rows)
     return rows.select("batch_start", "text")
 

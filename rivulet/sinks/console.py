@@ -57,10 +57,14 @@ def print_preview(df: DataFrame, batch: str, line: Column, order: Sequence[str],
     out.flush()
 
 
-def dump_rows(counts: DataFrame, batch: str = "batch_start") -> DataFrame:
-    """The full dump of word counts as ``batch, text, __seq``: banners around each batch's lines."""
+def dump_rows(counts: DataFrame, batch: str = "batch_start", batches: DataFrame | None = None) -> DataFrame:
+    """The full dump of word counts as ``batch, text, __seq``: banners around each batch's lines.
+
+    ``batches`` lists the batches to show (by default those with counts); a
+    listed batch without counts gets its two banners with nothing between.
+    """
     body = counts.select(batch, count_line("word", "count").alias("text"), F.lit(1).alias("__seq"))
-    batches = counts.select(batch).distinct()
+    batches = (batches if batches is not None else counts).select(batch).distinct()
     begin = batches.select(batch, F.lit(BEGIN_BANNER).alias("text"), F.lit(0).alias("__seq"))
     end = batches.select(batch, F.lit(END_BANNER).alias("text"), F.lit(2).alias("__seq"))
     return begin.unionByName(body).unionByName(end)

@@ -98,12 +98,14 @@ def test_preview_and_dump_print_every_batch(spark, odd_dir, capsys):
     out = capsys.readouterr().out
     assert out.count("Time: ") == len(per_batch)
 
+    received = {brute.bucket(r["timestamp"], 2) for r in brute.rows(os.path.join(odd_dir, "socket_lines.parquet"))}
+    assert set(per_batch) < received  # some batches hold only lines of spaces
     dump = socket.batch_full_dump(spark, odd_dir).collect()
     texts = collections.Counter(r["text"] for r in dump)
-    assert texts[console.BEGIN_BANNER] == texts[console.END_BANNER] == len(per_batch)
-    assert len(dump) == len(full) + 2 * len(per_batch)
+    assert texts[console.BEGIN_BANNER] == texts[console.END_BANNER] == len(received)
+    assert len(dump) == len(full) + 2 * len(received)
     printed = capsys.readouterr().out.splitlines()
-    assert printed.count(console.BEGIN_BANNER) == len(per_batch)
+    assert printed.count(console.BEGIN_BANNER) == len(received)
     depth = 0
     for line in printed:
         if line == console.BEGIN_BANNER:
