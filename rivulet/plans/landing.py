@@ -42,8 +42,8 @@ def lines_modified_after(spark: SparkSession, tables: str, start_us: int) -> Dat
 
 def midpoint_us(spark: SparkSession, tables: str) -> int:
     """The instant halfway through the folder's modification times."""
-    us = F.unix_micros("modificationTime")
-    row = inventory(spark, tables).agg(F.min(us).alias("lo"), F.max(us).alias("hi")).first()
+    span = inventory(spark, tables).agg(F.min("modificationTime").alias("lo"), F.max("modificationTime").alias("hi"))
+    row = span.select(F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
     return (row["lo"] + row["hi"]) // 2
 
 
