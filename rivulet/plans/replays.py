@@ -35,8 +35,8 @@ COUNT_SCHEMA = T.StructType([
 ])
 
 
-def _log_stream(spark: SparkSession, tables: str) -> DataFrame:
-    return stream_table(spark, tables, LOG_TABLE, messages.MESSAGE_SCHEMA)
+def _log_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_table(spark, tables, LOG_TABLE, messages.MESSAGE_SCHEMA, max_files_per_trigger)
 
 
 def _received_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,10 +49,15 @@ def _run_twice(writer_factory, checkpoint: str) -> None:
     run_available(writer_factory(), checkpoint)
 
 
-def topic_word_count(spark: SparkSession, tables: str, preview: bool = True) -> DataFrame:
-    """Per-batch word counts of the text-lines topic from its stream, previewed per batch."""
+def topic_word_count(spark: SparkSession, tables: str, preview: bool = True,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-batch word counts of the text-lines topic from its stream, previewed per batch.
+
+    Each micro-batch stores its own counts; a batch whose records arrive in
+    several micro-batches is summed on read, so late records still count.
+    """
     run = run_folder(spark, "topic_word_count")
-    lines = messages.lines(_log_stream(spark, tables)).select("ts", "line")
+    lines = messages.lines(_log_stream(spark, tables, max_files_per_trigger)).select("ts", "line")
     run_available(jobs.batch_word_counts(lines, f"{run}/out", preview=preview), f"{run}/checkpoint")
     stored = jobs.read_epochs(spark, f"{run}/out", COUNT_SCHEMA)
     return stored.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
@@ -88,7 +93,8 @@ def topic_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.read_keyed(spark, f"{run}/totals").select("word", "count")
 
 
-def running_word_count_history(spark: SparkSession, tables: str, lateness: str = "30 hours") -> DataFrame:
+def running_word_count_history(spark: SparkSession, tables: str, lateness: str | None = "30 hours",
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Each batch's words with their running totals, from per-batch counts kept in stream state.
 
     The stream upserts each (batch, word) count into a stored table as it
@@ -96,7 +102,7 @@ def running_word_count_history(spark: SparkSession, tables: str, lateness: str =
     order, so late records still land in their own batch.
     """
     run = run_folder(spark, "running_word_count_history")
-    lines = messages.lines(_log_stream(spark, tables)).select("ts", "line")
+    lines = messages.lines(_log_stream(spark, tables, max_files_per_trigger)).select("ts", "line")
     run_available(jobs.batch_counts_upserted(lines, f"{run}/per_batch", lateness), f"{run}/checkpoint")
     per_batch = keyed.read_keyed(spark, f"{run}/per_batch").select("batch_start", "word", "count")
     return words.running_totals(per_batch, "word", "batch_start", chunk=feed.hour_of("batch_start"),

@@ -238,3 +238,15 @@ def test_streamed_lines_equal_stored_lines(spark, odd_dir):
     table = feed.topic_lines_read(spark, odd_dir)
     assert streamed.count() == table.count()
     assert streamed.exceptAll(table).count() == 0 and table.exceptAll(streamed).count() == 0
+
+
+def test_replays_are_exact_when_batches_straddle_micro_batches(spark, odd_dir, scratch):
+    # Spread every 2-second batch over five files, read one file per micro-batch.
+    log = spark.read.parquet(os.path.join(odd_dir, "feed_messages.parquet"))
+    log.repartition(5).write.parquet(os.path.join(scratch, "feed_messages.parquet"))
+    table = feed.topic_word_count(spark, odd_dir)
+    streamed = replays.topic_word_count(spark, scratch, preview=False, max_files_per_trigger=1)
+    assert streamed.exceptAll(table).count() == 0 and table.exceptAll(streamed).count() == 0
+    history = feed.running_word_count_history(spark, odd_dir)
+    streamed = replays.running_word_count_history(spark, scratch, lateness=None, max_files_per_trigger=1)
+    assert streamed.exceptAll(history).count() == 0 and history.exceptAll(streamed).count() == 0
