@@ -94,7 +94,9 @@ def read_count_text(spark: SparkSession, root: str) -> DataFrame:
     """Read text count folders back as ``batch_start, word, count``.
 
     Lines are split only at LF (words may hold a carriage return) and each
-    line at its last comma, since words may hold commas and parentheses.
+    line at its last comma, since words may hold commas and parentheses. A
+    word holding a line feed cannot round-trip through this format; the
+    typed folders keep every word exactly.
     """
     lines = spark.read.schema(COUNT_TEXT_SCHEMA).option("lineSep", "\n").text(root)
     return lines.select(
