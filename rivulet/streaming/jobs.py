@@ -272,6 +272,9 @@ def keyed_record_counts(values: DataFrame, out_root: str,
 
     Emits, for each name with records in a micro-batch, its running count
     after each batch it occurs in; names without records are not emitted.
+    Records are folded in arrival order: one arriving after later batches of
+    its name were emitted is added to the name's current total (the batch
+    query :func:`rivulet.plans.feed.keyed_record_totals` orders by batch).
     """
     routed = tagged.route(tagged.parse(values.withColumn("batch_start", bucket_start("ts", batch_seconds))))
     counts = routed.select("batch_start", "name").groupBy("name").applyInPandasWithState(
