@@ -128,8 +128,12 @@ def batch_counts_upserted(lines: DataFrame, table_root: str, lateness: str | Non
         .select(F.col("batch.start").alias("batch_start"), "word", "count")
     )
 
+    # A micro-batch's changes fall on recent batches: bucket the table by hour.
+    hour = F.floor(F.unix_micros("batch_start") / F.lit(3600 * 1_000_000))
+
     def per_batch(df: DataFrame, epoch: int) -> None:
-        _fan_out(df, [lambda c: tables.merge_by_key(c.sparkSession, c, table_root, ["batch_start", "word"])])
+        _fan_out(df, [lambda c: tables.merge_by_key(c.sparkSession, c, table_root, ["batch_start", "word"],
+                                                    bucket_of=hour)])
 
     return counts.writeStream.outputMode("update").foreachBatch(per_batch)
 
