@@ -88,3 +88,13 @@ def test_upsert_replay_changes_nothing(spark, scratch):
     tables.merge_by_key(spark, second, root, "word", buckets=4)
     assert sorted(tuple(r) for r in tables.read_keyed(spark, root).collect()) == once == [
         ("a", 1), ("b", 5), ("c", 1)]
+
+
+def test_batch_command_line_writes_a_result(spark, small_dir, scratch, capsys):
+    from rivulet.plans import run
+
+    run.main(["--list"])
+    assert "word_count" in capsys.readouterr().out.split()
+    out = os.path.join(scratch, "wc")
+    run.run(spark, "tagged_union", small_dir, out)
+    assert spark.read.parquet(out).count() == run.JOBS["tagged_union"](spark, small_dir).count()
