@@ -85,18 +85,23 @@ def read_folder_lines(spark: SparkSession, folder: str, glob: str | None = None)
 
 
 def stream_folder_lines(spark: SparkSession, folder: str, glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        modified_after_us: int | None = None) -> DataFrame:
     """Lines of new files in ``folder`` as a stream: ``path, modification_time, line``.
 
     Like :func:`stream_folder`, each path is read once and the list of files
     read is kept in the checkpoint; large files are split across tasks.
+    ``modified_after_us`` keeps only files modified after that instant.
     """
     reader = spark.readStream
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return _text_lines(reader, folder)
+    lines = _text_lines(reader, folder)
+    if modified_after_us is not None:
+        lines = lines.where(F.unix_micros("modification_time") > F.lit(modified_after_us))
+    return lines
 
 
 def read_inventory(spark: SparkSession, path: str) -> DataFrame:

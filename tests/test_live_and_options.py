@@ -98,3 +98,21 @@ def test_batch_command_line_writes_a_result(spark, small_dir, scratch, capsys):
     out = os.path.join(scratch, "wc")
     run.run(spark, "tagged_union", small_dir, out)
     assert spark.read.parquet(out).count() == run.JOBS["tagged_union"](spark, small_dir).count()
+
+
+def test_folder_lines_stream_skips_files_before_the_start(spark, scratch):
+    from rivulet.sources import files
+    from rivulet.streaming.runner import run_available
+
+    land = os.path.join(scratch, "land")
+    os.makedirs(land)
+    # Made-up landing files for the test: one old, one new.
+    for name, text, mtime in (("old.txt", "old words\n", 1_700_000_000), ("new.txt", "new\r\nwords", 1_700_000_100)):
+        path = os.path.join(land, name)
+        with open(path, "w", newline="") as fh:
+            fh.write(text)
+        os.utime(path, (mtime, mtime))
+    lines = files.stream_folder_lines(spark, land, modified_after_us=1_700_000_050_000_000)
+    out = os.path.join(scratch, "out")
+    run_available(lines.writeStream.format("parquet").option("path", out), os.path.join(scratch, "cp"))
+    assert sorted(r["line"] for r in spark.read.parquet(out).collect()) == ["new", "words"]
