@@ -126,12 +126,13 @@ def running_count_table_merge(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.read_keyed(spark, f"{run}/table").select("word", "count", "last_batch")
 
 
-def keyed_state_record_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Running routed-record count per name from custom keyed state."""
+def keyed_state_record_count(spark: SparkSession, tables: str, lateness: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running routed-record count per name from custom keyed state, upserted per (batch, name)."""
     run = run_folder(spark, "keyed_state_record_count")
-    values = messages.contact_values(_log_stream(spark, tables))
-    run_available(jobs.keyed_record_counts(values, f"{run}/out"), f"{run}/checkpoint")
-    return jobs.read_epochs(spark, f"{run}/out", jobs.KEYED_COUNT_SCHEMA).select("batch_start", "name", "count")
+    values = messages.contact_values(_log_stream(spark, tables, max_files_per_trigger))
+    run_available(jobs.keyed_record_counts(values, f"{run}/table", lateness), f"{run}/checkpoint")
+    return keyed.read_keyed(spark, f"{run}/table").select("batch_start", "name", "count")
 
 
 def topic_contact_join(spark: SparkSession, tables: str, print_lines: bool = True) -> DataFrame:

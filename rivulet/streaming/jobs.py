@@ -243,49 +243,90 @@ KEYED_COUNT_SCHEMA = T.StructType(
         T.StructField("count", T.LongType()),
     ]
 )
-KEYED_STATE_SCHEMA = T.StructType([T.StructField("total", T.LongType())])
+_KEYED_EMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_us", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+KEYED_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("base", T.LongType()),
+        T.StructField("batches", T.ArrayType(T.LongType())),
+        T.StructField("counts", T.ArrayType(T.LongType())),
+    ]
+)
+
 
+def running_count_folder(batch_us: int, watermarked: bool):
+    """The state function of :func:`keyed_record_counts`, for batches of ``batch_us`` microseconds.
 
-def running_count_folder():
-    """The state function of :func:`keyed_record_counts`.
+    ``watermarked`` says whether the input stream has a watermark to close batches by.
 
     Built inside this factory so that it is shipped to the Python workers by
     value and needs nothing but pandas there.
     """
     def fold_counts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Chunks are read one at a time and reduced to a count per batch, so a
-        # name with very many records needs memory only for its distinct batches.
-        per_batch: dict = {}
+        # A name's state: the total of batches closed by the watermark, and a
+        # count per batch still open. A batch is closed once its end is at or
+        # behind the watermark; records of closed batches are too late and ignored.
+        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000 if watermarked else 0
+        new: dict = {}
         for chunk in chunks:
-            for b, n in chunk["batch_start"].value_counts().items():
-                per_batch[b] = per_batch.get(b, 0) + int(n)
-        total = state.get[0] if state.exists else 0
+            for b, n in chunk["batch_us"].value_counts().items():
+                if int(b) + batch_us > watermark_us:
+                    new[int(b)] = new.get(int(b), 0) + int(n)
+        base, open_counts = 0, {}
+        if state.exists:
+            base, batches, counts = state.get
+            open_counts = dict(zip(batches, counts))
+        for b, n in new.items():
+            open_counts[b] = open_counts.get(b, 0) + n
         rows = []
-        for b in sorted(per_batch):
-            total += per_batch[b]
-            rows.append((b, key[0], total))
-        state.update((total,))
-        yield pd.DataFrame(rows, columns=["batch_start", "name", "count"])
+        if new:
+            # Running totals from the earliest batch that changed onward.
+            first = min(new)
+            running = base
+            for b in sorted(open_counts):
+                running += open_counts[b]
+                if b >= first:
+                    rows.append((b, key[0], running))
+        for b in [b for b in open_counts if b + batch_us <= watermark_us]:
+            base += open_counts.pop(b)
+        ordered = sorted(open_counts)
+        state.update((base, ordered, [open_counts[b] for b in ordered]))
+        yield pd.DataFrame(rows, columns=["batch_us", "name", "count"])
 
     return fold_counts
 
 
-def keyed_record_counts(values: DataFrame, out_root: str,
+def keyed_record_counts(values: DataFrame, table_root: str, lateness: str | None = None,
                         batch_seconds: int = BATCH_SECONDS) -> DataStreamWriter:
     """Running count of routed records per name, kept in custom keyed state.
 
     Emits, for each name with records in a micro-batch, its running count
-    after each batch it occurs in; names without records are not emitted.
-    Records are folded in arrival order: one arriving after later batches of
-    its name were emitted is added to the name's current total (the batch
-    query :func:`rivulet.plans.feed.keyed_record_totals` orders by batch).
+    after each batch it occurs in, and upserts those rows into a table keyed
+    by ``(batch_start, name)``; names without records are not emitted. A
+    record arriving after later batches of its name also updates their
+    counts, so the table holds each batch's exact running count. With
+    ``lateness`` (a watermark delay) batches behind the watermark are folded
+    into one total per name, which bounds the state.
     """
-    routed = tagged.route(tagged.parse(values.withColumn("batch_start", bucket_start("ts", batch_seconds))))
-    counts = routed.select("batch_start", "name").groupBy("name").applyInPandasWithState(
-        running_count_folder(), KEYED_COUNT_SCHEMA, KEYED_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    src = values.withWatermark("ts", lateness) if lateness else values
+    routed = tagged.route(tagged.parse(src.withColumn("batch_start", bucket_start("ts", batch_seconds))))
+    # ``ts`` carries the watermark into the state function's input.
+    emitted = routed.select("ts", F.unix_micros("batch_start").alias("batch_us"), "name").groupBy(
+        "name").applyInPandasWithState(
+        running_count_folder(batch_seconds * 1_000_000, lateness is not None), _KEYED_EMIT_SCHEMA,
+        KEYED_STATE_SCHEMA, "update",
+        GroupStateTimeout.NoTimeout)
+    counts = emitted.select(F.timestamp_micros("batch_us").alias("batch_start"), "name", "count")
+    hour = F.floor(F.unix_micros("batch_start") / F.lit(3600 * 1_000_000))
 
     def per_batch(df: DataFrame, epoch: int) -> None:
-        file_sinks.write_epoch_folder(df, out_root, epoch)
+        _fan_out(df, [lambda c: tables.merge_by_key(c.sparkSession, c, table_root, ["batch_start", "name"],
+                                                    bucket_of=hour)])
 
     return counts.writeStream.outputMode("update").foreachBatch(per_batch)
 

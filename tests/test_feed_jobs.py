@@ -250,3 +250,6 @@ def test_replays_are_exact_when_batches_straddle_micro_batches(spark, odd_dir, s
     history = feed.running_word_count_history(spark, odd_dir)
     streamed = replays.running_word_count_history(spark, scratch, lateness=None, max_files_per_trigger=1)
     assert streamed.exceptAll(history).count() == 0 and history.exceptAll(streamed).count() == 0
+    totals = feed.keyed_record_totals(spark, odd_dir)
+    streamed = replays.keyed_state_record_count(spark, scratch, max_files_per_trigger=1)
+    assert streamed.exceptAll(totals).count() == 0 and totals.exceptAll(streamed).count() == 0

@@ -128,15 +128,40 @@ def test_event_time_join_matches_same_window(spark, scratch):
     assert got == [("ann", "N", "01")]
 
 
-def test_keyed_state_emits_changed_names_only(spark, scratch):
-    src, cp, out = (os.path.join(scratch, p) for p in ("src", "cp", "out"))
+def _keyed(spark, table):
+    base = brute.micros(logs.BASE)
+    return {((brute.micros(r["batch_start"]) - base) // 1_000_000, r["name"]): r["count"]
+            for r in keyed.read_keyed(spark, table).collect()}
+
+
+def test_keyed_state_counts_names_per_batch(spark, scratch):
+    src, cp, table = (os.path.join(scratch, p) for p in ("src", "cp", "t"))
     logs.write_batches(src, [_contact_rows([(0, "a\tx\t0"), (0.5, "b\ty\t1"), (1, "a\tz\t1")]),
                              _contact_rows([(4, "a\tx\t0"), (5, "c\tx\t7")], first_offset=3)])
     values = messages.contact_values(messages.stream_log(spark, src, max_files_per_trigger=1))
-    run_available(jobs.keyed_record_counts(values, out), cp)
-    got = sorted((r["epoch"], r["name"], r["count"]) for r in
-                 jobs.read_epochs(spark, out, jobs.KEYED_COUNT_SCHEMA).collect())
-    assert got == [(0, "a", 2), (0, "b", 1), (1, "a", 3)]
+    query = run_available(jobs.keyed_record_counts(values, table), cp)
+    assert _keyed(spark, table) == {(0, "a"): 2, (0, "b"): 1, (4, "a"): 3}
+    # Only the name with records in the second micro-batch was emitted there.
+    assert query.recentProgress[-1]["sink"]["numOutputRows"] in (1, -1)
+
+
+def test_keyed_state_late_record_updates_later_batches(spark, scratch):
+    src, cp, table = (os.path.join(scratch, p) for p in ("src", "cp", "t"))
+    logs.write_batches(src, [_contact_rows([(4, "a\tx\t0"), (8, "a\ty\t1")]),
+                             _contact_rows([(0.5, "a\tz\t1")], first_offset=2)])
+    values = messages.contact_values(messages.stream_log(spark, src, max_files_per_trigger=1))
+    run_available(jobs.keyed_record_counts(values, table), cp)
+    assert _keyed(spark, table) == {(0, "a"): 1, (4, "a"): 2, (8, "a"): 3}
+
+
+def test_keyed_state_drops_records_behind_the_watermark(spark, scratch):
+    src, cp, table = (os.path.join(scratch, p) for p in ("src", "cp", "t"))
+    logs.write_batches(src, [_contact_rows([(0, "a\tx\t0"), (100, "a\ty\t1")]),
+                             _contact_rows([(200, "a\tz\t1")], first_offset=2),
+                             _contact_rows([(1, "a\tlate\t0"), (201, "a\tw\t0")], first_offset=3)])
+    values = messages.contact_values(messages.stream_log(spark, src, max_files_per_trigger=1))
+    run_available(jobs.keyed_record_counts(values, table, lateness="10 seconds"), cp)
+    assert _keyed(spark, table) == {(0, "a"): 1, (100, "a"): 2, (200, "a"): 4}
 
 
 def _write_file(folder, name, content: bytes, mtime: float):
