@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,6 +31,12 @@ from rivulet.sources import files as file_source
 BATCH_SECONDS = 2
 
 
+def _batch_hour() -> Column:
+    """The hour holding ``batch_start``: tables keyed by batch are bucketed by it,
+    since a micro-batch's changes fall on recent hours."""
+    return F.floor(F.unix_micros("batch_start") / F.lit(3600 * 1_000_000))
+
+
 def _fan_out(df: DataFrame, writers: list[Callable[[DataFrame], None]]) -> None:
     """Hand one computed micro-batch to each writer; it is computed once, not per writer."""
     df.persist()
@@ -128,12 +134,9 @@ def batch_counts_upserted(lines: DataFrame, table_root: str, lateness: str | Non
         .select(F.col("batch.start").alias("batch_start"), "word", "count")
     )
 
-    # A micro-batch's changes fall on recent batches: bucket the table by hour.
-    hour = F.floor(F.unix_micros("batch_start") / F.lit(3600 * 1_000_000))
-
     def per_batch(df: DataFrame, epoch: int) -> None:
         _fan_out(df, [lambda c: tables.merge_by_key(c.sparkSession, c, table_root, ["batch_start", "word"],
-                                                    bucket_of=hour)])
+                                                    bucket_of=_batch_hour())])
 
     return counts.writeStream.outputMode("update").foreachBatch(per_batch)
 
@@ -236,13 +239,6 @@ def sliding_word_counts(lines: DataFrame, out_root: str, window_seconds: int = 3
     return counts.writeStream.outputMode(mode).foreachBatch(per_batch)
 
 
-KEYED_COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_start", T.TimestampType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
 _KEYED_EMIT_SCHEMA = T.StructType(
     [
         T.StructField("batch_us", T.LongType()),
@@ -316,17 +312,15 @@ def keyed_record_counts(values: DataFrame, table_root: str, lateness: str | None
     src = values.withWatermark("ts", lateness) if lateness else values
     routed = tagged.route(tagged.parse(src.withColumn("batch_start", bucket_start("ts", batch_seconds))))
     # ``ts`` carries the watermark into the state function's input.
-    emitted = routed.select("ts", F.unix_micros("batch_start").alias("batch_us"), "name").groupBy(
-        "name").applyInPandasWithState(
-        running_count_folder(batch_seconds * 1_000_000, lateness is not None), _KEYED_EMIT_SCHEMA,
-        KEYED_STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
+    records = routed.select("ts", F.unix_micros("batch_start").alias("batch_us"), "name")
+    fold = running_count_folder(batch_seconds * 1_000_000, watermarked=lateness is not None)
+    emitted = records.groupBy("name").applyInPandasWithState(
+        fold, _KEYED_EMIT_SCHEMA, KEYED_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     counts = emitted.select(F.timestamp_micros("batch_us").alias("batch_start"), "name", "count")
-    hour = F.floor(F.unix_micros("batch_start") / F.lit(3600 * 1_000_000))
 
     def per_batch(df: DataFrame, epoch: int) -> None:
         _fan_out(df, [lambda c: tables.merge_by_key(c.sparkSession, c, table_root, ["batch_start", "name"],
-                                                    bucket_of=hour)])
+                                                    bucket_of=_batch_hour())])
 
     return counts.writeStream.outputMode("update").foreachBatch(per_batch)
 
