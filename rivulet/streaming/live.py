@@ -32,41 +32,48 @@ def socket_word_count(spark: SparkSession, host: str, port: int, out: str, check
 
 
 def topic_word_count(spark: SparkSession, servers: str, topic: str, out: str, checkpoint: str,
-                     interval: str = BATCH_INTERVAL) -> StreamingQuery:
+                     interval: str = BATCH_INTERVAL, max_offsets: int | None = None) -> StreamingQuery:
     """Per-batch word counts of a text topic, previewed and stored per micro-batch."""
-    lines = messages.lines(messages.kafka_stream(spark, bootstrap_servers=servers, topics=topic))
+    lines = messages.lines(messages.kafka_stream(spark, bootstrap_servers=servers, topics=topic,
+                                                 max_offsets_per_trigger=max_offsets))
     return start_live(jobs.batch_word_counts(lines.select("ts", "line"), out), checkpoint, interval)
 
 
 def topic_running_word_count(spark: SparkSession, servers: str, topic: str, table: str, checkpoint: str,
-                             mode: str = "complete", interval: str = BATCH_INTERVAL) -> StreamingQuery:
+                             mode: str = "complete", interval: str = BATCH_INTERVAL,
+                             max_offsets: int | None = None) -> StreamingQuery:
     """Running word totals of a text topic, kept in state and stored in a table keyed by word."""
-    lines = messages.lines(messages.kafka_stream(spark, bootstrap_servers=servers, topics=topic))
+    lines = messages.lines(messages.kafka_stream(spark, bootstrap_servers=servers, topics=topic,
+                                                 max_offsets_per_trigger=max_offsets))
     return start_live(jobs.running_word_counts(lines.select("line"), table, mode), checkpoint, interval)
 
 
 def topic_contact_join(spark: SparkSession, servers: str, topic: str, out: str, quarantine: str,
-                       checkpoint: str, interval: str = BATCH_INTERVAL) -> StreamingQuery:
+                       checkpoint: str, interval: str = BATCH_INTERVAL,
+                       max_offsets: int | None = None) -> StreamingQuery:
     """Join address and phone records of a name arriving in the same batch; print contact lines."""
-    values = messages.contact_values(messages.kafka_stream(spark, bootstrap_servers=servers, topics=topic))
+    values = messages.contact_values(messages.kafka_stream(spark, bootstrap_servers=servers, topics=topic,
+                                                           max_offsets_per_trigger=max_offsets))
     return start_live(jobs.contact_join(values, out, quarantine), checkpoint, interval)
 
 
 def folder_word_count_saved(spark: SparkSession, folder: str, text_out: str, typed_out: str,
-                            checkpoint: str, interval: str = BATCH_INTERVAL) -> StreamingQuery:
+                            checkpoint: str, interval: str = BATCH_INTERVAL,
+                            max_files: int | None = None) -> StreamingQuery:
     """Per-batch word counts of files arriving in a folder: printed, saved as text and as typed files."""
-    lines = files.stream_folder_lines(spark, folder)
+    lines = files.stream_folder_lines(spark, folder, max_files_per_trigger=max_files)
     return start_live(jobs.saved_file_counts(lines, text_out, typed_out, lines_of=None), checkpoint, interval)
 
 
 def folder_running_word_count(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                              mode: str = "complete", interval: str = BATCH_INTERVAL) -> StreamingQuery:
+                              mode: str = "complete", interval: str = BATCH_INTERVAL,
+                              max_files: int | None = None) -> StreamingQuery:
     """Running word totals over files arriving in a folder, resumable.
 
     The folder source records the files it has read in the checkpoint, so a
     restart neither rereads a file (nor a rewrite of its path) nor misses one.
     """
-    lines = files.stream_folder_lines(spark, folder)
+    lines = files.stream_folder_lines(spark, folder, max_files_per_trigger=max_files)
     return start_live(jobs.running_word_counts(lines.select("line"), table, mode), checkpoint, interval)
 
 
@@ -111,6 +118,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--mode", choices=["complete", "update"], help="output mode of running totals")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--interval", default=BATCH_INTERVAL)
+    parser.add_argument("--max-offsets", type=int, help="at most this many Kafka records per micro-batch")
+    parser.add_argument("--max-files", type=int, help="at most this many new files per micro-batch")
     args = parser.parse_args(argv)
     spark = get_session(f"rivulet-{args.job}")
     given = {k: v for k, v in vars(args).items() if v is not None and k != "job"}
