@@ -93,13 +93,16 @@ def topic_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.read_keyed(spark, f"{run}/totals").select("word", "count")
 
 
-def running_word_count_history(spark: SparkSession, tables: str, lateness: str | None = "30 hours",
+def running_word_count_history(spark: SparkSession, tables: str, lateness: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Each batch's words with their running totals, from per-batch counts kept in stream state.
 
     The stream upserts each (batch, word) count into a stored table as it
     changes; the running totals are then summed over that table in batch
-    order, so late records still land in their own batch.
+    order, so late records still land in their own batch. A replay of stored
+    records counts every one of them; ``lateness`` (a watermark delay) bounds
+    the state of a long-running stream at the cost of ignoring records later
+    than that.
     """
     run = run_folder(spark, "running_word_count_history")
     lines = messages.lines(_log_stream(spark, tables, max_files_per_trigger)).select("ts", "line")
