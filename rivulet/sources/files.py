@@ -48,7 +48,9 @@ def stream_folder(
     already read is not read again, and a restart from the checkpoint neither
     rereads nor misses a file. ``modified_after_us`` keeps only files modified
     after that instant (microseconds since the epoch), as when a stream should
-    ignore what was in the folder before it started.
+    ignore what was in the folder before it started. Writers should make a
+    file appear whole (write it elsewhere or under a ``_``/``.`` name, then
+    move or rename it in), or a stream may read it half written.
     """
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     if glob:
