@@ -34,7 +34,8 @@ def socket_word_count(spark: SparkSession, tables: str, preview: bool = True) ->
     """Word counts per 2-second batch, with a preview of each batch printed."""
     counts = stored(spark, batch_counts(spark, tables), "socket_word_count")
     if preview:
-        console.print_preview(counts, "batch_start", count_line("word", "count"), ["word"])
+        console.print_preview(counts, "batch_start", count_line("word", "count"), ["word"],
+                              batches=received_lines(spark, tables))
     return counts
 
 
@@ -42,7 +43,8 @@ def console_preview(spark: SparkSession, tables: str) -> DataFrame:
     """At most ten word counts of each batch, printed under a header with the batch time."""
     shown = stored(spark, console.preview_rows(batch_counts(spark, tables), "batch_start", ["word"]),
                    "console_preview")
-    console.print_preview(shown, "batch_start", count_line("word", "count"), ["word"])
+    console.print_preview(shown, "batch_start", count_line("word", "count"), ["word"],
+                          batches=received_lines(spark, tables))
     return shown
 
 

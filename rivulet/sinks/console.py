@@ -32,26 +32,33 @@ def preview_rows(df: DataFrame, batch: str, order: Sequence[str], rows: int = PR
 
 
 def preview_blocks(df: DataFrame, batch: str, line: Column, order: Sequence[str],
-                   rows: int = PREVIEW_ROWS) -> DataFrame:
+                   rows: int = PREVIEW_ROWS, batches: DataFrame | None = None) -> DataFrame:
     """One printable block per batch: a header with the batch time, then its first rows.
 
     A block gathers at most ``rows`` rows, so it is built on the executors
-    and the Spark driver only receives one string per batch.
+    and the Spark driver only receives one string per batch. ``batches``
+    lists the batches to show (by default those with rows); a listed batch
+    without rows gets its header alone.
     """
     limited = preview_rows(df, batch, order, rows).select(
         batch, F.struct(*[F.col(c) for c in order], line.alias("__line")).alias("__row"))
+    body = limited.groupBy(batch).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list("__row")), lambda r: r["__line"]), "\n")
+        .alias("__body"))
+    if batches is not None:
+        body = batches.select(batch).distinct().join(body, batch, "left")
     ms = (F.unix_micros(batch) / 1000).cast("bigint") if dict(df.dtypes)[batch].startswith("timestamp") \
         else F.col(batch).cast("bigint")
-    body = F.array_join(F.transform(F.array_sort(F.collect_list("__row")), lambda r: r["__line"]), "\n")
-    return limited.groupBy(batch).agg(
-        F.concat(F.lit(f"{_RULE}\nTime: "), ms.cast("string"), F.lit(f" ms\n{_RULE}\n"), body).alias("block"))
+    header = F.concat(F.lit(f"{_RULE}\nTime: "), ms.cast("string"), F.lit(f" ms\n{_RULE}"))
+    block = F.when(F.col("__body").isNull(), header).otherwise(F.concat(header, F.lit("\n"), F.col("__body")))
+    return body.select(batch, block.alias("block"))
 
 
 def print_preview(df: DataFrame, batch: str, line: Column, order: Sequence[str],
-                  rows: int = PREVIEW_ROWS, out=None) -> None:
+                  rows: int = PREVIEW_ROWS, out=None, batches: DataFrame | None = None) -> None:
     """Print a time header and at most ``rows`` rows of each batch, batch by batch."""
     out = out or sys.stdout
-    blocks = preview_blocks(df, batch, line, order, rows).orderBy(batch)
+    blocks = preview_blocks(df, batch, line, order, rows, batches).orderBy(batch)
     for r in blocks.select("block").toLocalIterator(prefetchPartitions=True):
         out.write(r["block"] + "\n")
     out.flush()

@@ -56,11 +56,13 @@ def batch_word_counts(lines: DataFrame, out_root: str | None = None, preview: bo
     ``out_root/epoch=<micro-batch>``.
     """
     def per_batch(df: DataFrame, epoch: int) -> None:
-        counts = words.count_words(
-            df.select(bucket_start(ts, batch_seconds).alias("batch_start"), "line"), by=["batch_start"])
+        stamped = df.select(bucket_start(ts, batch_seconds).alias("batch_start"), "line")
+        counts = words.count_words(stamped, by=["batch_start"])
         writers = []
         if preview:
-            writers.append(lambda c: console.print_preview(c, "batch_start", count_line("word", "count"), ["word"]))
+            # Every batch that received lines gets a header, even one without words.
+            writers.append(lambda c: console.print_preview(
+                c, "batch_start", count_line("word", "count"), ["word"], batches=stamped))
         if out_root:
             writers.append(lambda c: file_sinks.write_epoch_folder(c, out_root, epoch))
         _fan_out(counts, writers)

@@ -34,3 +34,14 @@ def test_dump_banners_wrap_each_batch(spark):
     assert lines[0] == console.BEGIN_BANNER and lines[3] == console.END_BANNER
     assert sorted(lines[1:3]) == ["(a,2)", "(b,1)"]
     assert lines[4:] == [console.BEGIN_BANNER, console.END_BANNER]
+
+
+def test_preview_shows_a_header_for_a_batch_without_rows(spark):
+    df = spark.createDataFrame([(0, "a", 1)], "us long, word string, count long").select(
+        F.timestamp_micros("us").alias("batch_start"), "word", "count")
+    batches = spark.createDataFrame([(0,), (4_000_000,)], "us long").select(
+        F.timestamp_micros("us").alias("batch_start"))
+    out = io.StringIO()
+    console.print_preview(df, "batch_start", count_line("word", "count"), ["word"], out=out, batches=batches)
+    rule = "-" * 43
+    assert out.getvalue().splitlines() == [rule, "Time: 0 ms", rule, "(a,1)", rule, "Time: 4000 ms", rule]

@@ -95,10 +95,10 @@ def test_preview_and_dump_print_every_batch(spark, odd_dir, capsys):
         b: min(10, n) for b, n in per_batch.items()}
     full = {(_us(r["batch_start"]), r["word"]): r["count"] for r in counts.collect()}
     assert all(full[(_us(r["batch_start"]), r["word"])] == r["count"] for r in shown)
+    received = {brute.bucket(r["timestamp"], 2) for r in brute.rows(os.path.join(odd_dir, "socket_lines.parquet"))}
     out = capsys.readouterr().out
-    assert out.count("Time: ") == len(per_batch)
+    assert out.count("Time: ") == len(received)
 
-    received = {brute.bucket(r["timestamp"], 2) for r in brute.rows(os.path.join(odd_dir, "socket_lines.parquet"))}
     assert set(per_batch) < received  # some batches hold only lines of spaces
     dump = socket.batch_full_dump(spark, odd_dir).collect()
     texts = collections.Counter(r["text"] for r in dump)
