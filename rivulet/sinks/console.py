@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import count_line
 
+# Banners printed before and after each batch's full result, as written.
 BEGIN_BANNER = "===begin to show results ==="
 END_BANNER = "=== ending show result ==="
+# Rows shown per batch in a preview, and the rule around a preview's time header.
 PREVIEW_ROWS = 10
 _RULE = "-" * 43
 
