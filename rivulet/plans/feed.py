@@ -16,6 +16,7 @@ from rivulet.operators import joins, tagged, words
 from rivulet.sources import messages
 from rivulet.sources.tables import table_path
 
+# Batch length, sliding window length and slide, and the chunk of a two-level running sum.
 BATCH_SECONDS = 2
 WINDOW_SECONDS = 30
 SLIDE_SECONDS = 10

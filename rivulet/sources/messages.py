@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from rivulet.functions.text import decode_utf8
 from rivulet.functions.timing import bucket_start
 
+# Topics of the message log: one line of prose per message, and tagged contact records.
 TEXT_TOPIC = "text-lines"
 CONTACT_TOPIC = "contact-records"
 
