@@ -30,8 +30,10 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-# Connector settings that a Structured Streaming Kafka source or sink refuses,
-# because offsets live in the query checkpoint and columns are cast instead.
+# Consumer settings a streaming query must not carry: offsets live in the query
+# checkpoint and columns are cast instead of deserialized (Spark refuses these),
+# and a fixed group id would make concurrent queries share offsets (use
+# group_id_prefix instead).
 _REJECTED_KAFKA_OPTIONS = (
     "kafka.key.deserializer",
     "kafka.value.deserializer",
