@@ -6,9 +6,10 @@ replay with :func:`rivulet.streaming.runner.run_available`).
 
 Per-batch work runs in ``foreachBatch``: the micro-batch is computed once,
 persisted, handed to every writer, and unpersisted. Outputs of micro-batch
-``n`` go to ``epoch=n`` folders that a retry of the same micro-batch
-replaces, so retries never duplicate rows. Running totals and windows use
-Spark's state store, which lives in the checkpoint.
+``n`` either go to ``epoch=n`` folders that a retry of the same micro-batch
+replaces, or are absolute values upserted into a keyed table, so retries
+never duplicate or double-count rows. Running totals, per-batch counts,
+windows and keyed state live in the state store, inside the checkpoint.
 """
 
 from __future__ import annotations
