@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from rivulet.plans import run as batch_run
 from rivulet.sinks import messages as message_sink
 from rivulet.sources import messages, socket
 from rivulet.streaming import live
@@ -116,3 +117,9 @@ def test_folder_lines_stream_skips_files_before_the_start(spark, scratch):
     out = os.path.join(scratch, "out")
     run_available(lines.writeStream.format("parquet").option("path", out), os.path.join(scratch, "cp"))
     assert sorted(r["line"] for r in spark.read.parquet(out).collect()) == ["new", "words"]
+
+
+@pytest.mark.parametrize("job", sorted(batch_run.JOBS))
+def test_every_batch_job_runs(spark, small_dir, job, capsys):
+    df = batch_run.run(spark, job, small_dir)
+    assert df.columns and df.count() >= 0
