@@ -21,7 +21,8 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         whole, parts = self._ids(" a b\n\tc."), self._ids("a") + self._ids("b") + self._ids("c.")
-        self.words = WordNumbers(self._describe) if whole == parts else None
+        self.words = WordNumbers(self._describe, limit=2_000_000) if whole == parts else None
+        self.lower_case = self._ids("ABCXYZ") == self._ids("abcxyz")
         self.pool = np.zeros(0, np.int32)
 
     def _ids(self, text: str) -> list[int]:
@@ -45,7 +46,8 @@ class TextEncoder:
         if self.words is None:
             each = [self._ids(text.decode("utf-8", "replace")) + [end] for text in texts]
             return np.concatenate([np.array(ids, np.int32) for ids in each]), np.array([len(x) for x in each])
-        split = [text.split() for text in texts]
+        # Lower case makes fewer different words. Only names of special tokens, all with "<", depend on it.
+        split = [(text.lower() if self.lower_case and b"<" not in text else text).split() for text in texts]
         numbers = self.words.numbers([word for words in split for word in words])
         starts, lengths = (column[numbers] for column in self.words.columns) if len(numbers) else (numbers, numbers)
         counts = np.array([len(words) for words in split])
