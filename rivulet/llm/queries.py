@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.discriminant import Discriminant, fit_quality, quality_scores
+from rivulet.llm.grammar import read_token_files, write_token_files
 from rivulet.llm.language import fit_languages, predict_languages
 from rivulet.llm.outliers import quality_rules
 from rivulet.llm.packing import pack
@@ -133,3 +134,12 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     return predict_languages(docs, "doc_id", "text", model).select(
         F.col("key").alias("doc_id"), held_out("key", 4, 2).alias("held_out"), F.col("language").alias("lang_pred"), "score",
         "rejected")
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the token ids of all documents to compressed files, in the order of their ids, and reads these back."""
+    tokens = run_folder(spark, "tokens")
+    written = write_token_files(read_table(spark, folder, "documents"), "doc_id", "text", _tokenizer(), END_ID, tokens)
+    return read_token_files(written, tokens).select(
+        F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
