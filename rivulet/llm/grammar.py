@@ -127,7 +127,7 @@ def encode_file(keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray, symbols: i
 
 
 def write_token_files(df: DataFrame, key: str, text: str, tokenizer: str, end_id: int, folder: str,
-                      file_ids: int = 4 << 20) -> DataFrame:
+                      file_ids: int = 2 << 20) -> DataFrame:
     """Writes the ids of all texts, each closed by ``end_id``, to files in ascending order of ``key``, an integer.
 
     The texts are dealt to tasks by ranges of the key and each task writes files of about ``file_ids`` ids. A null

@@ -21,7 +21,7 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         whole, parts = self._ids(" a b\n\tc."), self._ids("a") + self._ids("b") + self._ids("c.")
-        self.words = WordNumbers(self._describe, limit=2_000_000) if whole == parts else None
+        self.words = WordNumbers(self._describe, limit=1_250_000) if whole == parts else None
         self.lower_case = self._ids("ABCXYZ") == self._ids("abcxyz")
         self.pool = np.zeros(0, np.int32)
 
@@ -39,7 +39,7 @@ class TextEncoder:
         lengths = np.bincount(np.searchsorted(begins, at, side="right") - 1, minlength=len(words))
         starts = len(self.pool) + np.cumsum(lengths) - lengths
         self.pool = np.concatenate([self.pool, np.array(encoding.ids, np.int32)])
-        return starts, lengths
+        return starts.astype(np.int32), lengths.astype(np.int32)
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by the id ``end``, and each text's number of ids."""
