@@ -105,6 +105,15 @@ def _widening(core: float) -> float:
     return core / (1 - math.exp(-low / 2) * (1 + low / 2 + low * low / 8))
 
 
+def _per_group(table: DataFrame, most: int = 100_000) -> DataFrame:
+    """A stored table with a row per group, to be sent to all tasks if it has at most ``most`` rows.
+
+    Joined that way, the rows of a large group stay spread over the tasks.
+    """
+    table = stored(table.sparkSession, table, "groups")
+    return F.broadcast(table) if table.count() <= most else table
+
+
 def robust_distances(rows: DataFrame, group: str, values: list[str], steps: int = 4) -> DataFrame:
     """Adds ``distance``, the squared Mahalanobis distance from the minimum-covariance-determinant estimate.
 
@@ -114,10 +123,11 @@ def robust_distances(rows: DataFrame, group: str, values: list[str], steps: int
     ``values`` are expected in units of their own noise: a variance of 1 is added to each.
     Null values or groups are not allowed.
     """
-    spark, size = rows.sparkSession, len(values)
+    size = len(values)
     middle = rows.groupBy(group).agg(*[F.percentile_approx(v, 0.5, 10_000).cast("double").alias(f"m{i}")
                                        for i, v in enumerate(values)])
-    estimate = middle.select("*", *[F.lit(float(i == j)).alias(f"l{i}{j}") for i in range(size) for j in range(i + 1)])
+    estimate = _per_group(middle.select(
+        "*", *[F.lit(float(i == j)).alias(f"l{i}{j}") for i in range(size) for j in range(i + 1)]))
     widen = _widening(CORE)
     for _ in range(steps):
         near = _with_distance(rows.join(estimate, group), values)
@@ -135,7 +145,7 @@ def robust_distances(rows: DataFrame, group: str, values: list[str], steps: int
                       for i, j in products}
         for name, value in _cholesky(covariance, size):
             core = core.withColumn(name, value)
-        estimate = stored(spark, core.select(group, *[c for c in core.columns if c[0] in "ml"]), "estimates")
+        estimate = _per_group(core.select(group, *[c for c in core.columns if c[0] in "ml"]))
     return _with_distance(rows.join(estimate, group), values).select(*rows.columns, "distance")
 
 
@@ -165,10 +175,10 @@ def quality_rules(df: DataFrame, key: str, text: str, language: str, source: str
     units = sound.groupBy("_own", "_wide").count().withColumn("_rest", F.sum(small).over(Window.partitionBy("_wide")))
     units = units.select("_own", F.when(F.col("count") >= least_rows, F.col("_own")).when(
         F.col("_rest") >= least_rows, F.col("_wide")).otherwise("rest").alias("_unit"))
-    vectors = (sound.join(units, "_own").withColumn("_length", F.col("word_chars") / F.col("n_words")))
+    vectors = (sound.join(_per_group(units), "_own").withColumn("_length", F.col("word_chars") / F.col("n_words")))
     usual = vectors.groupBy("_unit").agg(F.percentile_approx("_length", 0.5, 10_000).alias("_usual"))
     noise = F.sqrt(WORD_LENGTH_NOISE[0] ** 2 / F.col("n_words") + WORD_LENGTH_NOISE[1] ** 2)
-    vectors = vectors.join(usual, "_unit").select(
+    vectors = vectors.join(_per_group(usual), "_unit").select(
         *counted.columns, "_unit", (F.sqrt(F.col("n_symbols") / F.col("word_chars")) / SYMBOL_NOISE).alias("_symbols"),
         (F.col("n_dup_lines") / F.col("n_lines") / SHARE_NOISE).alias("_lines"),
         (F.col("n_repeat_words") / F.col("n_words") / SHARE_NOISE).alias("_repeats"),
