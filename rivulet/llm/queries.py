@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.llm import ngrams
 from rivulet.llm.discriminant import Discriminant, fit_quality, quality_scores
 from rivulet.llm.grammar import read_token_files, write_token_files
 from rivulet.llm.language import fit_languages, predict_languages
@@ -143,3 +144,12 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(written, tokens).select(
         F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores all documents by a language model of those that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = ngrams.train(docs.where(~held_out("doc_id", 5, 1)), "text", run_folder(spark, "language-model"))
+    return ngrams.score(docs, "doc_id", "text", model).select(
+        F.col("key").alias("doc_id"), held_out("key", 5, 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), F.col("single_score").alias("base_score"), "score")
