@@ -214,7 +214,7 @@ def _summed(codes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
 def _learn_words(texts: DataFrame, folder: str, shards: int) -> list:
     """Writes the words of each shard with their counts; returns a row per shard."""
     def counted(batches):
-        for _, bodies in blocks(batches, block_bytes=16 << 20):
+        for _, bodies in blocks(batches, block_bytes=8 << 20):
             words, _ = _tokens(bodies)
             counts = Counter(words)
             yield pa.RecordBatch.from_arrays(
@@ -238,7 +238,7 @@ def _learn_pairs(texts: DataFrame, model: Model) -> list:
     sizes = np.diff(np.append(firsts, model.n_words))
 
     def counted(batches):
-        for _, bodies in blocks(batches, block_bytes=16 << 20):
+        for _, bodies in blocks(batches, block_bytes=8 << 20):
             numbers, _, _ = _vocabulary(model).tokens(bodies)
             codes, counts = _summed(np.roll(numbers, 1) * model.n_words + numbers)
             cuts = np.searchsorted(codes, np.append(firsts, model.n_words) * model.n_words)
@@ -266,12 +266,14 @@ def _learn_pairs(texts: DataFrame, model: Model) -> list:
     return pairs.groupBy("shard").applyInArrow(stored_pairs, "shard long, file string").collect()
 
 
-def train(df: DataFrame, text: str, folder: str, shards: int = 64) -> Model:
+def train(df: DataFrame, text: str, folder: str, shards: int | None = None) -> Model:
     """Learns from all texts and stores the model's files in ``folder``.
 
     Every word and every pair of neighbours counts, however rare. A null text is empty and counts as
-    one end. The number of ``shards`` bounds the memory: a task holds the different pairs of one. The driver gets a row per shard.
+    one end. The number of ``shards`` bounds the memory: a task holds the different pairs of one. By default it is the number
+    of shuffle partitions, 64 at least. The driver gets a row per shard.
     """
+    shards = shards or max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     texts = keyed_texts(df.withColumn("_key", F.lit(0)), "_key", text)
     found = {row.shard: row for row in _learn_words(texts, folder, shards)}
     sizes = [found[shard].size if shard in found else 0 for shard in range(shards)]
