@@ -134,13 +134,12 @@ def fit_languages(df: DataFrame, key: str, text: str, language: str, per_languag
                  pa.array([c for _, c in bags], pa.list_(pa.int64()))], ["key", "buckets", "counts"])
 
     found = keyed_texts(examples, language, text).mapInArrow(
-        tasks, "key string, buckets array<long>, counts array<long>").toPandas()
-    found = found[found["buckets"].map(len) > 0]
-    if not len(found):
-        return None
+        tasks, "key string, buckets array<long>, counts array<long>").where("size(buckets) > 0").toArrow().to_pydict()
     languages = sorted(set(found["key"]))
-    bags = [(b, c / c.sum()) for b, c in zip(found["buckets"], found["counts"], strict=True)]
-    return train(bags, found["key"].map(languages.index).to_numpy(), languages)
+    if not languages:
+        return None
+    bags = [(np.array(b), np.array(c) / sum(c)) for b, c in zip(found["buckets"], found["counts"], strict=True)]
+    return train(bags, np.array([languages.index(name) for name in found["key"]]), languages)
 
 
 def predict_languages(df: DataFrame, key: str, text: str, model: LanguageModel | None) -> DataFrame:
