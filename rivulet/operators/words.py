@@ -51,7 +51,7 @@ def running_totals(counts: DataFrame, key: str, order: str, value: str = "count"
     that no single task sees all of a frequent key's history: a running sum
     within each ``(key, chunk)``, plus the total of the key's earlier chunks,
     which come from a window over one row per chunk. Both levels read
-    ``counts``; with ``materialize`` it is computed once and checkpointed
+    ``counts``, whose keys and batches are never null; with ``materialize`` it is computed once and checkpointed
     first (leave it off when ``counts`` is a stored table).
     """
     if chunk is None:
@@ -70,7 +70,7 @@ def running_totals(counts: DataFrame, key: str, order: str, value: str = "count"
                 F.coalesce(F.sum("__chunk_total").over(earlier), F.lit(0)).alias("__offset"))
     )
     joined = running.join(
-        offsets, F.col(key).eqNullSafe(F.col("__key")) & F.col("__chunk").eqNullSafe(F.col("__c")), "inner")
+        offsets, (F.col(key) == F.col("__key")) & (F.col("__chunk") == F.col("__c")), "inner")
     return joined.withColumn(value, (F.col("__within") + F.col("__offset")).cast("bigint")).drop(
         "__chunk", "__within", "__key", "__c", "__offset")
 

@@ -33,12 +33,14 @@ def counts_between(spark: SparkSession, tables: str, from_us: int, to_us: int) -
 def backfill_counts(spark: SparkSession, tables: str, root: str, from_us: int, to_us: int) -> DataFrame:
     """Recompute batches in ``[from_us, to_us)`` and replace their folders under ``root``.
 
+    A stored batch that no longer has any word is replaced by a folder without counts.
     Returns the stored counts of those batches.
     """
     step = feed.BATCH_SECONDS * 1_000_000
     if from_us % step or to_us % step:
         raise ValueError("from and to must be multiples of the batch length")
-    file_sinks.write_count_folders(counts_between(spark, tables, from_us, to_us), root)
+    counts = counts_between(spark, tables, from_us, to_us)
+    file_sinks.write_count_folders(file_sinks.with_emptied_batches(counts, root, from_us, to_us), root)
     return file_sinks.read_count_folders(spark, root, from_us, to_us)
 
 

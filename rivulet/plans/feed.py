@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.timing import MICROS_PER_SECOND, bucket_start
 from rivulet.operators import joins, tagged, words
+from rivulet.session import run_folder
 from rivulet.sources import messages
 from rivulet.sources.tables import table_path
 
@@ -87,8 +88,15 @@ def parsed_contacts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tagged_record_parse(spark: SparkSession, tables: str) -> DataFrame:
-    """Well-formed contact records, any tag: ``partition, offset, ts, name, payload, tag``."""
-    return tagged.well_formed(parsed_contacts(spark, tables)).select(
+    """Well-formed contact records, any tag: ``partition, offset, ts, name, payload, tag``.
+
+    Records are parsed once; the malformed ones are stored with their reason in the run's ``quarantine`` folder.
+    """
+    run = run_folder(spark, "tagged_record_parse")
+    parsed_contacts(spark, tables).write.parquet(f"{run}/parsed")
+    parsed = spark.read.parquet(f"{run}/parsed")
+    tagged.malformed(parsed).select("partition", "offset", "value", "reason").write.parquet(f"{run}/quarantine")
+    return tagged.well_formed(parsed).select(
         "partition", "offset", "ts", "name", "payload", "tag")
 
 

@@ -36,7 +36,7 @@ def lines_modified_after(spark: SparkSession, tables: str, start_us: int) -> Dat
     Versions up to the start instant are ignored, as a stream that skips the
     files already in the folder; among later versions each path is read once.
     """
-    newer = inventory(spark, tables).where(F.unix_micros("modificationTime") > F.lit(start_us))
+    newer = inventory(spark, tables).where(F.col("modificationTime") > F.timestamp_micros(F.lit(start_us)))
     return files.landing_lines(newer)
 
 

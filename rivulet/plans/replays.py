@@ -20,7 +20,7 @@ from rivulet.session import run_folder
 from rivulet.sinks import files as file_sinks
 from rivulet.sinks import tables as keyed
 from rivulet.sources import files, messages, socket
-from rivulet.sources.tables import stream_table
+from rivulet.sources.tables import MAX_FILE_AGE, stream_table
 from rivulet.streaming import jobs
 from rivulet.streaming.runner import run_available
 
@@ -90,7 +90,7 @@ def topic_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "topic_running_word_count")
     lines = messages.lines(_log_stream(spark, tables)).select("line")
     _run_twice(lambda: jobs.running_word_counts(lines, f"{run}/totals"), f"{run}/checkpoint")
-    return keyed.read_keyed(spark, f"{run}/totals").select("word", "count")
+    return keyed.read_keyed(spark, f"{run}/totals", "word").select("word", "count")
 
 
 def running_word_count_history(spark: SparkSession, tables: str, lateness: str | None = None,
@@ -107,7 +107,7 @@ def running_word_count_history(spark: SparkSession, tables: str, lateness: str |
     run = run_folder(spark, "running_word_count_history")
     lines = messages.lines(_log_stream(spark, tables, max_files_per_trigger)).select("ts", "line")
     run_available(jobs.batch_counts_upserted(lines, f"{run}/per_batch", lateness), f"{run}/checkpoint")
-    per_batch = keyed.read_keyed(spark, f"{run}/per_batch").select("batch_start", "word", "count")
+    per_batch = keyed.read_keyed(spark, f"{run}/per_batch", ["batch_start", "word"]).select("batch_start", "word", "count")
     return words.running_totals(per_batch, "word", "batch_start", chunk=feed.hour_of("batch_start"),
                                 materialize=False).select("batch_start", "word", "count")
 
@@ -118,7 +118,7 @@ def socket_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     received = _received_stream(spark, tables)
     lines = socket.lines(received).select("line")
     _run_twice(lambda: jobs.running_word_counts(lines, f"{run}/totals"), f"{run}/checkpoint")
-    return keyed.read_keyed(spark, f"{run}/totals").select("word", "count")
+    return keyed.read_keyed(spark, f"{run}/totals", "word").select("word", "count")
 
 
 def running_count_table_merge(spark: SparkSession, tables: str) -> DataFrame:
@@ -126,7 +126,7 @@ def running_count_table_merge(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "running_count_table_merge")
     lines = messages.lines(_log_stream(spark, tables)).select("ts", "line")
     _run_twice(lambda: jobs.running_totals_with_last_batch(lines, f"{run}/table"), f"{run}/checkpoint")
-    return keyed.read_keyed(spark, f"{run}/table").select("word", "count", "last_batch")
+    return keyed.read_keyed(spark, f"{run}/table", "word").select("word", "count", "last_batch")
 
 
 def keyed_state_record_count(spark: SparkSession, tables: str, lateness: str | None = None,
@@ -135,7 +135,7 @@ def keyed_state_record_count(spark: SparkSession, tables: str, lateness: str | N
     run = run_folder(spark, "keyed_state_record_count")
     values = messages.contact_values(_log_stream(spark, tables, max_files_per_trigger))
     run_available(jobs.keyed_record_counts(values, f"{run}/table", lateness), f"{run}/checkpoint")
-    return keyed.read_keyed(spark, f"{run}/table").select("batch_start", "name", "count")
+    return keyed.read_keyed(spark, f"{run}/table", ["batch_start", "name"]).select("batch_start", "name", "count")
 
 
 def topic_contact_join(spark: SparkSession, tables: str, print_lines: bool = True) -> DataFrame:
@@ -192,6 +192,27 @@ def socket_sliding_word_count(spark: SparkSession, tables: str, dump: bool = Tru
     return _latest_epoch(jobs.read_epochs(spark, f"{run}/out", WINDOW_SCHEMA)).drop("epoch")
 
 
+def file_lines_read(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of the folder's files, present ones first and then arrivals, each path read once."""
+    return _file_lines(spark, tables, run_folder(spark, "file_lines_read"))
+
+
+def _file_lines(spark: SparkSession, tables: str, run: str) -> DataFrame:
+    rows = stream_table(spark, tables, FILES_TABLE, files.FILE_SCHEMA)
+    run_available(jobs.stored_file_lines(rows, f"{run}/lines"), f"{run}/lines-checkpoint")
+    return spark.read.schema(files.LINE_SCHEMA).parquet(f"{run}/lines").drop("epoch")
+
+
+def file_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Word totals over the folder's files; totals and files read are checkpointed, and the run resumes once."""
+    run = run_folder(spark, "file_running_word_count")
+    _file_lines(spark, tables, run)
+    lines = (spark.readStream.schema(files.LINE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+             .parquet(f"{run}/lines").select("line"))
+    _run_twice(lambda: jobs.running_word_counts(lines, f"{run}/totals"), f"{run}/checkpoint")
+    return keyed.read_keyed(spark, f"{run}/totals", "word").select("word", "count")
+
+
 def file_word_count_saved(spark: SparkSession, tables: str, preview: bool = True) -> DataFrame:
     """Per-batch word counts of arriving files: printed, saved as text and as typed files."""
     run = run_folder(spark, "file_word_count_saved")

@@ -50,10 +50,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "socket_tumbling_line_count": socket.socket_tumbling_line_count,
     "batch_full_dump": socket.batch_full_dump,
     "console_preview": socket.console_preview,
-    "file_lines_read": landing.file_lines_read,
+    "file_lines_read": replays.file_lines_read,
     "file_lines_read_new_only": landing.file_lines_read_new_only,
     "file_word_count_saved": replays.file_word_count_saved,
-    "file_running_word_count": landing.file_running_word_count,
+    "file_running_word_count": replays.file_running_word_count,
     "file_sliding_word_count": landing.file_sliding_word_count,
     "file_batch_counts": landing.file_batch_counts,
 }

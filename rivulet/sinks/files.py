@@ -10,11 +10,13 @@ batch folder gets one file.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.text import count_line, count_line_count, count_line_word
+from rivulet.session import run_folder
 
 BATCH_FOLDER = "batch_ms"
 
@@ -74,7 +76,30 @@ def read_count_folders(spark: SparkSession, root: str, from_us: int | None = Non
         stored = stored.where(F.col(BATCH_FOLDER) >= F.lit(from_us // 1000))
     if to_us is not None:
         stored = stored.where(F.col(BATCH_FOLDER) < F.lit(to_us // 1000))
-    return stored.select("batch_start", "word", "count")
+    return stored.where("word is not null").select("batch_start", "word", "count")
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_emptied_batches(counts: DataFrame, root: str, from_us: int, to_us: int) -> DataFrame:
+    """``counts``, and a row without a word for each batch stored in the range that has no counts any more.
+
+    Writing these rows replaces what the batch had; readers leave them out.
+    """
+    try:
+        stored = read_count_folders(counts.sparkSession, root, from_us, to_us)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return counts
+    # Stored first, as the write replaces folders that this reads.
+    emptied = stored.select("batch_start").distinct().join(counts.select("batch_start").distinct(), "batch_start", "left_anti")
+    emptied = _stored(emptied, "emptied-batches")
+    return counts.unionByName(emptied.select("batch_start", F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("count")))
 
 
 def write_count_text(counts: DataFrame, root: str, batch: str = "batch_start") -> None:

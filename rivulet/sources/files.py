@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.text import decode_utf8, file_lines, file_text
+from rivulet.sources.tables import MAX_FILE_AGE
 
 FILE_SCHEMA = T.StructType(
     [
@@ -23,6 +24,9 @@ FILE_SCHEMA = T.StructType(
     ]
 )
 
+#: Lines of files, as :func:`lines` gives them.
+LINE_SCHEMA = "path string, modification_time timestamp, line_no long, line string"
+
 # A file whose name starts with "_" or "." is in flight or a side file.
 _HIDDEN_NAME = r"(\A|/)[_.][^/]*\z"
 
@@ -52,14 +56,14 @@ def stream_folder(
     file appear whole (write it elsewhere or under a ``_``/``.`` name, then
     move or rename it in), or a stream may read it half written.
     """
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     files = reader.load(folder)
     if modified_after_us is not None:
-        files = files.where(F.unix_micros("modificationTime") > F.lit(modified_after_us))
+        files = files.where(F.col("modificationTime") > F.timestamp_micros(F.lit(modified_after_us)))
     return files
 
 
@@ -95,14 +99,14 @@ def stream_folder_lines(spark: SparkSession, folder: str, glob: str | None = Non
     read is kept in the checkpoint; large files are split across tasks.
     ``modified_after_us`` keeps only files modified after that instant.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     lines = _text_lines(reader, folder)
     if modified_after_us is not None:
-        lines = lines.where(F.unix_micros("modification_time") > F.lit(modified_after_us))
+        lines = lines.where(F.col("modification_time") > F.timestamp_micros(F.lit(modified_after_us)))
     return lines
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from rivulet.functions.text import decode_utf8
 from rivulet.functions.timing import bucket_start
+from rivulet.sources.tables import MAX_FILE_AGE
 
 # Topics of the message log: one line of prose per message, and tagged contact records.
 TEXT_TOPIC = "text-lines"
@@ -94,7 +95,7 @@ def stream_log(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Replay a stored message log folder as a stream, file by file in arrival order."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -102,13 +103,13 @@ def stream_log(
     return reader.parquet(folder)
 
 
-def topic(messages: DataFrame, name: str) -> DataFrame:
-    """Records of one topic; on a stored log the filter reaches the Parquet scan."""
-    return messages.where(F.col("topic") == name)
+def topic(messages: DataFrame, name: str | None) -> DataFrame:
+    """Records of one topic, or all with None; on a stored log the filter reaches the Parquet scan."""
+    return messages if name is None else messages.where(F.col("topic") == name)
 
 
-def lines(messages: DataFrame, batch_seconds: int | None = None) -> DataFrame:
-    """Text-lines records as ``partition, offset, ts, line`` (+ ``batch_start``).
+def lines(messages: DataFrame, batch_seconds: int | None = None, name: str | None = TEXT_TOPIC) -> DataFrame:
+    """Records of the text topic ``name`` (None: of all topics read) as ``partition, offset, ts, line`` (+ ``batch_start``).
 
     ``line`` is the value decoded as UTF-8, invalid bytes replaced, nothing
     trimmed; null values stay null. With ``batch_seconds`` each row also gets
@@ -122,11 +123,12 @@ def lines(messages: DataFrame, batch_seconds: int | None = None) -> DataFrame:
     ]
     if batch_seconds:
         cols.insert(0, bucket_start("timestamp", batch_seconds).alias("batch_start"))
-    return topic(messages, TEXT_TOPIC).select(*cols)
+    return topic(messages, name).select(*cols)
 
 
-def contact_values(messages: DataFrame, batch_seconds: int | None = None) -> DataFrame:
-    """Contact-records as ``partition, offset, ts, value`` (decoded) (+ ``batch_start``)."""
+def contact_values(messages: DataFrame, batch_seconds: int | None = None,
+                   name: str | None = CONTACT_TOPIC) -> DataFrame:
+    """Records of the contact topic ``name`` (None: of all topics read) as ``partition, offset, ts, value`` (decoded) (+ ``batch_start``)."""
     cols = [
         F.col("partition"),
         F.col("offset"),
@@ -135,4 +137,4 @@ def contact_values(messages: DataFrame, batch_seconds: int | None = None) -> Dat
     ]
     if batch_seconds:
         cols.insert(0, bucket_start("timestamp", batch_seconds).alias("batch_start"))
-    return topic(messages, CONTACT_TOPIC).select(*cols)
+    return topic(messages, name).select(*cols)

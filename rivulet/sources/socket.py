@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.sources.tables import MAX_FILE_AGE
+
 SOCKET_SCHEMA = T.StructType(
     [
         T.StructField("value", T.StringType()),
@@ -35,7 +37,7 @@ def read_received(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_received(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
     """Replay stored received lines as a stream."""
-    reader = spark.readStream.schema(SOCKET_SCHEMA)
+    reader = spark.readStream.schema(SOCKET_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)

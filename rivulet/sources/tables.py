@@ -15,17 +15,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the Hadoop file system (one status call).
+#: A file stream skips files that are older than this against the newest one it has seen. Spark's own
+#: limit is a week, after which a late upload would be lost without an error.
+MAX_FILE_AGE = "36500d"
 
-    Where the session offers no JVM access (a remote Spark Connect session),
-    a table is taken to be a single file.
-    """
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-    except Exception:
-        return False
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the Hadoop file system (one status call)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(conf).getFileStatus(hadoop_path).isDirectory()
 
@@ -39,7 +37,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     that file's name (a file stream reads folders, not single files).
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_directory(spark, path):

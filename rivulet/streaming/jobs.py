@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -32,12 +32,6 @@ from rivulet.sources import files as file_source
 BATCH_SECONDS = 2
 
 
-def _batch_hour() -> Column:
-    """The hour holding ``batch_start``: tables keyed by batch are bucketed by it,
-    since a micro-batch's changes fall on recent hours."""
-    return F.floor(F.unix_micros("batch_start") / F.lit(3600 * 1_000_000))
-
-
 def _fan_out(df: DataFrame, writers: list[Callable[[DataFrame], None]]) -> None:
     """Hand one computed micro-batch to each writer; it is computed once, not per writer."""
     df.persist()
@@ -84,11 +78,10 @@ def running_word_counts(lines: DataFrame, table_root: str, mode: str = "complete
     totals = words.words(lines.select("line")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def per_batch(df: DataFrame, epoch: int) -> None:
-        spark = df.sparkSession
         if mode == "complete":
-            writers = [lambda c: tables.replace_all(c, table_root, "word")]
+            writers = [lambda c: tables.replace_all(c, table_root)]
         else:
-            writers = [lambda c: tables.merge_by_key(spark, c, table_root, "word")]
+            writers = [lambda c: tables.merge_by_key(c, table_root, "word", epoch)]
         if preview:
             writers.insert(0, lambda c: _print_snapshot_preview(c, epoch))
         _fan_out(df, writers)
@@ -114,7 +107,7 @@ def running_totals_with_last_batch(lines: DataFrame, table_root: str,
                                         F.max("batch_start").alias("last_batch"))
 
     def per_batch(df: DataFrame, epoch: int) -> None:
-        _fan_out(df, [lambda c: tables.merge_by_key(c.sparkSession, c, table_root, "word")])
+        _fan_out(df, [lambda c: tables.merge_by_key(c, table_root, "word", epoch)])
 
     return totals.writeStream.outputMode("update").foreachBatch(per_batch)
 
@@ -138,8 +131,7 @@ def batch_counts_upserted(lines: DataFrame, table_root: str, lateness: str | Non
     )
 
     def per_batch(df: DataFrame, epoch: int) -> None:
-        _fan_out(df, [lambda c: tables.merge_by_key(c.sparkSession, c, table_root, ["batch_start", "word"],
-                                                    bucket_of=_batch_hour())])
+        _fan_out(df, [lambda c: tables.merge_by_key(c, table_root, ["batch_start", "word"], epoch)])
 
     return counts.writeStream.outputMode("update").foreachBatch(per_batch)
 
@@ -148,12 +140,31 @@ class MalformedRecordError(ValueError):
     """A micro-batch held records that cannot be parsed, and the job was told to stop on them."""
 
 
+def new_contact_pairs(spark: SparkSession, records_root: str, epoch: int) -> DataFrame:
+    """Same-batch pairs of which at least one record came in micro-batch ``epoch``.
+
+    A 2-second batch may be cut into several micro-batches: a new record also meets the records of its name and
+    batch that earlier ones stored. Later micro-batches don't count, so a repeated one gives the same pairs.
+    """
+    keys = ["batch_start", "name"]
+    records = spark.read.parquet(records_root)
+    new = records.where(F.col("epoch") == epoch).drop("epoch")
+    span = new.agg(F.min("batch_start"), F.max("batch_start")).first()
+    old = records.where((F.col("epoch") < epoch) & F.col("batch_start").between(*map(F.lit, span))).drop("epoch")
+    old = old.join(new.select(*keys).distinct(), keys, "left_semi")
+    new_addresses, new_phones = joins.split_routes(new, keys)
+    old_addresses, old_phones = joins.split_routes(old, keys)
+    return new_addresses.join(new_phones.unionByName(old_phones), keys).unionByName(
+        old_addresses.join(new_phones, keys))
+
+
 def contact_join(values: DataFrame, out_root: str, quarantine_root: str, print_lines: bool = True,
                  batch_seconds: int = BATCH_SECONDS, on_malformed: str = "quarantine") -> DataStreamWriter:
     """Join addresses and phones of a name arriving in the same batch; print contact lines.
 
     ``values`` has ``partition, offset, ts, value`` (decoded). Each micro-batch
-    is parsed once and persisted; malformed records go to the quarantine with
+    is parsed once and persisted, and its routed records are kept under ``out_root-records`` for
+    those that follow in the same batch; malformed records go to the quarantine with
     their reason, and both record kinds are taken from the one parsed copy.
     With ``on_malformed="fail"`` the query stops at the first micro-batch
     holding a malformed record instead (after quarantining it), so it can be
@@ -161,6 +172,7 @@ def contact_join(values: DataFrame, out_root: str, quarantine_root: str, print_l
     """
     if on_malformed not in ("quarantine", "fail"):
         raise ValueError("on_malformed must be 'quarantine' or 'fail'")
+    records_root = f"{out_root.rstrip('/')}-records"
 
     def per_batch(df: DataFrame, epoch: int) -> None:
         parsed = tagged.parse(df.withColumn("batch_start", bucket_start("ts", batch_seconds)))
@@ -172,21 +184,45 @@ def contact_join(values: DataFrame, out_root: str, quarantine_root: str, print_l
                 raise MalformedRecordError(f"micro-batch {epoch} holds malformed contact records; "
                                            f"see {quarantine_root}/epoch={int(epoch)}")
             routed = tagged.route(parsed).select("batch_start", "name", "payload", "tag")
-            joined = joins.same_batch_join(routed).select(
+            file_sinks.write_epoch_folder(routed, records_root, epoch)
+            joined = new_contact_pairs(df.sparkSession, records_root, epoch).select(
                 "batch_start", joins.contact_line().alias("line"))
             file_sinks.write_epoch_folder(joined, out_root, epoch)
         finally:
             parsed.unpersist()
         if print_lines:
             stored = df.sparkSession.read.parquet(f"{out_root}/epoch={int(epoch)}")
-            console.print_lines(stored, "line", order=["batch_start", "line"])
+            console.print_lines(stored, "line", order=["batch_start"])
 
     return values.writeStream.foreachBatch(per_batch)
 
 
+def unread_files(file_rows: DataFrame, read_root: str, epoch: int) -> DataFrame:
+    """The visible files of a micro-batch at their earliest version, without paths that an earlier one had.
+
+    The paths are noted under ``read_root``. A live folder source skips rewritten files by itself; a
+    stored inventory lists them again.
+    """
+    new = file_source.first_versions(file_source.visible(file_rows))
+    if epoch > 0:
+        read = file_rows.sparkSession.read.schema("path string, epoch long").parquet(read_root)
+        new = new.join(read.where(F.col("epoch") < epoch), "path", "left_anti")
+    file_sinks.write_epoch_folder(new.select("path"), read_root, epoch)
+    return new
+
+
+def stored_file_lines(file_rows: DataFrame, out_root: str) -> DataStreamWriter:
+    """Store the lines of arriving files, each path once: ``path, modification_time, line_no, line``."""
+    def per_batch(df: DataFrame, epoch: int) -> None:
+        new = unread_files(df, f"{out_root.rstrip('/')}-read", epoch)
+        file_sinks.write_epoch_folder(file_source.lines(new), out_root, epoch)
+
+    return file_rows.writeStream.foreachBatch(per_batch)
+
+
 def saved_file_counts(file_rows: DataFrame, text_root: str, parquet_root: str, preview: bool = True,
                       batch_seconds: int = BATCH_SECONDS,
-                      lines_of: Callable[[DataFrame], DataFrame] | None = file_source.landing_lines,
+                      lines_of: Callable[[DataFrame], DataFrame] | None = file_source.lines,
                       ) -> DataStreamWriter:
     """Word counts per batch of arriving files, printed and saved as text and typed files.
 
@@ -198,7 +234,7 @@ def saved_file_counts(file_rows: DataFrame, text_root: str, parquet_root: str, p
     own folder, split into one folder per batch inside it.
     """
     def per_batch(df: DataFrame, epoch: int) -> None:
-        lines = lines_of(df) if lines_of else df
+        lines = lines_of(unread_files(df, f"{parquet_root.rstrip('/')}-read", epoch)) if lines_of else df
         counts = words.count_words(
             lines.select(bucket_start("modification_time", batch_seconds).alias("batch_start"), "line"),
             by=["batch_start"])
@@ -322,8 +358,7 @@ def keyed_record_counts(values: DataFrame, table_root: str, lateness: str | None
     counts = emitted.select(F.timestamp_micros("batch_us").alias("batch_start"), "name", "count")
 
     def per_batch(df: DataFrame, epoch: int) -> None:
-        _fan_out(df, [lambda c: tables.merge_by_key(c.sparkSession, c, table_root, ["batch_start", "name"],
-                                                    bucket_of=_batch_hour())])
+        _fan_out(df, [lambda c: tables.merge_by_key(c, table_root, ["batch_start", "name"], epoch)])
 
     return counts.writeStream.outputMode("update").foreachBatch(per_batch)
 

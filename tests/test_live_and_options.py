@@ -83,11 +83,11 @@ def test_upsert_replay_changes_nothing(spark, scratch):
     root = os.path.join(scratch, "t")
     first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, count bigint")
     second = spark.createDataFrame([("b", 5), ("c", 1)], "word string, count bigint")
-    tables.merge_by_key(spark, first, root, "word", buckets=4)
-    tables.merge_by_key(spark, second, root, "word", buckets=4)
-    once = sorted(tuple(r) for r in tables.read_keyed(spark, root).collect())
-    tables.merge_by_key(spark, second, root, "word", buckets=4)
-    assert sorted(tuple(r) for r in tables.read_keyed(spark, root).collect()) == once == [
+    tables.merge_by_key(first, root, "word", 0)
+    tables.merge_by_key(second, root, "word", 1)
+    once = sorted(tuple(r) for r in tables.read_keyed(spark, root, "word").collect())
+    tables.merge_by_key(second, root, "word", 1)
+    assert sorted(tuple(r) for r in tables.read_keyed(spark, root, "word").collect()) == once == [
         ("a", 1), ("b", 5), ("c", 1)]
 
 
@@ -122,4 +122,4 @@ def test_folder_lines_stream_skips_files_before_the_start(spark, scratch):
 @pytest.mark.parametrize("job", sorted(batch_run.JOBS))
 def test_every_batch_job_runs(spark, small_dir, job, capsys):
     df = batch_run.run(spark, job, small_dir)
-    assert df.columns and df.count() >= 0
+    assert df.columns and df.count() > 0

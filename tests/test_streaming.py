@@ -22,7 +22,7 @@ def _lines(spark, folder):
 
 
 def _totals(spark, root):
-    return {r["word"]: r["count"] for r in keyed.read_keyed(spark, root).collect()}
+    return {r["word"]: r["count"] for r in keyed.read_keyed(spark, root, "word").collect()}
 
 
 def test_running_totals_survive_restart(spark, scratch):
@@ -131,7 +131,7 @@ def test_event_time_join_matches_same_window(spark, scratch):
 def _keyed(spark, table):
     base = brute.micros(logs.BASE)
     return {((brute.micros(r["batch_start"]) - base) // 1_000_000, r["name"]): r["count"]
-            for r in keyed.read_keyed(spark, table).collect()}
+            for r in keyed.read_keyed(spark, table, ["batch_start", "name"]).collect()}
 
 
 def test_keyed_state_counts_names_per_batch(spark, scratch):
@@ -139,10 +139,10 @@ def test_keyed_state_counts_names_per_batch(spark, scratch):
     logs.write_batches(src, [_contact_rows([(0, "a\tx\t0"), (0.5, "b\ty\t1"), (1, "a\tz\t1")]),
                              _contact_rows([(4, "a\tx\t0"), (5, "c\tx\t7")], first_offset=3)])
     values = messages.contact_values(messages.stream_log(spark, src, max_files_per_trigger=1))
-    query = run_available(jobs.keyed_record_counts(values, table), cp)
+    run_available(jobs.keyed_record_counts(values, table), cp)
     assert _keyed(spark, table) == {(0, "a"): 2, (0, "b"): 1, (4, "a"): 3}
     # Only the name with records in the second micro-batch was emitted there.
-    assert query.recentProgress[-1]["sink"]["numOutputRows"] in (1, -1)
+    assert {r["name"] for r in spark.read.parquet(f"{table}/epoch=1").collect()} == {"a"}
 
 
 def test_keyed_state_late_record_updates_later_batches(spark, scratch):
@@ -199,16 +199,16 @@ def test_per_batch_counts_take_late_records(spark, scratch):
                              logs.log_rows([(5, "c"), (1, "a")], first_offset=2)])
     run_available(jobs.batch_counts_upserted(_lines(spark, src), table, lateness="1 hour"), cp)
     base = brute.micros(logs.BASE)
-    got = {(brute.micros(r["batch_start"]) - base, r["word"]): r["count"] for r in keyed.read_keyed(spark, table).collect()}
+    got = {(brute.micros(r["batch_start"]) - base, r["word"]): r["count"] for r in keyed.read_keyed(spark, table, ["batch_start", "word"]).collect()}
     assert got == {(0, "a"): 2, (0, "b"): 1, (2_000_000, "a"): 1, (4_000_000, "c"): 1}
 
 
 def test_published_contacts_join_in_one_batch_only(spark, scratch):
     # Seven made-up contact messages: three addresses, then four phones (one without an address).
-    addresses = ["smith\t湖南\t0", "tom\t湖北\t0", "john\t湖南\t0"]
-    phones = ["smith\t111111111\t1", "tom\t222222222\t1", "john\t333333333\t1", "tim\t888888888\t1"]
-    expected = {"姓名:smith,地址:湖南,电话:111111111", "姓名:tom,地址:湖北,电话:222222222",
-                "姓名:john,地址:湖南,电话:333333333"}
+    addresses = ["ada\tMill Lane 4\t0", "ben\t青岛\t0", "cleo\tOld Quay\t0"]
+    phones = ["ada\t0150-77\t1", "ben\t+49 30 5\t1", "cleo\t00123\t1", "dora\t999\t1"]
+    expected = {"姓名:ada,地址:Mill Lane 4,电话:0150-77", "姓名:ben,地址:青岛,电话:+49 30 5",
+                "姓名:cleo,地址:Old Quay,电话:00123"}
     for name, seconds in (("same", [0.1] * 7), ("split", [0.1] * 3 + [2.1] * 4)):
         src, cp, out, bad = (os.path.join(scratch, name, p) for p in ("src", "cp", "out", "bad"))
         logs.write_batches(src, [_contact_rows(list(zip(seconds, addresses + phones)))])
