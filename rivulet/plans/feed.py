@@ -8,6 +8,8 @@ intervals from the epoch holding each record's creation time.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,3 +141,52 @@ def batch_range(spark: SparkSession, tables: str) -> tuple[int, int]:
     row = row.select(F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
     step = BATCH_SECONDS * MICROS_PER_SECOND
     return (row["lo"] // step) * step, (row["hi"] // step + 1) * step
+
+
+def message_retries_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Each message once, at its lowest offset, with the number of times the producer sent it.
+
+    Copies are equal in topic, partition, key, value and timestamp; a null key or value equals another null.
+    """
+    same = ["topic", "partition", "timestamp", "key", "value"]
+    sent = message_log(spark, tables).groupBy(*same).agg(F.min("offset").alias("offset"), F.count(F.lit(1)).alias("copies"))
+    return sent.select("topic", "partition", "offset", "timestamp", "key", "value", "copies")
+
+
+def contact_unmatched_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Address and phone records without a partner in their batch, and whether the name has one ``elsewhere``.
+
+    Which kinds a name has is summed up first, per batch and in all, so a frequent name joins with one row.
+    """
+    records = tagged.route(parsed_contacts(spark, tables)).select("partition", "offset", "batch_start", "name", "tag", "payload")
+    kinds = [F.max(F.col("tag") == tag).alias(f"has_{tag}") for tag in (0, 1)]
+    in_batch = records.groupBy("batch_start", "name").agg(*kinds)
+    alone = in_batch.where("not (has_0 and has_1)").select("batch_start", "name")
+    in_all = in_batch.groupBy("name").agg((F.max("has_0") & F.max("has_1")).alias("elsewhere"))
+    return records.join(alone.join(in_all, "name"), ["batch_start", "name"]).select(
+        "partition", "offset", "batch_start", "name", "tag", "payload", "elsewhere")
+
+
+def word_count_from(spark: SparkSession, tables: str, start: str) -> DataFrame:
+    """Word counts per batch of what a job reads that starts at the instant ``start``, given in UTC.
+
+    As a log source does, it reads each partition from the first offset with a time at or after ``start``; later offsets
+    count whatever their time.
+    """
+    log = messages.topic(message_log(spark, tables), messages.TEXT_TOPIC)
+    first = log.where(F.col("timestamp") >= F.timestamp_micros(F.lit(start_micros(start)))).groupBy("partition").agg(
+        F.min("offset").alias("first_offset"))
+    read = log.join(first, "partition").where("offset >= first_offset")
+    return words.count_words(messages.lines(read, BATCH_SECONDS).select("batch_start", "line"), by=["batch_start"])
+
+
+def start_micros(start: str) -> int:
+    """Microseconds from the epoch to an ISO instant; UTC if it names no zone."""
+    at = datetime.fromisoformat(start)
+    at = at if at.tzinfo else at.replace(tzinfo=timezone.utc)
+    return round(at.timestamp() * MICROS_PER_SECOND)
+
+
+def topic_word_count_from_start(spark: SparkSession, tables: str) -> DataFrame:
+    """Word counts per batch of the text topic, read from 3 March 2024 on."""
+    return word_count_from(spark, tables, "2024-03-03T00:00:00")

@@ -222,3 +222,23 @@ def file_word_count_saved(spark: SparkSession, tables: str, preview: bool = True
     schema = T.StructType(list(file_sinks.COUNT_FILE_SCHEMA.fields) + [T.StructField("epoch", T.LongType())])
     stored = spark.read.schema(schema).parquet(f"{run}/typed")
     return stored.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+RELAY_SCHEMA = "receipt long, received timestamp, key binary, value binary, topic string, timestamp timestamp"
+
+
+def contact_directory(spark: SparkSession, tables: str) -> DataFrame:
+    """Each name's current address and phone, merged into a stored table as records arrive; resumed once."""
+    run = run_folder(spark, "contact_directory")
+    values = messages.contact_values(_log_stream(spark, tables))
+    _run_twice(lambda: jobs.contact_book(values, f"{run}/book"), f"{run}/checkpoint")
+    return keyed.read_keyed(spark, f"{run}/book", "name").select("name", "address", "phone", "updated")
+
+
+def topic_word_count_late_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Word counts per batch of creation time from a relay, and how many tokens came in a later batch."""
+    run = run_folder(spark, "topic_word_count_late_rows")
+    relayed = stream_table(spark, tables, "relayed_messages", T.StructType.fromDDL(RELAY_SCHEMA))
+    run_available(jobs.counts_with_late_rows(messages.topic(relayed, messages.TEXT_TOPIC), f"{run}/out"), f"{run}/checkpoint")
+    stored = spark.read.parquet(f"{run}/out")
+    return stored.groupBy("batch_start", "word").agg(F.sum("count").alias("count"), F.sum("late_count").alias("late_count"))

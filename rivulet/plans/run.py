@@ -49,6 +49,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "socket_sliding_word_count": replays.socket_sliding_word_count,
     "socket_tumbling_line_count": socket.socket_tumbling_line_count,
     "batch_full_dump": socket.batch_full_dump,
+    "message_retries_removed": feed.message_retries_removed,
+    "contact_unmatched_records": feed.contact_unmatched_records,
+    "topic_word_count_from_start": feed.topic_word_count_from_start,
+    "contact_directory": replays.contact_directory,
+    "topic_word_count_late_rows": replays.topic_word_count_late_rows,
     "console_preview": socket.console_preview,
     "file_lines_read": replays.file_lines_read,
     "file_lines_read_new_only": landing.file_lines_read_new_only,

@@ -17,13 +17,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rivulet.functions.text import count_line
+from rivulet.functions.text import count_line, decode_utf8
 from rivulet.functions.timing import bucket_start, interval
 from rivulet.operators import joins, tagged, words
 from rivulet.sinks import console, files as file_sinks, tables
@@ -197,6 +198,42 @@ def contact_join(values: DataFrame, out_root: str, quarantine_root: str, print_l
     return values.writeStream.foreachBatch(per_batch)
 
 
+def contact_book(values: DataFrame, table_root: str) -> DataStreamWriter:
+    """Keep each name's latest address and phone in a table keyed by name.
+
+    The latest record of a kind is the one with the highest time, then partition, then offset, whenever it arrives.
+    """
+    records = tagged.route(tagged.parse(values.withColumn("batch_start", F.col("ts"))))
+    place = F.struct("ts", "partition", "offset")
+    latest = [F.max(F.when(F.col("tag") == tag, F.struct(place.alias("place"), "payload"))).alias(name)
+              for tag, name in ((0, "address"), (1, "phone"))]
+    book = records.groupBy("name").agg(*latest).select(
+        "name", F.col("address.payload").alias("address"), F.col("phone.payload").alias("phone"),
+        F.greatest("address.place.ts", "phone.place.ts").alias("updated"))
+
+    def per_batch(df: DataFrame, epoch: int) -> None:
+        tables.merge_by_key(df, table_root, "name", epoch)
+
+    return book.writeStream.outputMode("update").foreachBatch(per_batch)
+
+
+def counts_with_late_rows(relayed: DataFrame, out_root: str, batch_seconds: int = BATCH_SECONDS) -> DataStreamWriter:
+    """Store each micro-batch's word counts per batch of creation time, with the share received in a later batch.
+
+    Summed over the stored micro-batches they are exact, however late messages arrive; a repeated micro-batch
+    replaces its own counts.
+    """
+    def per_batch(df: DataFrame, epoch: int) -> None:
+        batch = bucket_start("timestamp", batch_seconds)
+        lines = df.select(batch.alias("batch_start"), (bucket_start("received", batch_seconds) > batch).alias("late"),
+                          decode_utf8("value").alias("line"))
+        counts = words.count_words(lines, by=["batch_start", "late"]).groupBy("batch_start", "word").agg(
+            F.sum("count").alias("count"), F.sum(F.when(F.col("late"), F.col("count")).otherwise(0)).alias("late_count"))
+        file_sinks.write_epoch_folder(counts, out_root, epoch)
+
+    return relayed.writeStream.foreachBatch(per_batch)
+
+
 def unread_files(file_rows: DataFrame, read_root: str, epoch: int) -> DataFrame:
     """The visible files of a micro-batch at their earliest version, without paths that an earlier one had.
 
@@ -309,7 +346,7 @@ def running_count_folder(batch_us: int, watermarked: bool):
         watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000 if watermarked else 0
         new: dict = {}
         for chunk in chunks:
-            for b, n in chunk["batch_us"].value_counts().items():
+            for b, n in chunk.groupby("batch_us")["n"].sum().items():
                 if int(b) + batch_us > watermark_us:
                     new[int(b)] = new.get(int(b), 0) + int(n)
         base, open_counts = 0, {}
@@ -336,6 +373,24 @@ def running_count_folder(batch_us: int, watermarked: bool):
     return fold_counts
 
 
+def partial_counts():
+    """Counts the records of each name and batch in an input partition; ``ts`` is the latest time of each.
+
+    Built inside a function, like :func:`running_count_folder`, so that it is shipped by value.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            new = pa.Table.from_batches([batch]).append_column("n", pa.array([1] * batch.num_rows, pa.int64()))
+            both = new if held is None else pa.concat_tables([held, new])
+            sums = both.group_by(["batch_us", "name"]).aggregate([("ts", "max"), ("n", "sum")])
+            held = sums.rename_columns({"ts_max": "ts", "n_sum": "n"}).select(["ts", "batch_us", "name", "n"])
+        if held is not None:
+            yield from held.to_batches()
+
+    return count
+
+
 def keyed_record_counts(values: DataFrame, table_root: str, lateness: str | None = None,
                         batch_seconds: int = BATCH_SECONDS) -> DataStreamWriter:
     """Running count of routed records per name, kept in custom keyed state.
@@ -348,10 +403,12 @@ def keyed_record_counts(values: DataFrame, table_root: str, lateness: str | None
     ``lateness`` (a watermark delay) batches behind the watermark are folded
     into one total per name, which bounds the state.
     """
-    src = values.withWatermark("ts", lateness) if lateness else values
-    routed = tagged.route(tagged.parse(src.withColumn("batch_start", bucket_start("ts", batch_seconds))))
-    # ``ts`` carries the watermark into the state function's input.
+    routed = tagged.route(tagged.parse(values.withColumn("batch_start", bucket_start("ts", batch_seconds))))
     records = routed.select("ts", F.unix_micros("batch_start").alias("batch_us"), "name")
+    # A frequent name reaches its state function as a row per batch and input partition, not per record.
+    records = records.mapInArrow(partial_counts(), "ts timestamp, batch_us long, name string, n long")
+    # ``ts`` carries the watermark into the state function's input.
+    records = records.withWatermark("ts", lateness) if lateness else records
     fold = running_count_folder(batch_seconds * 1_000_000, watermarked=lateness is not None)
     emitted = records.groupBy("name").applyInPandasWithState(
         fold, _KEYED_EMIT_SCHEMA, KEYED_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)

@@ -18,6 +18,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.plans.feed import start_micros
 from rivulet.session import get_session
 from rivulet.sources import files, messages, socket
 from rivulet.streaming import jobs
@@ -25,9 +26,20 @@ from rivulet.streaming.runner import BATCH_INTERVAL, start_live
 
 
 def _topic(spark: SparkSession, servers: str, topic: str, start: str, max_offsets: int | None) -> DataFrame:
-    """The records of ``topic``; without a checkpoint, from ``start`` on (``earliest``, ``latest`` or offsets as JSON)."""
-    return messages.kafka_stream(spark, bootstrap_servers=servers, topics=topic, starting_offsets=start,
-                                 max_offsets_per_trigger=max_offsets)
+    """The records of ``topic``; a run without a checkpoint begins at ``start``.
+
+    That is ``earliest``, ``latest``, offsets as JSON, or an ISO instant.
+    """
+    return messages.kafka_stream(spark, bootstrap_servers=servers, topics=topic, max_offsets_per_trigger=max_offsets,
+                                 **start_options(start))
+
+
+def start_options(start: str) -> dict[str, str]:
+    """Source options for a start position. A partition without a record since the instant begins at its end."""
+    if start in ("earliest", "latest") or start.startswith("{"):
+        return {"starting_offsets": start}
+    return {"starting_offsets": "latest", "startingTimestamp": str(start_micros(start) // 1000),
+            "startingOffsetsByTimestampStrategy": "latest"}
 
 
 def socket_word_count(spark: SparkSession, host: str, port: int, out: str, checkpoint: str,
@@ -39,7 +51,7 @@ def socket_word_count(spark: SparkSession, host: str, port: int, out: str, check
 
 def topic_word_count(spark: SparkSession, servers: str, topic: str, out: str, checkpoint: str,
                      interval: str = BATCH_INTERVAL, max_offsets: int | None = None,
-                     start: str = "earliest") -> StreamingQuery:
+                     start: str = "latest") -> StreamingQuery:
     """Per-batch word counts of a text topic, previewed and stored per micro-batch."""
     lines = messages.lines(_topic(spark, servers, topic, start, max_offsets), name=None)
     return start_live(jobs.batch_word_counts(lines.select("ts", "line"), out), checkpoint, interval)
@@ -48,7 +60,7 @@ def topic_word_count(spark: SparkSession, servers: str, topic: str, out: str, ch
 def topic_running_word_count(spark: SparkSession, servers: str, topic: str, table: str, checkpoint: str,
                              mode: str = "complete", interval: str = BATCH_INTERVAL,
                              max_offsets: int | None = None,
-                     start: str = "earliest") -> StreamingQuery:
+                     start: str = "latest") -> StreamingQuery:
     """Running word totals of a text topic, kept in state and stored in a table keyed by word."""
     lines = messages.lines(_topic(spark, servers, topic, start, max_offsets), name=None)
     return start_live(jobs.running_word_counts(lines.select("line"), table, mode), checkpoint, interval)
@@ -57,7 +69,7 @@ def topic_running_word_count(spark: SparkSession, servers: str, topic: str, tabl
 def topic_contact_join(spark: SparkSession, servers: str, topic: str, out: str, quarantine: str,
                        checkpoint: str, interval: str = BATCH_INTERVAL,
                        max_offsets: int | None = None,
-                     start: str = "earliest") -> StreamingQuery:
+                     start: str = "latest") -> StreamingQuery:
     """Join address and phone records of a name arriving in the same batch; print contact lines."""
     values = messages.contact_values(_topic(spark, servers, topic, start, max_offsets), name=None)
     return start_live(jobs.contact_join(values, out, quarantine), checkpoint, interval)
@@ -125,7 +137,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--interval", default=BATCH_INTERVAL)
     parser.add_argument("--max-offsets", type=int, help="at most this many Kafka records per micro-batch")
-    parser.add_argument("--start", help="where a first run begins: earliest, latest, or offsets as JSON")
+    parser.add_argument("--start", help="where a first run begins: latest (default), earliest, offsets as JSON, or an ISO instant")
     parser.add_argument("--max-files", type=int, help="at most this many new files per micro-batch")
     args = parser.parse_args(argv)
     spark = get_session(f"rivulet-{args.job}")

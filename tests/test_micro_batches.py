@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import time
+from collections import Counter
 
+import duckdb
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -105,3 +107,32 @@ def test_malformed_records_are_set_aside(spark, odd_dir, monkeypatch, scratch):
     feed.tagged_record_parse(spark, odd_dir)
     stored, want = spark.read.parquet(f"{scratch}/tagged_record_parse/quarantine"), feed.tagged_record_quarantine(spark, odd_dir)
     assert not want.isEmpty() and stored.exceptAll(want).isEmpty() and want.exceptAll(stored).isEmpty()
+
+
+def test_log_jobs_against_sql(spark, odd_dir):
+    """Retries, unmatched records, the contact book, the start instant and late rows, restated in SQL."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in ("feed_messages", "relayed_messages"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{odd_dir}/{name}.parquet'")
+    # Routed records as parsed by the library, so that these statements are about the jobs alone.
+    routed = feed.tagged.route(feed.parsed_contacts(spark, odd_dir)).selectExpr(
+        "unix_micros(batch_start) b", "unix_micros(ts) ts", "partition p", "offset o", "name", "tag", "payload").toPandas()
+    con.register("r", routed)
+    same = lambda frame, sql: Counter(map(tuple, frame.collect())) == Counter(con.execute(sql).fetchall())
+    assert same(feed.message_retries_removed(spark, odd_dir).selectExpr("topic", "partition", "offset", "copies"), """
+        SELECT topic, partition, min("offset"), count(*) FROM feed_messages GROUP BY topic, partition, key, value, timestamp""")
+    assert same(feed.contact_unmatched_records(spark, odd_dir).selectExpr("partition", "offset", "name", "tag", "payload", "elsewhere"), """
+        SELECT p, o, name, tag, payload, EXISTS (FROM r x WHERE x.name = r.name AND x.tag <> r.tag) FROM r
+        WHERE NOT EXISTS (FROM r x WHERE x.name = r.name AND x.tag <> r.tag AND x.b = r.b)""")
+    assert same(replays.contact_directory(spark, odd_dir).selectExpr("name", "address", "phone", "unix_micros(updated)"), """
+        SELECT name, arg_max(payload, (ts, p, o)) FILTER (tag = 0), arg_max(payload, (ts, p, o)) FILTER (tag = 1), max(ts)
+        FROM r GROUP BY name""")
+    late = replays.topic_word_count_late_rows(spark, odd_dir).agg(F.sum("count"), F.sum("late_count")).first()
+    lines = messages.lines(spark.read.parquet(f"{odd_dir}/relayed_messages.parquet").withColumns(
+        {"partition": F.lit(0), "offset": (F.floor(F.unix_micros("received") / 2e6) > F.floor(F.unix_micros("timestamp") / 2e6)).cast("int")}))
+    tokens = {r.offset: r.n for r in feed.words.words(lines, keep=["offset"]).groupBy("offset").agg(F.count("*").alias("n")).collect()}
+    assert tuple(late) == (sum(tokens.values()), tokens[1]) and tokens[1] > 0
+    read = feed.topic_word_count_from_start(spark, odd_dir)
+    every = feed.topic_word_count(spark, odd_dir)
+    assert not read.isEmpty() and read.agg(F.sum("count")).first()[0] < every.agg(F.sum("count")).first()[0]
