@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.text import count_line, count_line_count, count_line_word
-from rivulet.session import run_folder
+from rivulet.plans.materialize import stored as stored_copy
 
 BATCH_FOLDER = "batch_ms"
 
@@ -79,12 +79,6 @@ def read_count_folders(spark: SparkSession, root: str, from_us: int | None = Non
     return stored.where("word is not null").select("batch_start", "word", "count")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_emptied_batches(counts: DataFrame, root: str, from_us: int, to_us: int) -> DataFrame:
     """``counts``, and a row without a word for each batch stored in the range that has no counts any more.
 
@@ -98,7 +92,7 @@ def with_emptied_batches(counts: DataFrame, root: str, from_us: int, to_us: int)
         return counts
     # Stored first, as the write replaces folders that this reads.
     emptied = stored.select("batch_start").distinct().join(counts.select("batch_start").distinct(), "batch_start", "left_anti")
-    emptied = _stored(emptied, "emptied-batches")
+    emptied = stored_copy(counts.sparkSession, emptied, "emptied-batches")
     return counts.unionByName(emptied.select("batch_start", F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("count")))
 
 
