@@ -10,6 +10,10 @@ from tokenizers import Tokenizer
 from rivulet.llm.texts import WordNumbers, ranges
 
 
+#: The library needs some hundred bytes for each id that it returns.
+_WORDS_AT_ONCE = 10_000
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file, without special tokens around them.
 
@@ -32,13 +36,17 @@ class TextEncoder:
         """Where each word's ids start in the pool, and how many there are."""
         if not self.words.columns:
             self.pool = np.zeros(0, np.int32)
-        texts = [word.decode("utf-8", "replace") for word in words]
-        begins = np.cumsum([0] + [len(text) + 1 for text in texts])
-        encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        at = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
-        lengths = np.bincount(np.searchsorted(begins, at, side="right") - 1, minlength=len(words))
+        found, counts = [], []
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            texts = [word.decode("utf-8", "replace") for word in words[first:first + _WORDS_AT_ONCE]]
+            begins = np.cumsum([0] + [len(text) + 1 for text in texts])
+            encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            at = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
+            counts.append(np.bincount(np.searchsorted(begins, at, side="right") - 1, minlength=len(texts)))
+            found.append(np.array(encoding.ids, np.int32))
+        lengths = np.concatenate(counts)
         starts = len(self.pool) + np.cumsum(lengths) - lengths
-        self.pool = np.concatenate([self.pool, np.array(encoding.ids, np.int32)])
+        self.pool = np.concatenate([self.pool, *found])
         return starts.astype(np.int32), lengths.astype(np.int32)
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
