@@ -214,7 +214,7 @@ def _summed(codes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
 def _learn_words(texts: DataFrame, folder: str, shards: int) -> list:
     """Writes the words of each shard with their counts; returns a row per shard."""
     def counted(batches):
-        for _, bodies in blocks(batches, block_bytes=8 << 20):
+        for _, bodies in blocks(batches):
             words, _ = _tokens(bodies)
             counts = Counter(words)
             yield pa.RecordBatch.from_arrays(
@@ -238,7 +238,7 @@ def _learn_pairs(texts: DataFrame, model: Model) -> list:
     sizes = np.diff(np.append(firsts, model.n_words))
 
     def counted(batches):
-        for _, bodies in blocks(batches, block_bytes=8 << 20):
+        for _, bodies in blocks(batches):
             numbers, _, _ = _vocabulary(model).tokens(bodies)
             codes, counts = _summed(np.roll(numbers, 1) * model.n_words + numbers)
             cuts = np.searchsorted(codes, np.append(firsts, model.n_words) * model.n_words)
