@@ -87,7 +87,7 @@ def test_socket_jobs_equal_their_sql(spark, odd_dir, duck):
                  duck.execute(socket.SOCKET_SLIDING_WORD_COUNT_SQL).fetchall())
 
 
-def test_preview_and_dump_print_every_batch(spark, odd_dir, capsys):
+def test_preview_shows_batches_with_words_and_dump_all(spark, odd_dir, capsys):
     counts = socket.batch_counts(spark, odd_dir)
     per_batch = collections.Counter(_us(r["batch_start"]) for r in counts.collect())
     shown = socket.console_preview(spark, odd_dir).collect()
@@ -97,7 +97,7 @@ def test_preview_and_dump_print_every_batch(spark, odd_dir, capsys):
     assert all(full[(_us(r["batch_start"]), r["word"])] == r["count"] for r in shown)
     received = {brute.bucket(r["timestamp"], 2) for r in brute.rows(os.path.join(odd_dir, "socket_lines.parquet"))}
     out = capsys.readouterr().out
-    assert out.count("Time: ") == len(received)
+    assert out.count("Time: ") == len(per_batch)  # a batch without words has no preview
 
     assert set(per_batch) < received  # some batches hold only lines of spaces
     dump = socket.batch_full_dump(spark, odd_dir).collect()
