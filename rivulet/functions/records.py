@@ -27,6 +27,9 @@ PHONE = "phone"
 OTHER_TAG = "other_tag"
 MALFORMED_REASONS = (NULL_VALUE, MISSING_FIELD, BAD_TAG)
 
+# Outcome of publishing a row that a record can carry.
+PUBLISHED = "published"
+
 _TAG_TEXT = r"\A[+-]?[0-9]+\z"
 
 
@@ -90,6 +93,18 @@ def encodable(name: Column | str, payload: Column | str) -> Column:
     )
 
 
+def publish_outcome(name: Column | str, payload: Column | str) -> Column:
+    """``published`` for what can be written as a record, else the first reason why not."""
+    name, payload = _col(name), _col(payload)
+    return (
+        F.when(name.isNull(), "null_name")
+        .when(payload.isNull(), "null_payload")
+        .when(name.contains(FIELD_SEPARATOR), "tab_in_name")
+        .when(payload.contains(FIELD_SEPARATOR), "tab_in_payload")
+        .otherwise(PUBLISHED)
+    )
+
+
 def encode(name: Column | str, payload: Column | str, tag: Column | str) -> Column:
     """``name<TAB>payload<TAB>tag``; only meaningful where ``encodable`` holds."""
     return F.concat_ws(FIELD_SEPARATOR, _col(name), _col(payload), _col(tag).cast("string"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from rivulet.operators import words
 from rivulet.plans import feed
@@ -20,7 +21,7 @@ from rivulet.session import run_folder
 from rivulet.sinks import files as file_sinks
 from rivulet.sinks import tables as keyed
 from rivulet.sources import files, messages, socket
-from rivulet.sources.tables import MAX_FILE_AGE, stream_table
+from rivulet.sources.tables import MAX_FILE_AGE, arrivals, read_table, stream_table, table_path
 from rivulet.streaming import jobs
 from rivulet.streaming.runner import run_available
 
@@ -207,9 +208,27 @@ def file_running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Word totals over the folder's files; totals and files read are checkpointed, and the run resumes once."""
     run = run_folder(spark, "file_running_word_count")
     _file_lines(spark, tables, run)
-    lines = (spark.readStream.schema(files.LINE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
-             .parquet(f"{run}/lines").select("line"))
-    _run_twice(lambda: jobs.running_word_counts(lines, f"{run}/totals"), f"{run}/checkpoint")
+    _run_twice(lambda: _line_totals(spark, run), f"{run}/checkpoint")
+    return keyed.read_keyed(spark, f"{run}/totals", "word").select("word", "count")
+
+
+def _line_totals(spark: SparkSession, run: str) -> DataStreamWriter:
+    """Running totals of the words in the lines that :func:`_file_lines` stored for this run."""
+    lines = spark.readStream.schema(files.LINE_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(f"{run}/lines")
+    return jobs.running_word_counts(lines.select("line"), f"{run}/totals")
+
+
+def file_running_word_count_stream(spark: SparkSession, tables: str, stops: int = 4) -> DataFrame:
+    """Word totals of a landing folder that fills while the job is stopped and resumed.
+
+    The files land in order of their modification time, in ``stops`` lots. For each lot the job resumes from its
+    checkpoint, reads the paths it has not read before, emits all totals, and stops.
+    """
+    run = run_folder(spark, "file_running_word_count_stream")
+    for landed in arrivals(read_table(spark, tables, FILES_TABLE), "modificationTime", stops):
+        landed.write.mode("append").parquet(table_path(run, FILES_TABLE))
+        _file_lines(spark, run, run)
+        run_available(_line_totals(spark, run), f"{run}/checkpoint")
     return keyed.read_keyed(spark, f"{run}/totals", "word").select("word", "count")
 
 

@@ -3,6 +3,7 @@
 Command line::
 
     python -m rivulet.plans.run word_count --tables /data/tables --out /data/results/word_count
+    python -m rivulet.plans.run contact_publish_report --tables /data/tables --servers broker:9092 --topic contacts
     python -m rivulet.plans.run --list
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.plans import contacts, exports, feed, landing, replays, socket
+from rivulet.plans import contacts, exports, feed, landing, relay, replays, socket
 from rivulet.session import get_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -43,6 +44,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "count_text_readback": exports.count_text_readback,
     "count_parquet_export": exports.count_parquet_export,
     "contact_publish": contacts.contact_publish,
+    "contact_publish_report": contacts.contact_publish_report,
     "tagged_union": contacts.tagged_union,
     "socket_word_count": socket.socket_word_count,
     "socket_running_word_count": replays.socket_running_word_count,
@@ -54,19 +56,23 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "topic_word_count_from_start": feed.topic_word_count_from_start,
     "contact_directory": replays.contact_directory,
     "topic_word_count_late_rows": replays.topic_word_count_late_rows,
+    "late_line_quarantine": relay.late_line_quarantine,
     "console_preview": socket.console_preview,
     "file_lines_read": replays.file_lines_read,
     "file_lines_read_new_only": landing.file_lines_read_new_only,
     "file_word_count_saved": replays.file_word_count_saved,
     "file_running_word_count": replays.file_running_word_count,
+    "file_running_word_count_stream": replays.file_running_word_count_stream,
     "file_sliding_word_count": landing.file_sliding_word_count,
     "file_batch_counts": landing.file_batch_counts,
 }
+#: Jobs that publish to Kafka if they are given its servers.
+PUBLISHING = ("contact_publish", "contact_publish_report")
 
 
-def run(spark: SparkSession, job: str, tables: str, out: str | None = None) -> DataFrame:
+def run(spark: SparkSession, job: str, tables: str, out: str | None = None, **options: str) -> DataFrame:
     """Run ``job`` over ``tables``; with ``out`` write the result there (replacing it)."""
-    result = JOBS[job](spark, tables)
+    result = JOBS[job](spark, tables, **options)
     if out:
         result.write.mode("overwrite").parquet(out)
     return result
@@ -77,6 +83,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", choices=sorted(JOBS))
     parser.add_argument("--tables", help="folder holding the stored tables")
     parser.add_argument("--out", help="folder to write the result to (Parquet)")
+    parser.add_argument("--servers", help="Kafka bootstrap servers to publish to (default: a stored log)")
+    parser.add_argument("--topic", help="topic to publish to")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -84,8 +92,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.tables:
         parser.error("--tables is required")
+    options = {name: value for name in ("servers", "topic") if (value := getattr(args, name))}
+    if options and args.job not in PUBLISHING:
+        parser.error(f"--servers and --topic are for {' and '.join(PUBLISHING)}")
     spark = get_session(f"rivulet-{args.job}")
-    result = run(spark, args.job, args.tables, args.out)
+    result = run(spark, args.job, args.tables, args.out, **options)
     if not args.out:
         result.show(20, truncate=False)
 

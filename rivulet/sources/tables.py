@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -43,3 +44,15 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def arrivals(df: DataFrame, time: str, parts: int) -> list[DataFrame]:
+    """The rows in about ``parts`` ranges of ``time``, earliest first, each with a similar number of rows.
+
+    Rows of the same time stay together. ``time`` is never null.
+    """
+    shares = [part / parts for part in range(1, parts)]
+    cuts = df.agg(F.percentile_approx(F.unix_micros(time), shares)).first()[0] or []
+    cuts = [F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts))]
+    return [df.where((F.col(time) > low if low is not None else F.lit(True)) & (F.col(time) <= high if high is not None else F.lit(True)))
+            for low, high in zip([None, *cuts], [*cuts, None], strict=True)]

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.joins import contact_line
-from rivulet.plans import feed, landing, replays
+from rivulet.plans import contacts, feed, landing, relay, replays
 from rivulet.sinks import files as file_sinks
 from rivulet.sinks import tables
 from rivulet.sources import files, messages
@@ -62,6 +62,39 @@ def test_file_streams_equal_their_batch_forms(spark, small_dir):
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_folder_totals_over_stops_and_restarts(spark, odd_dir, scratch, monkeypatch):
+    monkeypatch.setattr(replays, "run_folder", lambda spark, job: f"{scratch}/{job}")
+    got, want = replays.file_running_word_count_stream(spark, odd_dir), landing.file_running_word_count(spark, odd_dir)
+    assert not want.isEmpty() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert spark.read.parquet(f"{scratch}/file_running_word_count_stream/lines").select("epoch").distinct().count() > 2
+
+
+def test_late_lines_against_the_rule_row_by_row(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/relayed_messages.parquet").where("topic = 'text-lines'").selectExpr(
+        "receipt", "unix_micros(received) div 2000000 as batch", "unix_micros(timestamp) as at").collect()
+    want, highest, pending, batch = {}, None, None, None
+    for row in sorted(rows, key=lambda row: row.batch):
+        if row.batch != batch:
+            highest, batch = pending, row.batch
+        if highest is not None and row.at // 10_000_000 * 10_000_000 + 30_000_000 <= highest - 600_000_000:
+            want[row.receipt] = highest - 600_000_000
+        pending = row.at if pending is None else max(pending, row.at)
+    got = relay.late_line_quarantine(spark, small_dir).selectExpr("receipt", "unix_micros(watermark)").collect()
+    assert want and len(got) == len(want) and dict(map(tuple, got)) == want
+
+
+def test_publish_report_and_rejects(spark, scratch):
+    # Made-up contacts for the test, one for each outcome.
+    names = [("ann", "1 Low Road"), ("ann", "1 Low Road"), ("", ""), (None, None), ("bo", None), ("c\td", "x\ty"), ("eve", "x\ty")]
+    for table, column in (("contact_addresses", "address"), ("contact_phones", "phone")):
+        spark.createDataFrame(names, f"name string, {column} string").write.parquet(f"{scratch}/{table}.parquet")
+    each = {"published": 3, "null_name": 1, "null_payload": 1, "tab_in_name": 1, "tab_in_payload": 1}
+    got = {(r.tag, r.outcome): r["count"] for r in contacts.contact_publish_report(spark, scratch).collect()}
+    assert got == {(tag, outcome): count for tag in (0, 1) for outcome, count in each.items()}
+    sent = contacts.publish_contacts(spark, scratch, rejects_path=f"{scratch}/rejects", topic="other")
+    assert sent.count() == 6 and spark.read.parquet(f"{scratch}/rejects").groupBy("outcome").count().count() == 4
+
+
 def test_an_old_file_that_arrives_late_is_read(spark, scratch):
     os.makedirs(land := os.path.join(scratch, "land"))
     out, now = os.path.join(scratch, "out"), time.time()
