@@ -17,9 +17,10 @@ from rivulet.functions.timing import MICROS_PER_SECOND, bucket_index, epoch_micr
 from rivulet.session import checkpoint_root
 
 
-def words(lines: DataFrame, keep: Sequence[str] = (), line: str = "line") -> DataFrame:
-    """One row per token of each line, as ``*keep, word``."""
-    return lines.select(*keep, F.explode(tokens(line)).alias("word"))
+def words(lines: DataFrame, keep: Sequence[str] = (), line: str = "line", wordless: bool = False) -> DataFrame:
+    """One row per token of each line, as ``*keep, word``; with ``wordless`` a null word for a line without any."""
+    explode = F.explode_outer if wordless else F.explode
+    return lines.select(*keep, explode(tokens(line)).alias("word"))
 
 
 def positioned_tokens(lines: DataFrame, keep: Sequence[str] = (), line: str = "line") -> DataFrame:
@@ -27,9 +28,12 @@ def positioned_tokens(lines: DataFrame, keep: Sequence[str] = (), line: str = "l
     return lines.select(*keep, F.posexplode(tokens(line)).alias("pos", "token"))
 
 
-def count_words(lines: DataFrame, by: Sequence[str] = (), line: str = "line") -> DataFrame:
-    """Token counts per ``(*by, word)``: ``*by, word, count``."""
-    return words(lines, by, line).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("count"))
+def count_words(lines: DataFrame, by: Sequence[str] = (), line: str = "line", wordless: bool = False) -> DataFrame:
+    """Token counts per ``(*by, word)``: ``*by, word, count``.
+
+    With ``wordless``, lines without words show up as a null word with count 0.
+    """
+    return words(lines, by, line, wordless).groupBy(*by, "word").agg(F.count("word").alias("count"))
 
 
 def token_totals(lines: DataFrame, by: Sequence[str], line: str = "line") -> DataFrame:
@@ -123,15 +127,20 @@ def sliding_word_counts(lines: DataFrame, ts: str = "ts", window_seconds: int =
     in every window holding its time. The window must be a whole number of
     slides.
     """
+    return window_counts(pane_word_counts(lines, ts, slide_seconds, line), window_seconds, slide_seconds)
+
+
+def pane_word_counts(lines: DataFrame, ts: str = "ts", slide_seconds: int = 10, line: str = "line") -> DataFrame:
+    """Counts per pane, the part of a window up to the start of the next: ``pane, word, count``."""
+    panes = lines.select(bucket_index(epoch_micros(ts), slide_seconds).alias("pane"), line)
+    return count_words(panes, by=["pane"], line=line)
+
+
+def window_counts(pane_counts: DataFrame, window_seconds: int = 30, slide_seconds: int = 10) -> DataFrame:
+    """The windows of :func:`sliding_word_counts` from counts per pane."""
     if window_seconds % slide_seconds:
         raise ValueError("window_seconds must be a multiple of slide_seconds")
-    panes = window_seconds // slide_seconds
-    pane_counts = count_words(
-        lines.select(bucket_index(epoch_micros(ts), slide_seconds).alias("pane"), line),
-        by=["pane"],
-        line=line,
-    )
-    windows = pane_sliding_counts(pane_counts, "pane", panes)
+    windows = pane_sliding_counts(pane_counts, "pane", window_seconds // slide_seconds)
     start_us = F.col("window_pane") * F.lit(slide_seconds * MICROS_PER_SECOND)
     return windows.select(
         F.timestamp_micros(start_us).alias("window_start"),

@@ -53,14 +53,14 @@ def batch_word_counts(lines: DataFrame, out_root: str | None = None, preview: bo
     """
     def per_batch(df: DataFrame, epoch: int) -> None:
         stamped = df.select(bucket_start(ts, batch_seconds).alias("batch_start"), "line")
-        counts = words.count_words(stamped, by=["batch_start"])
+        # Every batch that received lines gets a header, even one without words.
+        counts = words.count_words(stamped, by=["batch_start"], wordless=preview)
         writers = []
         if preview:
-            # Every batch that received lines gets a header, even one without words.
             writers.append(lambda c: console.print_preview(
-                c, "batch_start", count_line("word", "count"), ["word"], batches=stamped))
+                c.where("word is not null"), "batch_start", count_line("word", "count"), ["word"], batches=c))
         if out_root:
-            writers.append(lambda c: file_sinks.write_epoch_folder(c, out_root, epoch))
+            writers.append(lambda c: file_sinks.write_epoch_folder(c.where("word is not null"), out_root, epoch))
         _fan_out(counts, writers)
 
     return lines.writeStream.foreachBatch(per_batch)
@@ -290,22 +290,29 @@ def sliding_word_counts(lines: DataFrame, out_root: str, window_seconds: int = 3
                         dump: bool = True) -> DataStreamWriter:
     """Word counts over sliding windows of ``ts``, kept in the state store.
 
-    ``complete`` emits every window after each micro-batch; with a
+    ``complete`` emits every window after each micro-batch, and keeps counts per
+    slide in state, from which the windows are summed on output; with a
     ``watermark`` delay, ``append`` emits each window once the watermark has
     passed its end and drops rows arriving after all their windows closed,
     which bounds the state. Each emitted result is printed between banners
     (with ``dump``) and stored in the micro-batch's folder.
     """
     src = lines.withWatermark("ts", watermark) if watermark else lines
-    counts = (
-        words.words(src.select("ts", "line"), keep=["ts"])
-        .groupBy(F.window("ts", interval(window_seconds), interval(slide_seconds)), "word")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                "word", "count")
-    )
+    by_pane = mode == "complete"
+    if by_pane:
+        counts = words.pane_word_counts(src, "ts", slide_seconds)
+    else:
+        counts = (
+            words.words(src.select("ts", "line"), keep=["ts"])
+            .groupBy(F.window("ts", interval(window_seconds), interval(slide_seconds)), "word")
+            .agg(F.count(F.lit(1)).alias("count"))
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                    "word", "count")
+        )
 
     def per_batch(df: DataFrame, epoch: int) -> None:
+        if by_pane:
+            df = words.window_counts(df, window_seconds, slide_seconds)
         writers = [lambda c: file_sinks.write_epoch_folder(c, out_root, epoch)]
         if dump:
             writers.insert(0, lambda c: console.print_dump(
