@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from functools import cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,6 +15,9 @@ from rivulet.llm.texts import WordNumbers, ranges
 #: The library needs some hundred bytes for each id that it returns.
 _WORDS_AT_ONCE = 10_000
 
+#: A full stop or comma that ends a word whose last letter is in ASCII.
+_CLOSING_MARK = re.compile(rb"[.,](?<=[a-z].)(?=\s)")
+
 
 class TextEncoder:
     """Encodes texts with a tokenizer file, without special tokens around them.
@@ -27,6 +32,9 @@ class TextEncoder:
         whole, parts = self._ids(" a b\n\tc."), self._ids("a") + self._ids("b") + self._ids("c.")
         self.words = WordNumbers(self._describe, limit=1_250_000) if whole == parts else None
         self.lower_case = self._ids("ABCXYZ") == self._ids("abcxyz")
+        before = self.tokenizer.pre_tokenizer
+        self.marks_apart = before is not None and all(
+            [part for part, _ in before.pre_tokenize_str(f"ab{mark}")] == ["ab", mark] for mark in ".,")
         self.pool = np.zeros(0, np.int32)
 
     def _ids(self, text: str) -> list[int]:
@@ -41,7 +49,7 @@ class TextEncoder:
             texts = [word.decode("utf-8", "replace") for word in words[first:first + _WORDS_AT_ONCE]]
             begins = np.cumsum([0] + [len(text) + 1 for text in texts])
             encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            at = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
+            at = np.fromiter(chain.from_iterable(encoding.offsets), np.int64, 2 * len(encoding))[::2]
             counts.append(np.bincount(np.searchsorted(begins, at, side="right") - 1, minlength=len(texts)))
             found.append(np.array(encoding.ids, np.int32))
         lengths = np.concatenate(counts)
@@ -55,7 +63,11 @@ class TextEncoder:
             each = [self._ids(text.decode("utf-8", "replace")) + [end] for text in texts]
             return np.concatenate([np.array(ids, np.int32) for ids in each]), np.array([len(x) for x in each])
         # Lower case makes fewer different words. Only names of special tokens, all with "<", depend on it.
-        split = [(text.lower() if self.lower_case and b"<" not in text else text).split() for text in texts]
+        texts = [text.lower() if self.lower_case and b"<" not in text else text for text in texts]
+        if self.marks_apart:
+            # So "word", "word." and "word," are one word to encode. No token spans a letter and the mark.
+            texts = [_CLOSING_MARK.sub(rb" \g<0>", text) for text in texts]
+        split = [text.split() for text in texts]
         numbers = self.words.numbers([word for words in split for word in words])
         starts, lengths = (column[numbers] for column in self.words.columns) if len(numbers) else (numbers, numbers)
         counts = np.array([len(words) for words in split])

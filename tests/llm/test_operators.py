@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 
 from rivulet.llm import discriminant, grammar, hashing, language, ngrams, outliers, packing, sharding, simhash, verbatim, warc
 from rivulet.llm.components import smallest_reachable
+from rivulet.llm.tokens import TextEncoder
 
 WORDS = ["the", "Of", "andtion", "ein,", "été", "x", "日本", "a\x1cb"]
 SCHEMA = "doc_id long, text string, lang string, source string, key string, body string, row long"
@@ -279,3 +280,11 @@ def test_languages(spark, empty):
     assert all((found[i].language, found[i].score, found[i].rejected) == ("und", 0.0, True) for i in (900, 901, 902))
     assert language.fit_languages(empty, "doc_id", "text", "lang") is None
     assert {r.language for r in language.predict_languages(frame, "doc_id", "text", None).collect()} == {"und"}
+
+
+def test_words_are_encoded_as_in_whole_texts():
+    encode = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["", "a. b, c.. d.\n", "x., y **. it's. it's, ", "A. <s>. </s>, B. ", "é. é, ß.\tq,\r\n", ". , 1. a .b", "a.́ b", "a.　b"]
+    ids, sizes = encode.encode([text.encode() for text in texts], 2)
+    whole = [encode.tokenizer.encode(text, add_special_tokens=False).ids + [2] for text in texts]
+    assert ids.tolist() == sum(whole, []) and sizes.tolist() == list(map(len, whole))
