@@ -1,12 +1,13 @@
-"""A language model of single words and pairs in compact, memory-mapped tries.
+"""A language model of runs of words in compact, memory-mapped tries.
 
 Words are numbered by the order of their hashes. The second level holds what follows each word, in the order
-of the numbers, with quantised smoothed probabilities. The places at which the followers of each word begin are
-a rising sequence in Elias-Fano form. To find a pair, its second word is searched among the followers of the first.
+of the numbers, with quantised smoothed probabilities; the third what follows each pair, and so on. The places at which
+the followers of each run begin are a rising sequence in Elias-Fano form. To find a longer run, its last word is searched
+among the followers of the run before it.
 
-The probability of a word after another is its discounted share of what followed there in training, plus
-the discounts' share of its own probability (absolute discounting, interpolated). Single words have additive smoothing,
-which leaves room for unknown ones.
+The probability of a word after a run is its discounted share of what followed there in training, plus the discounts' share
+of its probability after the run without the first word (absolute discounting, interpolated). Single words have additive
+smoothing, which leaves room for unknown ones. No run goes on past the end of a text.
 
 The tries are dealt to shards by the hash of the first word. Each is built by one task, from counts that were summed before.
 """
@@ -124,7 +125,8 @@ class Model:
     shards: int
     words: tuple[str, ...]
     first_numbers: tuple[int, ...]
-    pairs: tuple[str, ...]
+    order: int
+    runs: tuple[str, ...]
     n_tokens: int
     n_words: int
 
@@ -170,15 +172,13 @@ def _vocabulary(model: Model) -> Vocabulary:
 
 
 @lru_cache(maxsize=1)
-def _pairs(model: Model) -> list[tuple[EliasFano, np.ndarray, np.ndarray, np.ndarray] | None]:
-    """For each shard: where followers begin, the weight of the single word, the followers, and their shares."""
+def _levels(model: Model) -> list[list[tuple[EliasFano, np.ndarray, np.ndarray, np.ndarray]]]:
+    """For each shard and level: where followers begin, the weight of the shorter run, the followers, and their shares."""
     found = []
-    for name in model.pairs:
-        if name:
-            shift, low, high, before, *rest = _mapped(model.folder, name)
-            found.append((EliasFano(int(shift[0]), low, high, before), *rest))
-        else:
-            found.append(None)
+    for name in model.runs:
+        arrays = iter(_mapped(model.folder, name) if name else ())
+        found.append([(EliasFano(int(shift[0]), low, high, before), *rest)
+                      for shift, low, high, before, *rest in zip(*[arrays] * 7, strict=True)])
     return found
 
 
@@ -191,24 +191,33 @@ def _restored(steps: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Rising integers as compressed gaps, all first bytes before all second ones."""
-    gaps = np.diff(values, prepend=0).astype("<u8").view(np.uint8).reshape(-1, 8)
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(gaps.T).tobytes())
+    """Integers in compressed form, all first bytes before all second ones."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
-def _unpacked(content: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(content), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel().astype(np.int64))
+def _unpacked(content: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(content), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _summed(codes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The different codes in order, and the sum of the counts of each (or how often it occurs)."""
-    if counts is None:
-        return np.unique(codes, return_counts=True)
-    order = np.argsort(codes, kind="stable")
-    codes, counts = codes[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[:len(codes)])
-    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it; the first does."""
+    return np.concatenate([[True], values[1:] != values[:-1]])[:len(values)]
+
+
+def _summed(columns: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different rows of the columns in order, and the sum of the counts of each.
+
+    All columns but the first hold numbers below 2 ** 32.
+    """
+    order = np.argsort(columns[0])
+    new = _changes(columns[0][order])
+    for column in columns[1:]:
+        codes = np.cumsum(new) << 32 | column[order]
+        again = np.argsort(codes)
+        order, new = order[again], _changes(codes[again])
+    first = np.flatnonzero(new)
+    return [column[order[first]] for column in columns], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 def _learn_words(texts: DataFrame, folder: str, shards: int) -> list:
@@ -232,77 +241,119 @@ def _learn_words(texts: DataFrame, folder: str, shards: int) -> list:
     return words.groupBy("shard").applyInArrow(stored_words, "shard long, file string, size long, total long").collect()
 
 
-def _learn_pairs(texts: DataFrame, model: Model) -> list:
-    """Writes what follows the words of each shard; returns a row per shard."""
+def _runs(numbers: np.ndarray, sizes: np.ndarray, model: Model) -> list[np.ndarray]:
+    """For each token, the code of its pair with the word before it, and the numbers of the words after it, plus 1.
+
+    After the end of a text stands 0.
+    """
+    goes_on = np.ones(len(numbers), bool)
+    goes_on[np.cumsum(sizes) - 1] = False
+    columns, inside = [np.roll(numbers, 1) * model.n_words + numbers], goes_on
+    for ahead in range(1, model.order - 1):
+        columns.append(np.where(inside, np.roll(numbers, -ahead) + 1, 0))
+        inside = inside & np.roll(goes_on, -ahead)
+    return columns
+
+
+def _level(contexts: np.ndarray, n_contexts: int, followers: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The stored arrays of a level, from what follows each context and how often, in order."""
+    begins = np.searchsorted(contexts, np.arange(n_contexts + 1))
+    totals = np.bincount(contexts, counts, minlength=n_contexts)
+    once, twice = int((counts == 1).sum()), int((counts == 2).sum())
+    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+    rest = discount * np.diff(begins) / np.maximum(totals, 1)
+    pointers = EliasFano.encoded(begins)
+    return [np.array([pointers.shift]), *pointers.arrays, _quantised(np.where(totals, rest, 1)),
+            followers.astype("<u4"), _quantised((counts - discount) / totals[contexts])]
+
+
+def _learn_runs(texts: DataFrame, model: Model) -> list:
+    """Writes what follows the words of each shard, and the runs that begin with them; returns a row per shard."""
     firsts = np.array(model.first_numbers, np.int64)
     sizes = np.diff(np.append(firsts, model.n_words))
 
     def counted(batches):
         for _, bodies in blocks(batches):
-            numbers, _, _ = _vocabulary(model).tokens(bodies)
-            codes, counts = _summed(np.roll(numbers, 1) * model.n_words + numbers)
-            cuts = np.searchsorted(codes, np.append(firsts, model.n_words) * model.n_words)
-            rows = [(shard, _packed(codes[a:b]), counts[a:b].astype("<u4").tobytes())
+            numbers, _, lengths = _vocabulary(model).tokens(bodies)
+            (pairs, *more), counts = _summed(_runs(numbers, lengths, model), np.ones(len(numbers), np.int64))
+            cuts = np.searchsorted(pairs, np.append(firsts, model.n_words) * model.n_words)
+            rows = [(shard, _packed(np.diff(pairs[a:b], prepend=0)),
+                     [_packed(column[a:b].astype("<u4")) for column in (*more, counts)])
                     for shard, (a, b) in enumerate(pairwise(cuts.tolist())) if b > a]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["shard", "codes", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], ["shard", "pairs", "more"])
+
+    def part(pairs: bytes, more: list[bytes]) -> list[np.ndarray]:
+        return [np.cumsum(_unpacked(pairs, "<i8")), *(_unpacked(column, "<u4").astype(np.int64) for column in more)]
 
-    def stored_pairs(key, group):
+    def stored_runs(key, group):
         shard = key[0].as_py()
-        codes = np.concatenate([_unpacked(part) for part in group.column("codes").to_pylist()])
-        codes, counts = _summed(codes, np.concatenate(
-            [np.frombuffer(part, "<u4") for part in group.column("counts").to_pylist()]).astype(np.int64))
-        contexts = codes // model.n_words - firsts[shard]
-        begins = np.searchsorted(contexts, np.arange(sizes[shard] + 1))
-        totals = np.bincount(contexts, counts, minlength=sizes[shard])
-        once, twice = int((counts == 1).sum()), int((counts == 2).sum())
-        discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-        rest = discount * np.diff(begins) / np.maximum(totals, 1)
-        pointers = EliasFano.encoded(begins)
-        name = _write(model.folder, ".pairs", np.array([pointers.shift]), *pointers.arrays, _quantised(np.where(totals, rest, 1)),
-                      (codes % model.n_words).astype("<u4"), _quantised((counts - discount) / totals[contexts]))
-        return pa.table({"shard": [shard], "file": [name]})
-
-    pairs = texts.mapInArrow(counted, "shard long, codes binary, counts binary")
-    return pairs.groupBy("shard").applyInArrow(stored_pairs, "shard long, file string").collect()
-
-
-def train(df: DataFrame, text: str, folder: str, shards: int | None = None) -> Model:
+        parts = map(part, group.column("pairs").to_pylist(), group.column("more").to_pylist())
+        *columns, counts = map(np.concatenate, zip(*parts, strict=True))
+        (pairs, *more), counts = _summed(columns, counts)
+        new = _changes(pairs)
+        first = np.flatnonzero(new)
+        contexts, followers = np.divmod(pairs[first], model.n_words)
+        arrays = _level(contexts - firsts[shard], sizes[shard], followers, np.add.reduceat(counts, first))
+        for depth in range(len(more)):
+            # Runs that end with the text have no followers.
+            places, n_places, inside = np.cumsum(new) - 1, len(first), more[depth] > 0
+            places, counts, more = places[inside], counts[inside], [column[inside] for column in more]
+            new = _changes(places << 32 | more[depth])
+            first = np.flatnonzero(new)
+            sums = np.add.reduceat(counts, first) if len(first) else counts
+            arrays += _level(places[first], n_places, more[depth][first] - 1, sums)
+        return pa.table({"shard": [shard], "file": [_write(model.folder, ".runs", *arrays)]})
+
+    runs = texts.mapInArrow(counted, "shard long, pairs binary, more array<binary>")
+    return runs.groupBy("shard").applyInArrow(stored_runs, "shard long, file string").collect()
+
+
+def train(df: DataFrame, text: str, folder: str, shards: int | None = None, order: int = 3) -> Model:
     """Learns from all texts and stores the model's files in ``folder``.
 
-    Every word and every pair of neighbours counts, however rare. A null text is empty and counts as
-    one end. The number of ``shards`` bounds the memory: a task holds the different pairs of one. By default it is the number
+    Every word and every run of up to ``order`` words (2 or more) counts, however rare. A null text is empty and counts as
+    one end. The number of ``shards`` bounds the memory: a task holds the different runs of one. By default it is the number
     of shuffle partitions, 64 at least. The driver gets a row per shard.
     """
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     shards = shards or max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     texts = keyed_texts(df.withColumn("_key", F.lit(0)), "_key", text)
     found = {row.shard: row for row in _learn_words(texts, folder, shards)}
     sizes = [found[shard].size if shard in found else 0 for shard in range(shards)]
     names = tuple(found[shard].file if shard in found else "" for shard in range(shards))
-    model = Model(folder, shards, names, tuple(int(n) for n in np.cumsum([0, *sizes[:-1]])), ("",) * shards,
+    model = Model(folder, shards, names, tuple(int(n) for n in np.cumsum([0, *sizes[:-1]])), order, ("",) * shards,
                   sum(row.total for row in found.values()), sum(sizes))
-    pairs = {row.shard: row.file for row in _learn_pairs(texts, model)}
-    return replace(model, pairs=tuple(pairs.get(shard, "") for shard in range(shards)))
+    runs = {row.shard: row.file for row in _learn_runs(texts, model)}
+    return replace(model, runs=tuple(runs.get(shard, "") for shard in range(shards)))
 
 
 def token_probabilities(texts: list[bytes], model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Probability by the model, probability of the single word, and training count of each token; and the texts' sizes."""
     numbers, counts, sizes = _vocabulary(model).tokens(texts)
     single = (counts + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1))
-    before = np.roll(numbers, 1)  # the first word of a text follows the end of another
-    share, weight = np.zeros(len(numbers)), np.ones(len(numbers))
-    shards = np.where(before < 0, model.shards, np.searchsorted(model.first_numbers, before, side="right") - 1)
-    order = np.argsort(shards.astype(np.uint16), kind="stable")
-    cuts = np.searchsorted(shards[order], np.arange(model.shards + 1))
-    for shard, (a, b) in enumerate(pairwise(cuts.tolist())):
-        if a < b and (level := _pairs(model)[shard]):
-            pointers, weights, followers, shares = level
-            own = order[a:b]
-            context, place = np.unique(before[own] - model.first_numbers[shard], return_inverse=True)
-            low, high = pointers.get(context), pointers.get(context + 1)
-            found = _successors(followers, low[place], high[place], numbers[own])
-            weight[own] = _restored(weights[context])[place]
-            share[own[found >= 0]] = _restored(shares[found[found >= 0]])
-    return share + weight * single, single, counts, sizes
+    found, starts = single.copy(), np.cumsum(sizes) - sizes
+    # The place of the longest run so far that ends with each token, in the shard of the run's first word.
+    shards = np.searchsorted(model.first_numbers, numbers, side="right") - 1
+    places = np.where(numbers < 0, -1, numbers - np.array(model.first_numbers)[shards])
+    for depth in range(model.order - 1):
+        before, shards = np.roll(places, 1), np.roll(shards, 1)  # the first word of a text follows the end of another
+        if depth:
+            before[starts] = -1  # and nothing before that end
+        places = np.full(len(numbers), -1)
+        shards = np.where(before < 0, model.shards, shards)
+        order = np.argsort(shards.astype(np.uint16), kind="stable")
+        cuts = np.searchsorted(shards[order], np.arange(model.shards + 1))
+        for shard, (a, b) in enumerate(pairwise(cuts.tolist())):
+            if a < b:
+                pointers, weights, followers, shares = _levels(model)[shard][depth]
+                own = order[a:b]
+                context, back = np.unique(before[own], return_inverse=True)
+                low, high = pointers.get(context), pointers.get(context + 1)
+                places[own] = at = _successors(followers, low[back], high[back], numbers[own])
+                found[own] *= _restored(weights[context])[back]
+                found[own[at >= 0]] += _restored(shares[at[at >= 0]])
+    return found, single, counts, sizes
 
 
 def score(df: DataFrame, key: str, text: str, model: Model) -> DataFrame:

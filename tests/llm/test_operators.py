@@ -147,28 +147,37 @@ def test_quality_rules_reject_outliers_only(spark, empty):
     assert outliers.quality_rules(empty, "doc_id", "text", "lang", "source").count() == 0
 
 
-def test_language_model(docs, texts, empty, scratch):
+@pytest.mark.parametrize(("order", "shards"), [(2, 1), (3, 1), (3, 5), (4, 2)])
+def test_language_model(docs, texts, empty, scratch, order, shards):
+    shard = lambda run: (xxhash.xxh64_intdigest(run[0]) >> 32) * shards >> 32
     tokens = {i: [*(t or "").encode().lower().split(), b""] for i, t in texts}
     learned = [i for i in tokens if i % 3]
     singles = Counter(w for i in learned for w in tokens[i])
-    pairs = Counter(p for i in learned for p in zip([b"", *tokens[i]], tokens[i]))
     total, n_words = sum(singles.values()), len(singles)
-    model = ngrams.train(docs.where("doc_id % 3 != 0"), "text", scratch, shards=1)
+    model = ngrams.train(docs.where("doc_id % 3 != 0"), "text", scratch, shards=shards, order=order)
     assert (model.n_tokens, model.n_words) == (total, n_words)
-    once, twice = (sum(n == k for n in pairs.values()) for k in (1, 2))
-    discount = min(0.95, max(0.05, once / (once + 2 * twice)))
-    after, kinds = Counter(), Counter(a for a, _ in pairs)
-    for (a, _), n in pairs.items():
-        after[a] += n
+    levels = []
+    for size in range(2, order + 1):
+        runs = Counter(r for i in learned for r in zip(*([b"", *tokens[i]][k:] for k in range(size))))
+        once, twice = (Counter(shard(run) for run, n in runs.items() if n == k) for k in (1, 2))
+        discounts = [min(0.95, max(0.05, once[s] / (once[s] + 2 * twice[s]))) if once[s] else 0.5 for s in range(shards)]
+        after, kinds = Counter(), Counter(run[:-1] for run in runs)
+        for run, n in runs.items():
+            after[run[:-1]] += n
+        levels.append((runs, discounts, after, kinds))
     for row in ngrams.score(docs, "doc_id", "text", model).collect():
         own = tokens[row.key]
         single = [(singles[w] + 0.5) / (total + 0.5 * (n_words + 1)) for w in own]
-        joint = [max(pairs[a, w] - discount, 0) / after[a] + discount * kinds[a] / after[a] * p if after[a] else p
-                 for a, w, p in zip([b"", *own], own, single)]
+        joint = list(single)
+        for size, (runs, discounts, after, kinds) in enumerate(levels, 2):
+            for end, run in enumerate(zip(*([b"", *own][k:] for k in range(size))), size - 2):
+                discount = discounts[shard(run)]
+                if times := after[run[:-1]]:
+                    joint[end] = max(runs[run] - discount, 0) / times + discount * kinds[run[:-1]] / times * joint[end]
         assert (row.n_tokens, row.n_known) == (len(own), sum(w in singles for w in own))
         assert row.single_score == pytest.approx(sum(map(math.log10, single)))
         assert row.score == pytest.approx(sum(map(math.log10, joint)), abs=3e-4 * len(own))
-    nothing = ngrams.train(empty, "text", scratch + "/none")
+    nothing = ngrams.train(empty, "text", scratch + "/none", order=order)
     assert {r.score for r in ngrams.score(docs, "doc_id", "text", nothing).collect()} == {0.0}
 
 
