@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import pairwise
@@ -220,6 +221,24 @@ def _summed(columns: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndar
     return [column[order[first]] for column in columns], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
+def _folded(parts: Iterable[list[np.ndarray]], least: int = 1 << 20) -> tuple[list[np.ndarray], np.ndarray]:
+    """The sums of all parts, each some columns and the counts of their rows.
+
+    Parts are summed as they come: about three times the different rows are held, or ``least`` rows, however many parts there are.
+    """
+    held, size, limit = [], 0, least
+    for part in parts:
+        held.append(part)
+        size += len(part[-1])
+        if size > limit:
+            *columns, counts = map(np.concatenate, zip(*held, strict=True))
+            columns, counts = _summed(columns, counts)
+            held, size = [[*columns, counts]], len(counts)
+            limit = max(least, 2 * size)
+    *columns, counts = map(np.concatenate, zip(*held, strict=True))
+    return _summed(columns, counts)
+
+
 def _learn_words(texts: DataFrame, folder: str, shards: int) -> list:
     """Writes the words of each shard with their counts; returns a row per shard."""
     def counted(batches):
@@ -285,11 +304,10 @@ def _learn_runs(texts: DataFrame, model: Model) -> list:
     def part(pairs: bytes, more: list[bytes]) -> list[np.ndarray]:
         return [np.cumsum(_unpacked(pairs, "<i8")), *(_unpacked(column, "<u4").astype(np.int64) for column in more)]
 
-    def stored_runs(key, group):
+    def stored_runs(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = key[0].as_py()
-        parts = map(part, group.column("pairs").to_pylist(), group.column("more").to_pylist())
-        *columns, counts = map(np.concatenate, zip(*parts, strict=True))
-        (pairs, *more), counts = _summed(columns, counts)
+        (pairs, *more), counts = _folded(
+            part(pairs.as_py(), more.as_py()) for batch in batches for pairs, more in zip(batch["pairs"], batch["more"], strict=True))
         new = _changes(pairs)
         first = np.flatnonzero(new)
         contexts, followers = np.divmod(pairs[first], model.n_words)
@@ -302,7 +320,7 @@ def _learn_runs(texts: DataFrame, model: Model) -> list:
             first = np.flatnonzero(new)
             sums = np.add.reduceat(counts, first) if len(first) else counts
             arrays += _level(places[first], n_places, more[depth][first] - 1, sums)
-        return pa.table({"shard": [shard], "file": [_write(model.folder, ".runs", *arrays)]})
+        yield pa.RecordBatch.from_pydict({"shard": [shard], "file": [_write(model.folder, ".runs", *arrays)]})
 
     runs = texts.mapInArrow(counted, "shard long, pairs binary, more array<binary>")
     return runs.groupBy("shard").applyInArrow(stored_runs, "shard long, file string").collect()

@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import weakref
 import zlib
 from base64 import b32encode
 from collections import Counter
@@ -181,6 +182,21 @@ def test_language_model(docs, texts, empty, scratch, order, shards):
     assert {r.score for r in ngrams.score(docs, "doc_id", "text", nothing).collect()} == {0.0}
 
 
+def test_parts_are_summed_as_they_come():
+    made, alive = [], []
+
+    def parts():
+        for _ in range(300):
+            part = [np.arange(100), np.arange(100) % 7, np.ones(100, np.int64)]
+            made.append(weakref.ref(part[0]))
+            alive.append(sum(array() is not None for array in made))
+            yield part
+
+    (first, second), counts = ngrams._folded(parts(), least=1000)
+    assert max(alive) < 20
+    assert (first == np.arange(100)).all() and (second == first % 7).all() and (counts == 300).all()
+
+
 def test_rising_sequences():
     rng = np.random.default_rng(4)
     for values in ([], [0], [0, 0, 5], np.sort(rng.integers(0, 10**7, 3000)), np.arange(200) // 70 * 10**6):
