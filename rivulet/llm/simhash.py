@@ -2,6 +2,7 @@
 
 Two fingerprints within ``2 r`` differing bits have a common variant at most ``r`` bits from each.
 So every fingerprint emits all its variants within ``r`` bits, and fingerprints that meet at a variant are linked.
+Two within ``2 r - 1`` bits have one that is at most ``r - 1`` bits from one of them. There, links go to such near ones only.
 
 Variants are dealt to cells by a function linear in their bits: cell bit ``b`` is the parity of the bits
 ``b``, ``b + cell_bits``, and so on. The variants of a fingerprint then fall in few cells, the same relative to
@@ -91,7 +92,9 @@ def _meetings(found: np.ndarray, cell: int, masks: dict[int, np.ndarray], cell_b
               distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of fingerprints that meet at a variant in this cell.
 
-    Those that share a variant are chained in the order of their numbers, not paired each with each.
+    Those that share a variant are chained in the order of their numbers, not paired each with each. With an odd distance,
+    two that are both over half of it away from the variant may be too far apart: these follow the others, and
+    each is paired with the last of those.
     """
     away = _cells(found, cell_bits) ^ cell
     variants, owners = [], []
@@ -106,13 +109,14 @@ def _meetings(found: np.ndarray, cell: int, masks: dict[int, np.ndarray], cell_b
     slot = ((variants * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - slots.bit_length())).astype(np.int64)
     again = np.bincount(slot, minlength=slots)[slot] > 1
     variants, owners = variants[again], owners[again]
-    order = np.lexsort((owners, variants))
-    variants, owners = variants[order], owners[order]
-    same = variants[1:] == variants[:-1]
-    pairs = np.unique(owners[:-1][same].astype(np.int64) << 32 | owners[1:][same])
-    left, right = found[pairs >> 32], found[pairs & 0xFFFFFFFF]
-    near = np.bitwise_count(left ^ right) <= distance
-    return left[near], right[near]
+    far = np.bitwise_count(variants ^ found[owners]) > distance // 2
+    order = np.lexsort((owners + far * np.int64(len(found)), variants))
+    variants, owners, far = variants[order], owners[order], far[order]
+    # The last one before each that is not far from its variant.
+    last = np.maximum.accumulate(np.where(far, 0, np.arange(len(far))))[:-1]
+    same = (variants[1:] == variants[last]) & ~far[last]
+    pairs = np.unique(owners[last[same]].astype(np.int64) << 32 | owners[1:][same])
+    return found[pairs >> 32], found[pairs & 0xFFFFFFFF]
 
 
 def links(prints: DataFrame, distance: int = 4, cell_bits: int | None = None) -> DataFrame:

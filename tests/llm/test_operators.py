@@ -104,8 +104,8 @@ def test_near_duplicates(docs, texts, empty):
     assert simhash.near_duplicates(empty, "doc_id", "text", 4, 4).count() == 0
 
 
-@pytest.mark.parametrize("cell_bits", [None, 13])
-def test_links_connect_all_within_the_distance(spark, cell_bits):
+@pytest.mark.parametrize(("distance", "cell_bits"), [(4, None), (4, 13), (3, None), (1, None)])
+def test_links_connect_all_within_the_distance(spark, distance, cell_bits):
     rng = random.Random(2)
     values = [rng.getrandbits(64) for _ in range(40)]
     for _ in range(600):  # chains and dense groups of near copies
@@ -116,10 +116,10 @@ def test_links_connect_all_within_the_distance(spark, cell_bits):
     root = {v: v - 2**64 if v >= 2**63 else v for v in set(values)}
     changed = True
     while changed:
-        new = {v: min(root[w] for w in root if (v ^ w).bit_count() <= 4) for v in root}
+        new = {v: min(root[w] for w in root if (v ^ w).bit_count() <= distance) for v in root}
         changed, root = new != root, new
     rows = spark.createDataFrame([(v - 2**64 if v >= 2**63 else v,) for v in values], "fingerprint long")
-    found = {r.node % 2**64: r.root for r in smallest_reachable(simhash.links(rows, 4, cell_bits)).collect()}
+    found = {r.node % 2**64: r.root for r in smallest_reachable(simhash.links(rows, distance, cell_bits)).collect()}
     alone = {v for v, n in Counter(root.values()).items() if n == 1}
     assert found == {v: r for v, r in root.items() if r not in alone}
 
