@@ -72,10 +72,10 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """How many words of each document lie in passages of 13 words or more that are in a benchmark item.
 
-    A document is contaminated if at least a twentieth of its words do.
+    A document is contaminated if at least a twentieth of its words do. Items without an id count for that, but are not listed.
     """
     found = verbatim_matches(docs, "doc_id", "text", benchmark, "item_id", "text", window=13)
-    items = F.array_sort(F.array_distinct(F.transform("matches", lambda match: match["item"].cast("string"))))
+    items = F.array_sort(F.array_distinct(F.array_compact(F.transform("matches", lambda match: match["item"].cast("string")))))
     return found.select(
         F.col("key").alias("doc_id"), "n_words", words_hit(F.col("matches")).alias("n_hit"),
         F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),

@@ -47,8 +47,11 @@ def _sortable(rows: np.ndarray) -> np.ndarray:
 class Items:
     """Test items as numbered words, with a search key for each of their windows."""
 
-    def __init__(self, rows: list[tuple[int, bytes]], window: int) -> None:
-        split = [(name, words(text)) for name, text in rows]
+    def __init__(self, rows: list[tuple[int | None, bytes]], window: int) -> None:
+        #: The ids in order, null last. Matches name an item by its place here.
+        self.ids = sorted({name for name, _ in rows}, key=lambda name: (name is None, name or 0))
+        number = {name: place for place, name in enumerate(self.ids)}
+        split = [(number[name], words(text)) for name, text in rows]
         vocabulary = sorted({word for _, item in split for word in item})
         self.numbers = {word: number for number, word in enumerate(vocabulary, 1)}
         found = [(name, place, [self.numbers[word] for word in item[place:place + window]])
@@ -104,16 +107,16 @@ def verbatim_matches(df: DataFrame, key: str, text: str, items: DataFrame, item:
                      window: int = 13, item_bytes: int = 64 << 20) -> DataFrame:
     """The longest runs of words that each text shares with the items, of ``window`` words or more.
 
-    An item with fewer words, but not none, matches as a whole. ``item`` is a column of integers; an item whose
-    id is null is left out, one that is there twice matches once. Texts are never shuffled: each task searches the
-    items in its own suffix arrays. More than about ``item_bytes`` of items are searched in several passes, so what
-    is sent to each task is bounded.
+    An item with fewer words, but not none, matches as a whole. ``item`` is a column of integers; items whose id is null
+    are searched too, and their matches have a null ``item``. An item that is there twice matches once. Texts are never
+    shuffled: each task searches the items in its own suffix arrays. More than about ``item_bytes`` of items are searched
+    in several passes, so what is sent to each task is bounded.
 
     Returns ``key``, ``n_words`` and ``matches``, an array of ``start``, ``item``, ``item_start`` and ``words``,
     per row. A null or empty text has no words.
     """
     tests = items.select(items[item].cast("long").alias("item"), items[item_text].cast("binary").alias("body"))
-    tests = tests.where("item is not null and body is not null").distinct()
+    tests = tests.where("body is not null").distinct()
     total = tests.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     passes = -(-total // item_bytes) or 1
     texts = keyed_texts(df, key, text, F.monotonically_increasing_id().alias("row"))
@@ -127,7 +130,8 @@ def verbatim_matches(df: DataFrame, key: str, text: str, items: DataFrame, item:
                 split = [words(body) for body in bodies]
                 rows = found.matches(split)
                 offsets = np.searchsorted(rows[:, 0], np.arange(len(split) + 1)).astype(np.int32)
-                each = pa.StructArray.from_arrays([pa.array(column) for column in rows.T[1:]], _MATCH.names)
+                start, item, *rest = map(pa.array, rows.T[1:])
+                each = pa.StructArray.from_arrays([start, pa.array(found.ids, pa.int64()).take(item), *rest], _MATCH.names)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), part.column("key"), pa.array([len(own) for own in split], pa.int64()),
                      pa.ListArray.from_arrays(pa.array(offsets), each)], schema.names)
@@ -135,7 +139,7 @@ def verbatim_matches(df: DataFrame, key: str, text: str, items: DataFrame, item:
 
     result = None
     for number in range(passes):
-        own = tests.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number).collect()
+        own = tests.where(F.pmod(F.xxhash64("item", "body"), F.lit(passes)) == number).collect()
         part = search(Items([(row.item, bytes(row.body)) for row in own], window))
         result = part if result is None else result.unionByName(part)
     if passes > 1:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rivulet.llm import discriminant, grammar, hashing, language, ngrams, outliers, packing, sharding, simhash, verbatim, warc
+from rivulet.llm import discriminant, grammar, hashing, language, ngrams, outliers, packing, queries, sharding, simhash, verbatim, warc
 from rivulet.llm.components import smallest_reachable
 from rivulet.llm.tokens import TextEncoder
 
@@ -248,22 +248,29 @@ def test_verbatim_matches(spark):
     for item_bytes in (64 << 20, 40):  # one pass, several passes
         found = verbatim.verbatim_matches(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", tests,
                                           "item_id", "text", window=4, item_bytes=item_bytes)
-        got = Counter((r.key, r.n_words, r.hit, tuple(sorted({m.item for m in r.matches}))) for r in
+        got = Counter((r.key, r.n_words, r.hit, frozenset(m.item for m in r.matches)) for r in
                       found.withColumn("hit", verbatim.words_hit(F.col("matches"))).collect())
         want = Counter()
         for i, text in rows:
             words, hit, names = re.findall("[a-z0-9]+", (text or "").lower()), set(), set()
             for name, item in items:
-                own = re.findall("[a-z0-9]+", (item or "").lower()) if name is not None else []
+                own = re.findall("[a-z0-9]+", (item or "").lower())
                 for part in [own[k:k + 4] for k in range(max(1, len(own) - 3))] if own else []:
                     for at in range(len(words) - len(part) + 1):
                         if words[at:at + len(part)] == part:
                             hit |= set(range(at, at + len(part)))
                             names.add(name)
-            want[i, len(words), len(hit), tuple(sorted(names))] += 1
+            want[i, len(words), len(hit), frozenset(names)] += 1
         assert got == want
 
 
+def test_items_without_an_id_contaminate(spark):
+    passage = " ".join(f"w{i}" for i in range(13))
+    found = queries.benchmark_overlap(spark.createDataFrame([(1, passage), (2, "other")], "doc_id long, text string"),
+                                      spark.createDataFrame([(None, passage)], "item_id long, text string"))
+    assert {(r.doc_id, r.n_hit, r.n_items, r.contaminated) for r in found.collect()} == {(1, 13, 0, True), (2, 0, 0, False)}
+
+
 def test_balanced_shards(docs, texts, empty):
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 16
     found = sorted(sharding.balanced_shards(docs, "doc_id", size, 5, F.crc32(F.col("text").cast("binary")).alias("sum")).collect())
