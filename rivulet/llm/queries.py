@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import ngrams
+from rivulet.llm.alignment import align
+from rivulet.llm.configurations import pack_whole
 from rivulet.llm.discriminant import Discriminant, fit_quality, quality_scores
 from rivulet.llm.grammar import read_token_files, write_token_files
 from rivulet.llm.language import fit_languages, predict_languages
@@ -24,8 +26,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
 
-def _tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def _tokenizer(name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(key: str, folds: int, fold: int) -> Column:
@@ -153,3 +155,17 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return ngrams.score(docs, "doc_id", "text", model).select(
         F.col("key").alias("doc_id"), held_out("key", 5, 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("long").alias("train_tokens"), F.col("single_score").alias("base_score"), "score")
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Aligns the tokens of a byte-level and of a sentencepiece vocabulary in all documents."""
+    found = align(read_table(spark, folder, "documents"), "doc_id", "text", _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"),
+                  F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256"))
+    return found.select(F.col("key").alias("doc_id"), F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
+                        "n_best", "count_sum", "groups_sha256")
+
+
+def document_whole_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Packs all documents into as few training sequences as it can, cutting only those that are longer than one."""
+    pieces = pack_whole(read_table(spark, folder, "documents"), "doc_id", "text", _tokenizer(), 1, F.crc32("ids").alias("ids_crc32"))
+    return pieces.select(F.col("key").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
