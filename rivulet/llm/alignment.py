@@ -34,9 +34,9 @@ _MANY_LINKS = 1024
 
 _UNITS_AT_ONCE = 10_000
 
-#: A space after anything but white space; neither tokenizer has a token that spans its left side.
+#: A space after anything but white space, unless only spaces follow; neither tokenizer has a token that spans its left side.
 _BREAK = re.compile(rb"(?<![\t-\r ])(?<!\xc2[\x85\xa0])(?<!\xe1\x9a\x80)(?<!\xe2\x80[\x80-\x8a\xa8\xa9\xaf])"
-                    rb"(?<!\xe2\x81\x9f)(?<!\xe3\x80\x80) ")
+                    rb"(?<!\xe2\x81\x9f)(?<!\xe3\x80\x80) (?! *\Z)")
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -65,20 +65,21 @@ class Side:
             byte = _byte_of_character()
             self.pieces = [bytes(byte[c] for c in name) if all(c in byte for c in name) else name.encode() for name in names]
         self.sizes = np.array([len(piece) for piece in self.pieces], np.int64)
-        self.apart = not any(b" " in piece.lstrip(b" ") for piece in self.pieces)
+        self.apart = not any(found.start() for piece in self.pieces for found in _BREAK.finditer(piece))
 
     def encoded(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all units in a row, how many each has, and whether their bytes are those of the unit."""
-        ids = np.array(self.ids(b"".join(units).decode("utf-8", "replace")), np.int64)
-        ends = np.cumsum([len(unit) for unit in units])
-        at = np.cumsum(self.sizes[ids])
+        joined = b"".join(units)
+        ids = np.array(self.ids(joined.decode("utf-8", "replace")), np.int64)
+        ends, at = np.cumsum([len(unit) for unit in units]), np.cumsum(self.sizes[ids])
         last = np.searchsorted(at, ends)
-        if b"".join(map(self.pieces.__getitem__, ids.tolist())) == b"".join(units) and (at[last] == ends).all():
+        if b"".join(map(self.pieces.__getitem__, ids.tolist())) == joined and (at[last] == ends).all():
+            # No token spans two units, so each has the ids that it has alone.
             return ids, np.diff(last, prepend=-1), np.ones(len(units), bool)
-        each = [self.ids(unit.decode("utf-8", "replace")) for unit in units]
-        sound = [b"".join(map(self.pieces.__getitem__, own)) == unit for own, unit in zip(each, units, strict=True)]
-        each = [own if fine else [] for own, fine in zip(each, sound, strict=True)]
-        return np.array([i for own in each for i in own], np.int64), np.array([len(own) for own in each]), np.array(sound)
+        if len(units) == 1:
+            return ids[:0], np.zeros(1, np.int64), np.zeros(1, bool)
+        half = len(units) // 2
+        return tuple(map(np.concatenate, zip(self.encoded(units[:half]), self.encoded(units[half:]), strict=True)))
 
 
 def gallop(wanted: np.ndarray, among: np.ndarray) -> np.ndarray:
@@ -143,7 +144,7 @@ class Aligner:
 
     def __init__(self, first: str, second: str) -> None:
         self.sides = Side(first), Side(second)
-        self.units = WordNumbers(self._describe, limit=400_000)
+        self.units = WordNumbers(self._describe, limit=250_000)
         self.width = len(self.sides[1].pieces)
         marks = ((b",", b"|"), (b",", b";"))
         self.names = np.array([b"%d%s" % (i, mark) for side, own in zip(self.sides, marks, strict=True)
@@ -212,9 +213,9 @@ class Aligner:
         """Of each text: tokens of both sides, groups, links, written groups, its linked pairs of ids, and the links of each."""
         split = []
         for text in texts:
-            found = _BREAK.split(b" " + text) if text else [b""]
-            # The first part is empty, as the space before the text is itself a break.
-            split.append([b" " + unit for unit in found[1:]])
+            # The first part is empty where the space before the text is itself a break.
+            first, *others = _BREAK.split(b" " + text) if text else [b""]
+            split.append([first] * (first != b"") + [b" " + unit for unit in others])
         if not all(side.apart for side in self.sides):
             split = [[b" " + text] if text else [] for text in texts]
         numbers = self.units.numbers([unit for units in split for unit in units])
@@ -323,7 +324,7 @@ def align(df: DataFrame, key: str, text: str, first: str, second: str, *columns:
 
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = _aligner(first, second)
-        for part, texts in blocks(batches):
+        for part, texts in blocks(batches, block_bytes=1 << 20):
             yield pa.RecordBatch.from_arrays([part.column("key"), *work.align(texts)],
                                              names=["key", *names, "groups", "pairs", "times"])
 
