@@ -1,7 +1,7 @@
 """Per-batch word count exports of the text-lines topic, and their backfill.
 
-Each 2-second batch gets its own folder; writing replaces exactly the batch
-folders written, so a retry or a backfill adds no duplicates and leaves
+Each 2-second batch gets its own folder; writing replaces exactly the batches
+written, all at once, so a retry or a backfill adds no duplicates and leaves
 other batches untouched.
 """
 
@@ -33,14 +33,14 @@ def counts_between(spark: SparkSession, tables: str, from_us: int, to_us: int) -
 def backfill_counts(spark: SparkSession, tables: str, root: str, from_us: int, to_us: int) -> DataFrame:
     """Recompute batches in ``[from_us, to_us)`` and replace their folders under ``root``.
 
-    A stored batch that no longer has any word is replaced by a folder without counts.
+    A stored batch that no longer has any word is dropped.
     Returns the stored counts of those batches.
     """
     step = feed.BATCH_SECONDS * 1_000_000
     if from_us % step or to_us % step:
         raise ValueError("from and to must be multiples of the batch length")
     counts = counts_between(spark, tables, from_us, to_us)
-    file_sinks.write_count_folders(file_sinks.with_emptied_batches(counts, root, from_us, to_us), root)
+    file_sinks.write_count_folders(counts, root, replaced_us=(from_us, to_us))
     return file_sinks.read_count_folders(spark, root, from_us, to_us)
 
 

@@ -135,11 +135,13 @@ def keyed_record_totals(spark: SparkSession, tables: str) -> DataFrame:
 def batch_range(spark: SparkSession, tables: str) -> tuple[int, int]:
     """First batch start and the end of the last batch of the log, in microseconds.
 
-    Only the timestamp column is read.
+    Only the timestamp column is read. An empty log gives an empty range.
     """
     row = message_log(spark, tables).agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
     row = row.select(F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
     step = BATCH_SECONDS * MICROS_PER_SECOND
+    if row["lo"] is None:
+        return 0, 0
     return (row["lo"] // step) * step, (row["hi"] // step + 1) * step
 
 

@@ -41,10 +41,10 @@ def lines_modified_after(spark: SparkSession, tables: str, start_us: int) -> Dat
 
 
 def midpoint_us(spark: SparkSession, tables: str) -> int:
-    """The instant halfway through the folder's modification times."""
+    """The instant halfway through the folder's modification times; the epoch if it has no files."""
     span = inventory(spark, tables).agg(F.min("modificationTime").alias("lo"), F.max("modificationTime").alias("hi"))
     row = span.select(F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
-    return (row["lo"] + row["hi"]) // 2
+    return (row["lo"] + row["hi"]) // 2 if row["lo"] is not None else 0
 
 
 def file_lines_read_new_only(spark: SparkSession, tables: str) -> DataFrame:

@@ -238,8 +238,7 @@ def file_word_count_saved(spark: SparkSession, tables: str, preview: bool = True
     rows = stream_table(spark, tables, FILES_TABLE, files.FILE_SCHEMA)
     run_available(jobs.saved_file_counts(rows, f"{run}/text", f"{run}/typed", preview=preview),
                   f"{run}/checkpoint")
-    schema = T.StructType(list(file_sinks.COUNT_FILE_SCHEMA.fields) + [T.StructField("epoch", T.LongType())])
-    stored = spark.read.schema(schema).parquet(f"{run}/typed")
+    stored = file_sinks.read_count_folders(spark, f"{run}/typed")
     return stored.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 

@@ -1,112 +1,53 @@
-"""Per-batch folders of text or Parquet files, safe to rewrite.
-
-Counts are written partitioned by their batch, one folder per batch named
-``batch_ms=<epoch milliseconds of the batch start>``, with dynamic partition
-overwrite: a write replaces exactly the batch folders it produces and leaves
-every other batch untouched, so a retried or backfilled batch adds no
-duplicates. Rows are hash-partitioned on the batch before writing, so each
-batch folder gets one file.
+"""Word counts as files: per-batch folders of text or Parquet, and the folders of micro-batches.
+
+Per-batch folders are named ``batch_ms=<epoch milliseconds of the batch start>`` and published as :mod:`rivulet.sinks.published`
+says: a retried or backfilled batch replaces its own counts and leaves other batches untouched.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rivulet.functions.text import count_line, count_line_count, count_line_word
-from rivulet.plans.materialize import stored as stored_copy
-
-BATCH_FOLDER = "batch_ms"
-
-COUNT_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_start", T.TimestampType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField(BATCH_FOLDER, T.LongType()),
-    ]
-)
-COUNT_TEXT_SCHEMA = T.StructType(
-    [T.StructField("value", T.StringType()), T.StructField(BATCH_FOLDER, T.LongType())]
-)
+from rivulet.sinks.published import BATCH_FOLDER, publish, read_published, valid_files
 
 
 def _batch_ms(batch: str) -> F.Column:
-    return (F.unix_micros(batch) / 1000).cast("bigint")
+    return F.expr(f"unix_micros({batch}) div 1000").alias(BATCH_FOLDER)
 
 
-def _ms_to_ts(col: str) -> F.Column:
-    return F.timestamp_micros(F.col(col) * 1000)
+def _batch_start() -> F.Column:
+    return F.timestamp_micros(F.col(BATCH_FOLDER) * 1000).alias("batch_start")
 
 
-def _by_batch(df: DataFrame) -> DataFrame:
-    """Spread batches over the configured number of writer tasks, each batch in one task.
+def write_count_folders(counts: DataFrame, root: str, part: int = 0, replaced_us: tuple[int, int] | None = None) -> None:
+    """Write ``batch_start, word, count`` rows as Parquet, one folder per batch.
 
-    Rows are already counts, so one batch holds at most its vocabulary; the
-    writers' number follows ``spark.sql.shuffle.partitions`` rather than the
-    data size, because the cost of many small batches is per folder.
+    A stream gives its micro-batch as ``part``. Stored batches of the range ``replaced_us`` that have no counts any more are dropped.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, BATCH_FOLDER)
-
-
-def write_count_folders(counts: DataFrame, root: str, batch: str = "batch_start") -> None:
-    """Write ``batch, word, count`` rows as Parquet, one folder per batch."""
-    out = counts.select(batch, "word", "count", _batch_ms(batch).alias(BATCH_FOLDER))
-    (
-        _by_batch(out)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_FOLDER)
-        .parquet(root)
-    )
+    replaced_ms = (replaced_us[0] // 1000, replaced_us[1] // 1000) if replaced_us else None
+    publish(counts.select("batch_start", "word", "count", _batch_ms("batch_start")), root, part=part, replaced_ms=replaced_ms)
 
 
 def read_count_folders(spark: SparkSession, root: str, from_us: int | None = None,
                        to_us: int | None = None) -> DataFrame:
     """Read Parquet count folders back as ``batch_start, word, count``.
 
-    With a ``[from_us, to_us)`` range only the folders of batches starting in
-    it are listed and read (partition pruning on the folder name).
+    With a ``[from_us, to_us)`` range only the files of batches starting in it are read. A batch
+    that several micro-batches of a stream had rows for has its words several times.
     """
-    stored = spark.read.schema(COUNT_FILE_SCHEMA).parquet(root)
+    files = valid_files(spark, root)
     if from_us is not None:
-        stored = stored.where(F.col(BATCH_FOLDER) >= F.lit(from_us // 1000))
+        files = files.where(F.col(BATCH_FOLDER) >= from_us // 1000)
     if to_us is not None:
-        stored = stored.where(F.col(BATCH_FOLDER) < F.lit(to_us // 1000))
-    return stored.where("word is not null").select("batch_start", "word", "count")
-
+        files = files.where(F.col(BATCH_FOLDER) < to_us // 1000)
+    return read_published(files, root, "word string, count long").select(_batch_start(), "word", "count")
 
-def with_emptied_batches(counts: DataFrame, root: str, from_us: int, to_us: int) -> DataFrame:
-    """``counts``, and a row without a word for each batch stored in the range that has no counts any more.
 
-    Writing these rows replaces what the batch had; readers leave them out.
-    """
-    try:
-        stored = read_count_folders(counts.sparkSession, root, from_us, to_us)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return counts
-    # Stored first, as the write replaces folders that this reads.
-    emptied = stored.select("batch_start").distinct().join(counts.select("batch_start").distinct(), "batch_start", "left_anti")
-    emptied = stored_copy(counts.sparkSession, emptied, "emptied-batches")
-    return counts.unionByName(emptied.select("batch_start", F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("count")))
-
-
-def write_count_text(counts: DataFrame, root: str, batch: str = "batch_start") -> None:
-    """Write ``(word,count)`` lines, one text folder per batch."""
-    out = counts.select(count_line("word", "count").alias("value"), _batch_ms(batch).alias(BATCH_FOLDER))
-    (
-        _by_batch(out)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("lineSep", "\n")
-        .partitionBy(BATCH_FOLDER)
-        .text(root)
-    )
+def write_count_text(counts: DataFrame, root: str, part: int = 0) -> None:
+    """Write ``(word,count)`` lines, one text folder per batch; a stream gives its micro-batch as ``part``."""
+    publish(counts.select(count_line("word", "count").alias("value"), _batch_ms("batch_start")), root, text=True, part=part)
 
 
 def read_count_text(spark: SparkSession, root: str) -> DataFrame:
@@ -117,18 +58,13 @@ def read_count_text(spark: SparkSession, root: str) -> DataFrame:
     word holding a line feed cannot round-trip through this format; the
     typed folders keep every word exactly.
     """
-    lines = spark.read.schema(COUNT_TEXT_SCHEMA).option("lineSep", "\n").text(root)
-    return lines.select(
-        _ms_to_ts(BATCH_FOLDER).alias("batch_start"),
-        count_line_word("value").alias("word"),
-        count_line_count("value").alias("count"),
-    )
+    return text_rows(spark, root).select(
+        "batch_start", count_line_word("text").alias("word"), count_line_count("text").alias("count"))
 
 
 def text_rows(spark: SparkSession, root: str) -> DataFrame:
     """The stored text lines with their batch: ``batch_start, text``."""
-    lines = spark.read.schema(COUNT_TEXT_SCHEMA).option("lineSep", "\n").text(root)
-    return lines.select(_ms_to_ts(BATCH_FOLDER).alias("batch_start"), F.col("value").alias("text"))
+    return read_published(valid_files(spark, root), root, "text string", text=True).select(_batch_start(), "text")
 
 
 def write_epoch_folder(df: DataFrame, root: str, epoch: int, fmt: str = "parquet") -> None:

@@ -267,8 +267,8 @@ def saved_file_counts(file_rows: DataFrame, text_root: str, parquet_root: str, p
     turned into lines per micro-batch by ``lines_of``; or, with ``lines_of``
     None, already lines (:func:`rivulet.sources.files.stream_folder_lines`).
     A line's time is its file's modification time. All three outputs are
-    written from the same persisted batch result; each goes to the micro-batch's
-    own folder, split into one folder per batch inside it.
+    written from the same persisted batch result, into one folder per batch. A repeated
+    micro-batch replaces what it wrote before.
     """
     def per_batch(df: DataFrame, epoch: int) -> None:
         lines = lines_of(unread_files(df, f"{parquet_root.rstrip('/')}-read", epoch)) if lines_of else df
@@ -278,8 +278,8 @@ def saved_file_counts(file_rows: DataFrame, text_root: str, parquet_root: str, p
         writers = []
         if preview:
             writers.append(lambda c: console.print_preview(c, "batch_start", count_line("word", "count"), ["word"]))
-        writers.append(lambda c: file_sinks.write_count_text(c, f"{text_root}/epoch={int(epoch)}"))
-        writers.append(lambda c: file_sinks.write_count_folders(c, f"{parquet_root}/epoch={int(epoch)}"))
+        writers.append(lambda c: file_sinks.write_count_text(c, text_root, part=epoch + 1))
+        writers.append(lambda c: file_sinks.write_count_folders(c, parquet_root, part=epoch + 1))
         _fan_out(counts, writers)
 
     return file_rows.writeStream.foreachBatch(per_batch)
@@ -456,10 +456,3 @@ def read_epochs(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
     return spark.read.schema(full).parquet(root)
 
-
-def read_epoch_text(spark: SparkSession, root: str) -> DataFrame:
-    """Text lines stored under ``root/epoch=<n>/batch_ms=<ms>`` as ``batch_start, text``."""
-    schema = "value string, epoch bigint, batch_ms bigint"
-    lines = spark.read.schema(schema).option("lineSep", "\n").text(root)
-    return lines.select(F.timestamp_micros(F.col("batch_ms") * 1000).alias("batch_start"),
-                        F.col("value").alias("text"))

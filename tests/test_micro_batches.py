@@ -51,7 +51,7 @@ def test_a_rewritten_file_counts_once(spark, scratch):
     rows = (spark.readStream.schema(files.FILE_SCHEMA).option("maxFileAge", "900d").option("maxFilesPerTrigger", 1)
             .parquet(f"{scratch}/inbox_files.parquet"))
     run_available(jobs.saved_file_counts(rows, f"{scratch}/text", f"{scratch}/typed", preview=False), f"{scratch}/cp")
-    assert {r.word for r in spark.read.parquet(f"{scratch}/typed").collect()} == {"first", "other"}
+    assert {r.word for r in file_sinks.read_count_folders(spark, f"{scratch}/typed").collect()} == {"first", "other"}
 
 
 def test_file_streams_equal_their_batch_forms(spark, small_dir):
@@ -131,7 +131,7 @@ def test_backfill_empties_batches_without_words(spark, scratch):
     file_sinks.write_count_folders(old.select(F.timestamp_seconds("s").alias("batch_start"), "word", "count"), scratch)
     new = spark.createDataFrame([(4, "stays", 2)], "s long, word string, count long").select(
         F.timestamp_seconds("s").alias("batch_start"), "word", "count")
-    file_sinks.write_count_folders(file_sinks.with_emptied_batches(new, scratch, 0, 10 * second), scratch)
+    file_sinks.write_count_folders(new, scratch, replaced_us=(0, 10 * second))
     assert {(r.word, r["count"]) for r in file_sinks.read_count_folders(spark, scratch).collect()} == {("stays", 2), ("outside", 1)}
 
 

@@ -182,13 +182,12 @@ def test_folder_stream_reads_each_file_once_and_skips_hidden(spark, scratch, cap
     run_available(jobs.saved_file_counts(rows, text_root, typed_root), cp)
     _write_file(land, "20240301000003.txt", b"\"It's the mill\"", 1_709_251_203)
     run_available(jobs.saved_file_counts(files.stream_folder(spark, land), text_root, typed_root), cp)
-    schema = T.StructType(list(file_sinks.COUNT_FILE_SCHEMA.fields) + [T.StructField("epoch", T.LongType())])
-    typed = spark.read.schema(schema).parquet(typed_root)
-    got = {(r["epoch"], r["word"]): r["count"] for r in typed.collect()}
+    typed = file_sinks.read_count_folders(spark, typed_root)
+    got = {(brute.micros(r["batch_start"]) // 1_000_000 - 1_709_251_200, r["word"]): r["count"] for r in typed.collect()}
     assert got == {(0, "The"): 1, (0, "mill"): 2, (0, "sold"): 1, (0, "1,200"): 1, (0, "sacks."): 1,
                    (0, "the"): 1, (0, "grew"): 1, (0, "7%"): 1,
-                   (1, '"It\'s'): 1, (1, "the"): 1, (1, 'mill"'): 1}
-    text_lines = sorted(r["text"] for r in jobs.read_epoch_text(spark, text_root).collect())
+                   (2, '"It\'s'): 1, (2, "the"): 1, (2, 'mill"'): 1}
+    text_lines = sorted(r["text"] for r in file_sinks.text_rows(spark, text_root).collect())
     assert "(1,200,1)" in text_lines and "(mill,2)" in text_lines
     assert "ignored" not in capsys.readouterr().out
 
