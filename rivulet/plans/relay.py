@@ -9,8 +9,11 @@ from rivulet.functions.text import decode_utf8
 from rivulet.functions.timing import bucket_start, interval
 from rivulet.plans.feed import hour_of
 from rivulet.plans.materialize import stored
+from rivulet.session import run_folder
 from rivulet.sources import messages
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import MAX_FILE_AGE, arrivals, read_table
+from rivulet.streaming.matches import match_contacts, matches
+from rivulet.streaming.runner import run_available
 
 RELAY_TABLE = "relayed_messages"
 BATCH_SECONDS = 2
@@ -51,3 +54,19 @@ def late_line_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Sets the relay's late text lines aside in a stored table, and returns it."""
     received = messages.topic(read_table(spark, tables, RELAY_TABLE), messages.TEXT_TOPIC)
     return stored(spark, late_lines(received), "late_lines")
+
+
+def contact_match_live(spark: SparkSession, tables: str, stops: int = 3) -> DataFrame:
+    """Matches the relay's contact records as they were received; the job is stopped and resumed between ``stops`` lots.
+
+    Every record has the watermark that a job with 2-second micro-batches had when the relay received it.
+    """
+    run = run_folder(spark, "contact_match_live")
+    received = messages.topic(read_table(spark, tables, RELAY_TABLE), messages.CONTACT_TOPIC)
+    marked = received.withColumn("batch_start", bucket_start("received", BATCH_SECONDS)).join(
+        watermarks(received, ALLOWED_DELAY_SECONDS), "batch_start").select("received", "timestamp", "value", "watermark")
+    for lot in arrivals(stored(spark, marked, "relayed_contacts"), "received", stops):
+        lot.write.mode("append").parquet(f"{run}/received")
+        stream = spark.readStream.schema(marked.schema).option("maxFileAge", MAX_FILE_AGE).parquet(f"{run}/received")
+        run_available(match_contacts(stream, run, watermark="watermark"), f"{run}/checkpoint")
+    return matches(spark, run, ended=True)
