@@ -8,6 +8,7 @@ import pytest
 
 from rivulet.plans import run as batch_run
 from rivulet.sinks import messages as message_sink
+from rivulet.sinks import tables
 from rivulet.sources import messages, socket
 from rivulet.streaming import live
 
@@ -73,13 +74,11 @@ def test_live_folder_running_totals_resume(spark, scratch):
     query = live.folder_running_word_count(spark, land, table, cp, interval="1 second")
     query.processAllAvailable()
     query.stop()
-    got = {r["word"]: r["count"] for r in spark.read.parquet(table).collect()}
+    got = {r["word"]: r["count"] for r in tables.read_keyed(spark, table, "word").collect()}
     assert got == {"a": 2, "b": 2, "c": 1}
 
 
 def test_upsert_replay_changes_nothing(spark, scratch):
-    from rivulet.sinks import tables
-
     root = os.path.join(scratch, "t")
     first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, count bigint")
     second = spark.createDataFrame([("b", 5), ("c", 1)], "word string, count bigint")

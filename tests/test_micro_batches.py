@@ -7,6 +7,7 @@ import time
 from collections import Counter
 
 import duckdb
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -123,6 +124,38 @@ def test_keyed_table_after_many_micro_batches_and_a_repeat(spark, scratch, monke
         for _ in range(1 + (epoch in (3, 5))):  # repeated after a failure
             tables.merge_by_key(frame, scratch, "word", epoch)
         assert {r.word: r["count"] for r in tables.read_keyed(spark, scratch, "word").collect()} == want
+    # What newer versions no longer use is gone.
+    assert len([name for name in os.listdir(scratch) if not name.startswith("_")]) <= 9
+
+
+def test_a_new_checkpoint_starts_a_new_keyed_table(spark, scratch):
+    lines = [logs.log_rows([(0, "a a b")]), logs.log_rows([(2, "a")], first_offset=1)]
+    logs.write_batches(f"{scratch}/log", lines)
+    totals = lambda: {r.word: r["count"] for r in tables.read_keyed(spark, f"{scratch}/table", "word").collect()}
+
+    def run(checkpoint: str, files: int | None) -> None:
+        stream = messages.lines(messages.stream_log(spark, f"{scratch}/log", max_files_per_trigger=files)).select("ts", "line")
+        run_available(jobs.running_totals_with_last_batch(stream, f"{scratch}/table"), f"{scratch}/{checkpoint}")
+
+    run("first", 1)
+    assert totals() == {"a": 3, "b": 1}
+    logs.write_batches(f"{scratch}/log", [logs.log_rows([(4, "c")], first_offset=2)], start=2)
+    run("first", 1)
+    assert totals() == {"a": 3, "b": 1, "c": 1}
+    os.remove(f"{scratch}/log/part-0000.parquet")
+    run("second", None)
+    assert totals() == {"a": 1, "c": 1}
+
+
+def test_a_keyed_table_is_whole_while_it_is_replaced(spark, scratch):
+    frame = lambda rows: spark.createDataFrame(rows, "word string, count long")
+    tables.replace_all(frame([("a", 1), ("b", 1)]), scratch)
+    before = tables.read_keyed(spark, scratch, "word")
+    with pytest.raises(Exception, match="lost"):
+        tables.replace_all(frame([("a", 2)]).withColumn("count", F.raise_error(F.lit("lost"))), scratch)
+    assert tables.read_keyed(spark, scratch, "word").count() == 2
+    tables.replace_all(frame([("a", 3)]), scratch)
+    assert before.count() == 2 and tables.read_keyed(spark, scratch, "word").collect() == [("a", 3)]
 
 
 def test_backfill_empties_batches_without_words(spark, scratch):
