@@ -130,6 +130,8 @@ class Model:
     runs: tuple[str, ...]
     n_tokens: int
     n_words: int
+    #: One for the pairs of all shards, one for all runs of three words, and so on.
+    discounts: tuple[float, ...] = ()
 
 
 class Vocabulary:
@@ -174,7 +176,7 @@ def _vocabulary(model: Model) -> Vocabulary:
 
 @lru_cache(maxsize=1)
 def _levels(model: Model) -> list[list[tuple[EliasFano, np.ndarray, np.ndarray, np.ndarray]]]:
-    """For each shard and level: where followers begin, the weight of the shorter run, the followers, and their shares."""
+    """For each shard and level: where followers begin, how many different ones there are per follower, the followers, and their shares."""
     found = []
     for name in model.runs:
         arrays = iter(_mapped(model.folder, name) if name else ())
@@ -274,16 +276,25 @@ def _runs(numbers: np.ndarray, sizes: np.ndarray, model: Model) -> list[np.ndarr
     return columns
 
 
-def _level(contexts: np.ndarray, n_contexts: int, followers: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The stored arrays of a level, from what follows each context and how often, in order."""
+def _level(contexts: np.ndarray, n_contexts: int, followers: np.ndarray, counts: np.ndarray) -> tuple[list[np.ndarray], list[int]]:
+    """The stored arrays of a level, from what follows each context and how often, in order; and its runs seen once and twice."""
     begins = np.searchsorted(contexts, np.arange(n_contexts + 1))
     totals = np.bincount(contexts, counts, minlength=n_contexts)
-    once, twice = int((counts == 1).sum()), int((counts == 2).sum())
-    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    rest = discount * np.diff(begins) / np.maximum(totals, 1)
     pointers = EliasFano.encoded(begins)
-    return [np.array([pointers.shift]), *pointers.arrays, _quantised(np.where(totals, rest, 1)),
-            followers.astype("<u4"), _quantised((counts - discount) / totals[contexts])]
+    variety = np.where(totals, np.diff(begins) / np.maximum(totals, 1), 1)
+    arrays = [np.array([pointers.shift]), *pointers.arrays, _quantised(variety), followers.astype("<u4"),
+              _quantised(counts / totals[contexts])]
+    return arrays, [int((counts == 1).sum()), int((counts == 2).sum())]
+
+
+def _discount(once: int, twice: int) -> float:
+    """What is taken from the count of each run for runs that were not seen."""
+    return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+
+
+def _whole(counts: np.ndarray) -> np.ndarray:
+    """Counts worked out from quantised shares, which are exact enough to tell small ones apart."""
+    return np.where(counts < 500, np.rint(counts), counts)
 
 
 def _learn_runs(texts: DataFrame, model: Model) -> list:
@@ -311,7 +322,7 @@ def _learn_runs(texts: DataFrame, model: Model) -> list:
         new = _changes(pairs)
         first = np.flatnonzero(new)
         contexts, followers = np.divmod(pairs[first], model.n_words)
-        arrays = _level(contexts - firsts[shard], sizes[shard], followers, np.add.reduceat(counts, first))
+        arrays, rare = _level(contexts - firsts[shard], sizes[shard], followers, np.add.reduceat(counts, first))
         for depth in range(len(more)):
             # Runs that end with the text have no followers.
             places, n_places, inside = np.cumsum(new) - 1, len(first), more[depth] > 0
@@ -319,11 +330,12 @@ def _learn_runs(texts: DataFrame, model: Model) -> list:
             new = _changes(places << 32 | more[depth])
             first = np.flatnonzero(new)
             sums = np.add.reduceat(counts, first) if len(first) else counts
-            arrays += _level(places[first], n_places, more[depth][first] - 1, sums)
-        yield pa.RecordBatch.from_pydict({"shard": [shard], "file": [_write(model.folder, ".runs", *arrays)]})
+            for held, own in zip((arrays, rare), _level(places[first], n_places, more[depth][first] - 1, sums), strict=True):
+                held += own
+        yield pa.RecordBatch.from_pydict({"shard": [shard], "file": [_write(model.folder, ".runs", *arrays)], "rare": [rare]})
 
     runs = texts.mapInArrow(counted, "shard long, pairs binary, more array<binary>")
-    return runs.groupBy("shard").applyInArrow(stored_runs, "shard long, file string").collect()
+    return runs.groupBy("shard").applyInArrow(stored_runs, "shard long, file string, rare array<long>").collect()
 
 
 def train(df: DataFrame, text: str, folder: str, shards: int | None = None, order: int = 3) -> Model:
@@ -342,8 +354,11 @@ def train(df: DataFrame, text: str, folder: str, shards: int | None = None, orde
     names = tuple(found[shard].file if shard in found else "" for shard in range(shards))
     model = Model(folder, shards, names, tuple(int(n) for n in np.cumsum([0, *sizes[:-1]])), order, ("",) * shards,
                   sum(row.total for row in found.values()), sum(sizes))
-    runs = {row.shard: row.file for row in _learn_runs(texts, model)}
-    return replace(model, runs=tuple(runs.get(shard, "") for shard in range(shards)))
+    learned = _learn_runs(texts, model)
+    runs = {row.shard: row.file for row in learned}
+    # Over all shards, so that the model does not depend on how many there are.
+    rare = np.array([row.rare for row in learned], np.int64).reshape(-1, order - 1, 2).sum(0)
+    return replace(model, runs=tuple(runs.get(shard, "") for shard in range(shards)), discounts=tuple(_discount(*n) for n in rare.tolist()))
 
 
 def token_probabilities(texts: list[bytes], model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -369,8 +384,12 @@ def token_probabilities(texts: list[bytes], model: Model) -> tuple[np.ndarray, n
                 context, back = np.unique(before[own], return_inverse=True)
                 low, high = pointers.get(context), pointers.get(context + 1)
                 places[own] = at = _successors(followers, low[back], high[back], numbers[own])
-                found[own] *= _restored(weights[context])[back]
-                found[own[at >= 0]] += _restored(shares[at[at >= 0]])
+                kinds, variety, discount = high - low, _restored(weights[context]), model.discounts[depth]
+                totals = _whole(np.maximum(kinds, 1) / variety)
+                found[own] *= np.where(kinds, discount * kinds / totals, 1)[back]
+                seen = at >= 0
+                totals = totals[back][seen]
+                found[own[seen]] += (_whole(_restored(shares[at[seen]]) * totals) - discount) / totals
     return found, single, counts, sizes
 
 

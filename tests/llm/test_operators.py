@@ -150,7 +150,6 @@ def test_quality_rules_reject_outliers_only(spark, empty):
 
 @pytest.mark.parametrize(("order", "shards"), [(2, 1), (3, 1), (3, 5), (4, 2)])
 def test_language_model(docs, texts, empty, scratch, order, shards):
-    shard = lambda run: (xxhash.xxh64_intdigest(run[0]) >> 32) * shards >> 32
     tokens = {i: [*(t or "").encode().lower().split(), b""] for i, t in texts}
     learned = [i for i in tokens if i % 3]
     singles = Counter(w for i in learned for w in tokens[i])
@@ -160,19 +159,18 @@ def test_language_model(docs, texts, empty, scratch, order, shards):
     levels = []
     for size in range(2, order + 1):
         runs = Counter(r for i in learned for r in zip(*([b"", *tokens[i]][k:] for k in range(size))))
-        once, twice = (Counter(shard(run) for run, n in runs.items() if n == k) for k in (1, 2))
-        discounts = [min(0.95, max(0.05, once[s] / (once[s] + 2 * twice[s]))) if once[s] else 0.5 for s in range(shards)]
+        once, twice = (list(runs.values()).count(k) for k in (1, 2))
+        discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
         after, kinds = Counter(), Counter(run[:-1] for run in runs)
         for run, n in runs.items():
             after[run[:-1]] += n
-        levels.append((runs, discounts, after, kinds))
+        levels.append((runs, discount, after, kinds))
     for row in ngrams.score(docs, "doc_id", "text", model).collect():
         own = tokens[row.key]
         single = [(singles[w] + 0.5) / (total + 0.5 * (n_words + 1)) for w in own]
         joint = list(single)
-        for size, (runs, discounts, after, kinds) in enumerate(levels, 2):
+        for size, (runs, discount, after, kinds) in enumerate(levels, 2):
             for end, run in enumerate(zip(*([b"", *own][k:] for k in range(size))), size - 2):
-                discount = discounts[shard(run)]
                 if times := after[run[:-1]]:
                     joint[end] = max(runs[run] - discount, 0) / times + discount * kinds[run[:-1]] / times * joint[end]
         assert (row.n_tokens, row.n_known) == (len(own), sum(w in singles for w in own))
@@ -182,6 +180,12 @@ def test_language_model(docs, texts, empty, scratch, order, shards):
     assert {r.score for r in ngrams.score(docs, "doc_id", "text", nothing).collect()} == {0.0}
 
 
+def test_language_model_does_not_depend_on_the_number_of_shards(docs, scratch):
+    scores = [sorted((r.key, r.score) for r in ngrams.score(docs, "doc_id", "text", ngrams.train(docs, "text", f"{scratch}/{n}", shards=n)).collect())
+              for n in (64, 200)]
+    assert dict(scores[0]) == pytest.approx(dict(scores[1]), abs=1e-9)
+
+
 def test_parts_are_summed_as_they_come():
     made, alive = [], []
 
