@@ -29,6 +29,7 @@ from rivulet.functions.timing import bucket_start, interval
 from rivulet.operators import joins, tagged, words
 from rivulet.sinks import console, files as file_sinks, tables
 from rivulet.sources import files as file_source
+from rivulet.streaming.matches import closed_batch, keep_open_records, new_pairs, open_records
 
 BATCH_SECONDS = 2
 
@@ -141,32 +142,15 @@ class MalformedRecordError(ValueError):
     """A micro-batch held records that cannot be parsed, and the job was told to stop on them."""
 
 
-def new_contact_pairs(spark: SparkSession, records_root: str, epoch: int) -> DataFrame:
-    """Same-batch pairs of which at least one record came in micro-batch ``epoch``.
-
-    A 2-second batch may be cut into several micro-batches: a new record also meets the records of its name and
-    batch that earlier ones stored. Later micro-batches don't count, so a repeated one gives the same pairs.
-    """
-    keys = ["batch_start", "name"]
-    records = spark.read.parquet(records_root)
-    new = records.where(F.col("epoch") == epoch).drop("epoch")
-    span = new.agg(F.min("batch_start"), F.max("batch_start")).first()
-    old = records.where((F.col("epoch") < epoch) & F.col("batch_start").between(*map(F.lit, span))).drop("epoch")
-    old = old.join(new.select(*keys).distinct(), keys, "left_semi")
-    new_addresses, new_phones = joins.split_routes(new, keys)
-    old_addresses, old_phones = joins.split_routes(old, keys)
-    return new_addresses.join(new_phones.unionByName(old_phones), keys).unionByName(
-        old_addresses.join(new_phones, keys))
-
-
 def contact_join(values: DataFrame, out_root: str, quarantine_root: str, print_lines: bool = True,
-                 batch_seconds: int = BATCH_SECONDS, on_malformed: str = "quarantine") -> DataStreamWriter:
+                 batch_seconds: int = BATCH_SECONDS, on_malformed: str = "quarantine", delay_seconds: int = 600) -> DataStreamWriter:
     """Join addresses and phones of a name arriving in the same batch; print contact lines.
 
     ``values`` has ``partition, offset, ts, value`` (decoded). Each micro-batch
-    is parsed once and persisted, and its routed records are kept under ``out_root-records`` for
-    those that follow in the same batch; malformed records go to the quarantine with
-    their reason, and both record kinds are taken from the one parsed copy.
+    is parsed once and persisted. A batch may be cut into several micro-batches: its routed records are
+    kept under ``out_root-records`` until it is ``delay_seconds`` behind the latest record, and each micro-batch reads
+    only what the one before it kept. Malformed records go to the quarantine with their reason, and so do later ones,
+    as ``late``.
     With ``on_malformed="fail"`` the query stops at the first micro-batch
     holding a malformed record instead (after quarantining it), so it can be
     fixed and the micro-batch replayed from the checkpoint.
@@ -174,21 +158,25 @@ def contact_join(values: DataFrame, out_root: str, quarantine_root: str, print_l
     if on_malformed not in ("quarantine", "fail"):
         raise ValueError("on_malformed must be 'quarantine' or 'fail'")
     records_root = f"{out_root.rstrip('/')}-records"
+    delay = F.expr(f"interval {interval(delay_seconds)}")
 
     def per_batch(df: DataFrame, epoch: int) -> None:
+        old, latest = open_records(df.sparkSession, records_root, epoch - 1)
         parsed = tagged.parse(df.withColumn("batch_start", bucket_start("ts", batch_seconds)))
         parsed.persist()
         try:
             bad = tagged.malformed(parsed).select("partition", "offset", "value", "reason")
-            file_sinks.write_epoch_folder(bad, quarantine_root, epoch)
+            late = closed_batch(latest - delay, batch_seconds)
+            too_late = tagged.route(parsed).where(late).select("partition", "offset", "value", F.lit("late").alias("reason"))
+            file_sinks.write_epoch_folder(bad.unionByName(too_late), quarantine_root, epoch)
             if on_malformed == "fail" and not bad.isEmpty():
                 raise MalformedRecordError(f"micro-batch {epoch} holds malformed contact records; "
                                            f"see {quarantine_root}/epoch={int(epoch)}")
-            routed = tagged.route(parsed).select("batch_start", "name", "payload", "tag")
-            file_sinks.write_epoch_folder(routed, records_root, epoch)
-            joined = new_contact_pairs(df.sparkSession, records_root, epoch).select(
-                "batch_start", joins.contact_line().alias("line"))
+            new = tagged.route(parsed).where(~late).select("batch_start", "name", "payload", "tag")
+            joined = new_pairs(new, old).select("batch_start", joins.contact_line().alias("line"))
             file_sinks.write_epoch_folder(joined, out_root, epoch)
+            keep_open_records(old.unionByName(new), parsed.select(F.greatest(F.max("ts"), latest).alias("latest")), records_root, epoch,
+                              delay, batch_seconds)
         finally:
             parsed.unpersist()
         if print_lines:

@@ -23,8 +23,9 @@ RECORDS = "batch_start timestamp, name string, payload string, tag int"
 MATCHES = "batch_start timestamp, name string, address string, phone string, outcome string"
 
 
-def _closed(watermark: Column, batch_seconds: int) -> Column:
-    return F.unix_micros("batch_start") + batch_seconds * 1_000_000 <= F.unix_micros(watermark)
+def closed_batch(watermark: Column, batch_seconds: int) -> Column:
+    """Whether a record's batch ends at or before the watermark; false without a watermark."""
+    return F.coalesce(F.unix_micros("batch_start") + batch_seconds * 1_000_000 <= F.unix_micros(watermark), F.lit(False))
 
 
 def _by_kind(records: DataFrame, outcome: str) -> DataFrame:
@@ -33,7 +34,7 @@ def _by_kind(records: DataFrame, outcome: str) -> DataFrame:
     return records.select("batch_start", "name", *payload, F.lit(outcome).alias("outcome"))
 
 
-def _pairs(new: DataFrame, old: DataFrame) -> DataFrame:
+def new_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
     """All pairs of an address and a phone of one name and batch of which at least one record is new."""
     keys = ["batch_start", "name"]
     (new_addresses, new_phones), (old_addresses, old_phones) = (joins.split_routes(records, keys) for records in (new, old))
@@ -48,12 +49,24 @@ def _alone(records: DataFrame) -> DataFrame:
     return _by_kind(records.join(single, ["batch_start", "name"], "left_semi"), "alone")
 
 
-def _kept(spark: SparkSession, root: str, epoch: int) -> tuple[DataFrame, Column]:
+def open_until(spark: SparkSession, root: str, epoch: int) -> Column:
+    """The latest creation time up to micro-batch ``epoch``, as stored."""
+    latest = spark.read.schema("latest timestamp").parquet(f"{root}/latest/epoch={epoch}").select(F.unix_micros("latest")).first()[0]
+    return F.timestamp_micros(F.lit(latest).cast("long"))
+
+
+def open_records(spark: SparkSession, root: str, epoch: int) -> tuple[DataFrame, Column]:
     """The records of open batches after micro-batch ``epoch``, and the latest creation time up to it (null before the first)."""
     if epoch < 0:
         return spark.createDataFrame([], RECORDS), F.lit(None).cast("timestamp")
-    latest = spark.read.schema("latest timestamp").parquet(f"{root}/latest/epoch={epoch}").select(F.unix_micros("latest")).first()[0]
-    return spark.read.schema(RECORDS).parquet(f"{root}/open/epoch={epoch}"), F.timestamp_micros(F.lit(latest).cast("long"))
+    return spark.read.schema(RECORDS).parquet(f"{root}/open/epoch={epoch}"), open_until(spark, root, epoch)
+
+
+def keep_open_records(records: DataFrame, latest: DataFrame, root: str, epoch: int, delay: Column, batch_seconds: int) -> None:
+    """Stores the latest creation time so far (a row with ``latest``), and the records whose batches are still open by it."""
+    write_epoch_folder(latest, f"{root}/latest", epoch)
+    mark = open_until(records.sparkSession, root, epoch) - delay
+    write_epoch_folder(records.where(~closed_batch(mark, batch_seconds)), f"{root}/open", epoch)
 
 
 def match_contacts(received: DataFrame, root: str, delay_seconds: int = 600, batch_seconds: int = 2,
@@ -68,10 +81,10 @@ def match_contacts(received: DataFrame, root: str, delay_seconds: int = 600, bat
     root = root.rstrip("/")
 
     def per_batch(df: DataFrame, epoch: int) -> None:
-        old, latest = _kept(df.sparkSession, root, epoch - 1)
+        old, latest = open_records(df.sparkSession, root, epoch - 1)
         delay = F.expr(f"interval {delay_seconds} seconds")
         stamped = df.withColumns({"batch_start": bucket_start("timestamp", batch_seconds), "value": decode_utf8("value"),
-                                  "late": F.coalesce(_closed(F.col(watermark) if watermark else latest - delay, batch_seconds), F.lit(False))})
+                                  "late": closed_batch(F.col(watermark) if watermark else latest - delay, batch_seconds)})
         stamped.persist()
         try:
             newest = stamped.select(F.greatest(F.max("timestamp"), latest).alias("latest"),
@@ -82,8 +95,8 @@ def match_contacts(received: DataFrame, root: str, delay_seconds: int = 600, bat
             new, late = records.where("not late").drop("late"), records.where("late").drop("late")
             write_epoch_folder(_by_kind(late, "late"), f"{root}/late", epoch)
             both = old.unionByName(new)
-            closed = F.coalesce(_closed(mark, batch_seconds), F.lit(False))
-            write_epoch_folder(_pairs(new, old).unionByName(_alone(both.where(closed))), f"{root}/matches", epoch)
+            closed = closed_batch(mark, batch_seconds)
+            write_epoch_folder(new_pairs(new, old).unionByName(_alone(both.where(closed))), f"{root}/matches", epoch)
             write_epoch_folder(both.where(~closed), f"{root}/open", epoch)
         finally:
             stamped.unpersist()
@@ -97,7 +110,7 @@ def matches(spark: SparkSession, root: str, ended: bool = False) -> DataFrame:
     found = [spark.read.schema(MATCHES).parquet(f"{root}/{name}").drop("epoch") for name in ("matches", "late")]
     if ended:
         last = spark.read.parquet(f"{root}/latest").agg(F.max("epoch")).first()[0]
-        found.append(_alone(_kept(spark, root, last)[0]))
+        found.append(_alone(open_records(spark, root, last)[0]))
     first, *others = found
     for other in others:
         first = first.unionByName(other)

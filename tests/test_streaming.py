@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from rivulet.plans.replays import COUNT_SCHEMA, WINDOW_SCHEMA
 from rivulet.sinks import files as file_sinks
+from rivulet.sinks import published
 from rivulet.sinks import tables as keyed
 from rivulet.sources import files, messages
 from rivulet.streaming import jobs
@@ -118,6 +119,20 @@ def test_join_scope_and_repeated_keys(spark, scratch):
     assert reasons == ["missing_field", "null_value"]
 
 
+def test_contact_join_keeps_open_batches_only(spark, scratch):
+    # The second phone still meets its batch, the third comes when that is long closed.
+    lots = [[(0, "ann\tN\t0"), (1, "ann\t01\t1")], [(1.5, "ann\t02\t1"), (30, "bo\tS\t0")], [(40, "x\ty\t9")],
+            [(1, "ann\t03\t1"), (31, "bo\t04\t1")]]
+    src, cp, out, bad = (os.path.join(scratch, p) for p in ("src", "cp", "out", "bad"))
+    logs.write_batches(src, [_contact_rows(lot, first_offset=10 * i) for i, lot in enumerate(lots)])
+    values = messages.contact_values(messages.stream_log(spark, src, max_files_per_trigger=1))
+    run_available(jobs.contact_join(values, out, bad, print_lines=False, delay_seconds=20), cp)
+    lines = {r["line"] for r in spark.read.parquet(out).collect()}
+    assert lines == {"姓名:ann,地址:N,电话:01", "姓名:ann,地址:N,电话:02", "姓名:bo,地址:S,电话:04"}
+    assert [(r["offset"], r["reason"]) for r in spark.read.parquet(bad).collect()] == [(30, "late")]
+    assert [spark.read.parquet(f"{out}-records/open/epoch={epoch}").count() for epoch in range(4)] == [2, 1, 1, 2]
+
+
 def test_event_time_join_matches_same_window(spark, scratch):
     rows = _contact_rows([(100, "ann\tN\t0"), (101, "ann\t01\t1"), (101, "cy\tN\t0"), (102, "cy\t04\t1")])
     src, cp, out = (os.path.join(scratch, p) for p in ("src", "cp", "out"))
@@ -142,7 +157,8 @@ def test_keyed_state_counts_names_per_batch(spark, scratch):
     run_available(jobs.keyed_record_counts(values, table), cp)
     assert _keyed(spark, table) == {(0, "a"): 2, (0, "b"): 1, (4, "a"): 3}
     # Only the name with records in the second micro-batch was emitted there.
-    assert {r["name"] for r in spark.read.parquet(f"{table}/epoch=1").collect()} == {"a"}
+    last = published.current_lists(table)[1][-1]
+    assert {r["name"] for r in spark.read.parquet(f"{table}/{last['name']}").collect()} == {"a"}
 
 
 def test_keyed_state_late_record_updates_later_batches(spark, scratch):
