@@ -23,7 +23,9 @@ from rivulet.sinks import tables as keyed
 from rivulet.sources import files, messages, socket
 from rivulet.sources.tables import MAX_FILE_AGE, arrivals, read_table, stream_table, table_path
 from rivulet.streaming import jobs
+from rivulet.streaming.recovery import restore_totals
 from rivulet.streaming.runner import run_available
+from rivulet.streaming.timings import read_timings, timed
 
 LOG_TABLE = "feed_messages"
 SOCKET_TABLE = "socket_lines"
@@ -260,3 +262,24 @@ def topic_word_count_late_rows(spark: SparkSession, tables: str) -> DataFrame:
     run_available(jobs.counts_with_late_rows(messages.topic(relayed, messages.TEXT_TOPIC), f"{run}/out"), f"{run}/checkpoint")
     stored = spark.read.parquet(f"{run}/out")
     return stored.groupBy("batch_start", "word").agg(F.sum("count").alias("count"), F.sum("late_count").alias("late_count"))
+
+
+def running_totals_restored(spark: SparkSession, tables: str) -> DataFrame:
+    """Running word totals of the text topic, rebuilt from the checkpoint of the job after its table was lost."""
+    run = run_folder(spark, "running_totals_restored")
+    lines = messages.lines(_log_stream(spark, tables)).select("line")
+    run_available(jobs.running_word_counts(lines, f"{run}/lost", mode="update", preview=False), f"{run}/checkpoint")
+    restore_totals(spark, f"{run}/checkpoint", f"{run}/restored")
+    return keyed.read_keyed(spark, f"{run}/restored", "word").select("word", "count")
+
+
+def micro_batch_timings(spark: SparkSession, tables: str, lots: int = 5) -> DataFrame:
+    """Start, duration, rate and state size of each micro-batch of the running word count, over a log that comes in ``lots``."""
+    run = run_folder(spark, "micro_batch_timings")
+    with timed(spark, f"{run}/timings"):
+        for lot in arrivals(read_table(spark, tables, LOG_TABLE), "timestamp", lots):
+            lot.write.mode("append").parquet(table_path(run, LOG_TABLE))
+            lines = messages.lines(_log_stream(spark, run)).select("line")
+            run_available(jobs.running_word_counts(lines, f"{run}/totals", mode="update", preview=False), f"{run}/checkpoint",
+                          name="running-word-count")
+    return read_timings(spark, f"{run}/timings")
