@@ -233,14 +233,14 @@ def test_published_contacts_join_in_one_batch_only(spark, scratch):
         assert lines == (expected if name == "same" else set())
 
 
-def test_socket_char_lines(spark):
-    # Made-up received lines: "char:" followed by one character, control characters included.
+def test_lines_of_control_characters(spark):
+    # Made-up received lines: "sign=" followed by one character, control characters included.
     from rivulet.operators import words as word_ops
 
-    received = ["char:A", "char: ", "char:\t", "char:", "", "char:\x01"]
+    received = ["sign=A", "sign= ", "sign=\t", "sign=", "", "sign=\x01"]
     df = spark.createDataFrame([(s,) for s in received], "line string")
     got = collections.Counter(r["word"] for r in word_ops.words(df).collect())
-    assert got == collections.Counter(["char:A", "char:", "char:\t", "char:", "", "char:\x01"])
+    assert got == collections.Counter(["sign=A", "sign=", "sign=\t", "sign=", "", "sign=\x01"])
 
 
 def test_event_time_join_drops_state_behind_the_watermark(spark, scratch):
