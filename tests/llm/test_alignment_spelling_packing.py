@@ -13,7 +13,6 @@ from itertools import accumulate
 import numpy as np
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from rivulet.llm import alignment, configurations, spelling
