@@ -114,18 +114,40 @@ def _per_group(table: DataFrame, most: int = 100_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= most else table
 
 
-def robust_distances(rows: DataFrame, group: str, values: list[str], steps: int = 4) -> DataFrame:
+def _leaning(groups: DataFrame, group: str, parent: str, sums: list[str], prior: float) -> DataFrame:
+    """Adds to each group's count ``n`` and ``sums`` those of ``prior`` rows that are like the average row of its parent.
+
+    A parent in turn leans on all groups by as many rows, so small groups and small parents differ little from the rest,
+    large ones are nearly on their own, and no size makes a jump.
+    """
+    whole = Window.partitionBy()  # a row per parent
+    parents = groups.groupBy(parent).agg(F.sum("n").alias("_n"), *[F.sum(c).alias(f"_{c}") for c in sums])
+    parents = parents.select(parent, *[
+        ((F.col(f"_{c}") + prior * F.sum(f"_{c}").over(whole) / F.sum("_n").over(whole)) / (F.col("_n") + prior)).alias(f"_{c}")
+        for c in sums])
+    return groups.join(parents, parent).select(
+        group, (F.col("n") + prior).alias("n"), *[(F.col(c) + prior * F.col(f"_{c}")).alias(c) for c in sums])
+
+
+def _medians(rows: DataFrame, group: str, parent: str, values: list[str], names: list[str], prior: float) -> DataFrame:
+    """The medians of each group, drawn towards those of its parent as in :func:`_leaning`."""
+    found = rows.groupBy(group, parent).agg(F.count("*").alias("n"), *[
+        (F.percentile_approx(v, 0.5, 10_000) * F.count("*")).cast("double").alias(m) for v, m in zip(values, names, strict=True)])
+    return _leaning(found, group, parent, names, prior).select(group, *[(F.col(m) / F.col("n")).alias(m) for m in names])
+
+
+def robust_distances(rows: DataFrame, group: str, parent: str, values: list[str], prior: float, steps: int = 4) -> DataFrame:
     """Adds ``distance``, the squared Mahalanobis distance from the minimum-covariance-determinant estimate.
 
     The estimate of each group starts from the rows nearest to the coordinates' medians. Each step then takes the
-    three quarters of the rows that are nearest to the estimate so far, which never raises the determinant. The nearest
-    rows are found from counts of distances in fine classes, so no step sorts or gathers a group. The four
+    three quarters of the rows that are nearest to the estimate so far, which lowers the determinant. The nearest
+    rows are found from counts of distances in fine classes, so no step sorts or gathers a group. Every estimate also
+    rests on ``prior`` rows like those of the group's ``parent``, which decide where a group has few rows. The four
     ``values`` are expected in units of their own noise: a variance of 1 is added to each.
-    Null values or groups are not allowed.
+    Null values, groups or parents are not allowed, and a group has one parent.
     """
     size = len(values)
-    middle = rows.groupBy(group).agg(*[F.percentile_approx(v, 0.5, 10_000).cast("double").alias(f"m{i}")
-                                       for i, v in enumerate(values)])
+    middle = _medians(rows, group, parent, values, [f"m{i}" for i in range(size)], prior)
     estimate = _per_group(middle.select(
         "*", *[F.lit(float(i == j)).alias(f"l{i}{j}") for i in range(size) for j in range(i + 1)]))
     widen = _widening(CORE)
@@ -133,13 +155,15 @@ def robust_distances(rows: DataFrame, group: str, values: list[str], steps: int
         near = _with_distance(rows.join(estimate, group), values)
         near = near.select(*rows.columns, F.floor(F.log2(F.col("distance") + 1e-6) * 64).alias("_class"))
         products = {(i, j): F.sum(F.col(values[i]) * F.col(values[j])) for i in range(size) for j in range(i + 1)}
-        sums = near.groupBy(group, "_class").agg(
+        sums = near.groupBy(group, parent, "_class").agg(
             F.count("*").alias("n"), *[F.sum(v).alias(f"s{i}") for i, v in enumerate(values)],
             *[total.alias(f"p{i}{j}") for (i, j), total in products.items()])
         # The classes up to the one that completes the core: at most some thousands for a group.
         sums = sums.selectExpr("*", f"sum(n) over (partition by {group} order by _class) - n as _before",
                                f"sum(n) over (partition by {group}) as _all").where(F.col("_before") < CORE * F.col("_all"))
-        core = sums.groupBy(group).agg(*[F.sum(c).alias(c) for c in sums.columns if c[0] in "nsp"])
+        totals = [c for c in sums.columns if c[0] in "sp" and c != parent]
+        core = sums.groupBy(group, parent).agg(*[F.sum(c).alias(c) for c in ["n", *totals]])
+        core = _leaning(core, group, parent, totals, prior)
         core = core.select("*", *[(F.col(f"s{i}") / F.col("n")).alias(f"m{i}") for i in range(size)])
         covariance = {(i, j): (F.col(f"p{i}{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}")) * widen + float(i == j)
                       for i, j in products}
@@ -150,14 +174,15 @@ def robust_distances(rows: DataFrame, group: str, values: list[str], steps: int
 
 
 def quality_rules(df: DataFrame, key: str, text: str, language: str, source: str, limit: float = 24.0,
-                  least_rows: int = 200) -> DataFrame:
+                  prior: float = 200.0) -> DataFrame:
     """Counts, base rules and outlier verdict of each text.
 
     A text fails the base rules (``base_failed``) if it has fewer than 10 words, or if over a fifth of them lie in repeated
     runs of five. The others are compared within their language and source; ``kept`` is false for
     those whose squared distance is over ``limit`` (a normal text exceeds 24 once in 12,000 times).
-    Groups of fewer than ``least_rows`` texts are judged with all such groups of the same language, and small languages
-    together. A null language or source is a group like any other.
+    Each group also leans on ``prior`` texts like those of its language, and each language on as many like all texts: small
+    groups are judged much like their language, large ones by themselves. A null language or source is a group like any other.
+    Rows are judged one by one, so repeated rows or keys each get their own result.
 
     The vector holds the share of symbols (its root), of repeated lines and of repeated words, and the mean word length. The
     last is less certain in short texts and is scaled accordingly. Length itself never counts against a text.
@@ -171,20 +196,16 @@ def quality_rules(df: DataFrame, key: str, text: str, language: str, source: str
     counted = stored(df.sparkSession, counted.withColumn("base_failed", failed), "text-counts")
 
     sound = counted.where("not base_failed")
-    small = F.when(F.col("count") < least_rows, F.col("count"))
-    units = sound.groupBy("_own", "_wide").count().withColumn("_rest", F.sum(small).over(Window.partitionBy("_wide")))
-    units = units.select("_own", F.when(F.col("count") >= least_rows, F.col("_own")).when(
-        F.col("_rest") >= least_rows, F.col("_wide")).otherwise("rest").alias("_unit"))
-    vectors = (sound.join(_per_group(units), "_own").withColumn("_length", F.col("word_chars") / F.col("n_words")))
-    usual = vectors.groupBy("_unit").agg(F.percentile_approx("_length", 0.5, 10_000).alias("_usual"))
+    vectors = sound.withColumn("_length", F.col("word_chars") / F.col("n_words"))
+    usual = _medians(vectors, "_own", "_wide", ["_length"], ["_usual"], prior)
     noise = F.sqrt(WORD_LENGTH_NOISE[0] ** 2 / F.col("n_words") + WORD_LENGTH_NOISE[1] ** 2)
-    vectors = vectors.join(_per_group(usual), "_unit").select(
-        *counted.columns, "_unit", (F.sqrt(F.col("n_symbols") / F.col("word_chars")) / SYMBOL_NOISE).alias("_symbols"),
+    vectors = vectors.join(_per_group(usual), "_own").select(
+        *counted.columns, (F.sqrt(F.col("n_symbols") / F.col("word_chars")) / SYMBOL_NOISE).alias("_symbols"),
         (F.col("n_dup_lines") / F.col("n_lines") / SHARE_NOISE).alias("_lines"),
         (F.col("n_repeat_words") / F.col("n_words") / SHARE_NOISE).alias("_repeats"),
         ((F.col("_length") - F.col("_usual")) / noise).alias("_lengths"))
-    judged = robust_distances(stored(df.sparkSession, vectors, "text-vectors"), "_unit",
-                              ["_symbols", "_lines", "_repeats", "_lengths"])
+    judged = robust_distances(stored(df.sparkSession, vectors, "text-vectors"), "_own", "_wide",
+                              ["_symbols", "_lines", "_repeats", "_lengths"], prior)
     failing = counted.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     return (judged.select(*failing.columns).unionByName(failing).drop("_own", "_wide")
             .withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False))))
