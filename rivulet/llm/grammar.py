@@ -23,16 +23,23 @@ from rivulet.llm.tokens import encoder
 from rivulet.plans.materialize import stored
 
 MAGIC = b"PAIRS001"
-_SLOT_BITS = 20
+_SLOT_BITS = 18
 _NO_KEY = -(1 << 63)
 
 
-def _frequent(pairs: np.ndarray, slots: np.ndarray, least: int, most: int) -> np.ndarray:
-    """The pair that each slot stands for, 0 where none occurs ``least`` times; the ``most`` frequent ones."""
+def _frequent(pairs: np.ndarray, slots: np.ndarray, most: int) -> np.ndarray:
+    """The pair that each slot stands for, 0 where it occurs once; the ``most`` frequent ones."""
     candidates = np.zeros(1 << _SLOT_BITS, np.uint64)
     candidates[slots] = pairs
     counts = np.bincount(slots[candidates[slots] == pairs], minlength=len(candidates))
-    chosen = np.flatnonzero(counts >= least)
+    chosen = np.flatnonzero(counts > 1)
+    if not len(chosen):
+        # A pair may have lost its slot to another, so whether any is left is seen from all of them.
+        left, counts = np.unique(pairs, return_counts=True)
+        again = np.isin(pairs, left[counts > 1])
+        candidates[slots[again]] = pairs[again]
+        counts = np.bincount(slots[again], minlength=len(candidates))
+        chosen = np.flatnonzero(counts)
     if len(chosen) > most:
         chosen = chosen[np.argpartition(-counts[chosen], most)[:most]]
     kept = np.zeros_like(candidates)
@@ -40,36 +47,36 @@ def _frequent(pairs: np.ndarray, slots: np.ndarray, least: int, most: int) -> np
     return kept
 
 
-def compress(ids: np.ndarray, symbols: int, limit: int, least: int = 16, rounds: int = 3) -> tuple[np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, symbols: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with frequent pairs replaced, and the rules: the pair that symbol ``symbols``, ``symbols + 1``, ... stands for.
 
     Each round replaces many pairs at once, the most frequent of those that hash to different slots, from left to
-    right. It ends when no pair occurs ``least`` times, after ``rounds``, or with ``limit`` symbols in all.
+    right. It goes on until no pair occurs twice, or until there are ``limit`` symbols in all. A round takes up to three
+    quarters of the symbols that are left, so that later ones can build on it.
     """
-    text, rules = ids.astype(np.uint32), []
-    for number in range(rounds):
-        room = (limit - symbols - sum(map(len, rules))) // (1 if number == rounds - 1 else 2)
-        if len(text) < 2 or room < 1:
-            break
+    text, rules, next_symbol, number = ids.astype(np.uint32), [], symbols, 0
+    while len(text) > 1 and next_symbol < limit:
         # Ids count from 1 here, so that no pair is 0.
         pairs = ((text[:-1].astype(np.uint64) + np.uint64(1)) << np.uint64(32)) | text[1:]
-        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15 + 2 * number)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
-        kept = _frequent(pairs, slots, least, room)
-        used = np.flatnonzero(kept)
-        if not len(used):
-            break
+        factor = np.uint64((0x9E3779B97F4A7C15 + 2 * number) % (1 << 64))
+        slots = ((pairs * factor) >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
+        kept = _frequent(pairs, slots, -(-3 * (limit - next_symbol) // 4))
         at = np.flatnonzero(kept[slots] == pairs)
+        if not len(at):
+            break
         # Of pairs that overlap, every other one is replaced.
         fresh = np.concatenate([[True], np.diff(at) > 1])
         begin = np.maximum.accumulate(np.where(fresh, at, 0))
         at = at[(at - begin) % 2 == 0]
+        used = np.flatnonzero(np.bincount(slots[at], minlength=len(kept)))
         names = np.zeros(len(kept), np.uint32)
-        names[used] = np.arange(len(used)) + symbols + sum(map(len, rules))
+        names[used] = np.arange(len(used)) + next_symbol
         text[at] = names[slots[at]]
         stays = np.ones(len(text), bool)
         stays[at + 1] = False
         text = text[stays]
         rules.append(np.stack([(kept[used] >> np.uint64(32)) - np.uint64(1), kept[used] & np.uint64(0xFFFFFFFF)], axis=1))
+        next_symbol, number = next_symbol + len(used), number + 1
     return text, np.concatenate(rules).astype(np.uint32) if rules else np.zeros((0, 2), np.uint32)
 
 
@@ -117,7 +124,7 @@ class GrammarFile:
 def encode_file(keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray, symbols: int) -> bytes:
     """A file of the documents' ids. Two bytes a symbol are enough if the tokenizer leaves room for rules."""
     width = 2 if symbols < 60_000 else 4
-    text, rules = compress(ids, symbols, 1 << 16 if width == 2 else symbols + (1 << 16))
+    text, rules = compress(ids, symbols, 1 << 8 * width)
     lengths = np.ones(symbols + len(rules), np.int64)
     for number, (left, right) in enumerate(rules.tolist(), symbols):
         lengths[number] = lengths[left] + lengths[right]
@@ -166,7 +173,8 @@ def write_token_files(df: DataFrame, key: str, text: str, tokenizer: str, end_id
 def read_token_files(written: DataFrame, folder: str) -> DataFrame:
     """All documents of the files: ``key``, ``start`` (the number of ids in all documents before it) and ``ids``.
 
-    The ids are little-endian unsigned 32-bit integers. Each file is read by one task.
+    The ids are little-endian unsigned 32-bit integers. A task reads one file after another; there are at most
+    ``spark.sql.shuffle.partitions`` tasks.
     """
     ship_package(written.sparkSession)
     order = Window.orderBy("part", "number")  # a row per file
@@ -194,5 +202,5 @@ def read_token_files(written: DataFrame, folder: str) -> DataFrame:
                 with files.opened(folder, row["file"]) as source:
                     yield from documents(GrammarFile(source.read()), row["before"])
 
-    count = max(1, written.count())
+    count = max(1, min(written.count(), int(written.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     return placed.select("file", "before").repartition(count).mapInArrow(tasks, "key long, start long, ids binary")
