@@ -121,8 +121,12 @@ def fit_languages(df: DataFrame, key: str, text: str, language: str, per_languag
     the driver gets their counts of buckets. Without any example there is no model.
     """
     named = df.select(df[key].alias("key"), df[language].alias("language")).where(df[language].isNotNull() & df[text].isNotNull())
+    # About twice as many as needed pass by their hash alone, so no task ranks more. There is a size per language, as in the model.
+    place = F.xxhash64("key") / 2.0 ** 64 + 0.5
+    sizes = named.groupBy("language").count()
+    near = named.join(F.broadcast(sizes), "language").where(place * F.col("count") <= 2 * per_language)
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("key")))
-    chosen = named.withColumn("_rank", rank).where(F.col("_rank") <= per_language).select("key").distinct()
+    chosen = near.withColumn("_rank", rank).where(F.col("_rank") <= per_language).select("key").distinct()
     examples = df.join(F.broadcast(chosen), df[key] == chosen["key"], "left_semi").where(df[language].isNotNull())
 
     def tasks(batches):
@@ -147,6 +151,7 @@ def predict_languages(df: DataFrame, key: str, text: str, model: LanguageModel |
 
     A text is rejected if its score is below the model's threshold: it may be in a language that was not learned.
     A text that is null or has no letter is ``und`` with score 0 and rejected, as are all texts without a model.
+    Each row is predicted by its text alone, so repeated rows or keys each get their own result.
     """
     def tasks(batches):
         for part, texts in blocks(batches):
