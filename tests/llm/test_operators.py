@@ -142,7 +142,7 @@ def test_quality_rules_reject_outliers_only(spark, empty):
     rows = [(i, sound(), rng.choice(["en", None]), "s") for i in range(600)]
     rows += [(i, sound().replace(" ", " | "), "en", "s") for i in range(600, 640)] + [(640, None, None, None), (641, "too short", "en", "s")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    found = {r.key: r for r in outliers.quality_rules(frame, "doc_id", "text", "lang", "source", least_rows=100).collect()}
+    found = {r.key: r for r in outliers.quality_rules(frame, "doc_id", "text", "lang", "source").collect()}
     assert {i for i, r in found.items() if not r.kept} == set(range(600, 642))
     assert {i for i, r in found.items() if r.base_failed} == {640, 641}
     assert outliers.quality_rules(empty, "doc_id", "text", "lang", "source").count() == 0
@@ -201,6 +201,40 @@ def test_parts_are_summed_as_they_come():
     assert (first == np.arange(100)).all() and (second == first % 7).all() and (counts == 300).all()
 
 
+def test_robust_distances(spark):
+    """Against the same estimate in plain numpy, for groups from 1 row to some hundred."""
+    rng, prior, values = np.random.default_rng(8), 50.0, ["a", "b", "c", "d"]
+    groups = {"g1": ("p1", 1), "g2": ("p1", 9), "g3": ("p1", 400), "g4": ("p2", 60), "g5": ("p2", 61)}
+    points = {g: rng.normal(k, 2, (n, 4)) + (rng.random((n, 1)) < 0.1) * 20 for k, (g, (_, n)) in enumerate(groups.items())}
+    rows = [(g, groups[g][0], i, *map(float, x)) for g, own in points.items() for i, x in enumerate(own)]
+    frame = spark.createDataFrame(rows, "g string, p string, i int, a double, b double, c double, d double")
+    found = {(r.g, r.i): r.distance for r in outliers.robust_distances(frame, "g", "p", values, prior).collect()}
+
+    def leaning(sums: dict[str, tuple[int, np.ndarray]]) -> dict[str, np.ndarray]:
+        whole = sum(s for _, s in sums.values()) / sum(n for n, _ in sums.values())
+        means = {}
+        for g, (n, own) in sums.items():
+            kin = [sums[other] for other in sums if groups[other][0] == groups[g][0]]
+            parent = (sum(s for _, s in kin) + prior * whole) / (sum(n for n, _ in kin) + prior)
+            means[g] = (own + prior * parent) / (n + prior)
+        return means
+
+    middle = leaning({g: (len(x), len(x) * np.sort(x, axis=0)[(len(x) - 1) // 2]) for g, x in points.items()})
+    estimates = {g: (m, np.eye(4)) for g, m in middle.items()}
+    for step in range(5):
+        away = {g: np.einsum("ni,ij,nj->n", x - estimates[g][0], np.linalg.inv(estimates[g][1]), x - estimates[g][0])
+                for g, x in points.items()}
+        sums = {}
+        for g, x in points.items():
+            classes = np.floor(np.log2(away[g] + 1e-6) * 64)
+            core = x[[(classes < c).sum() < outliers.CORE * len(x) for c in classes]]
+            sums[g] = len(core), np.concatenate([core.sum(axis=0), (core.T @ core).ravel()])
+        for g, mean in leaning(sums).items():
+            spread = mean[4:].reshape(4, 4) - np.outer(mean[:4], mean[:4])
+            estimates[g] = mean[:4], spread * outliers._widening(outliers.CORE) + np.eye(4)
+    assert all(found[g, i] == pytest.approx(d, rel=1e-6) for g, own in away.items() for i, d in enumerate(own))
+
+
 def test_rising_sequences():
     rng = np.random.default_rng(4)
     for values in ([], [0], [0, 0, 5], np.sort(rng.integers(0, 10**7, 3000)), np.arange(200) // 70 * 10**6):
@@ -217,6 +251,15 @@ def test_grammar_round_trip():
                 assert (file.ids(start, stop) == ids[start:stop]).all()
 
 
+def test_pairs_are_replaced_until_none_repeats():
+    ids = np.random.default_rng(7).zipf(1.3, 30_000) % 500
+    text, rules = grammar.compress(ids, 500, 1 << 32)
+    left = np.stack([text[:-1], text[1:]], axis=1)
+    assert len(np.unique(left, axis=0)) == len(left) and (grammar.expand(text, rules, 500) == ids).all()
+    text, rules = grammar.compress(ids, 500, 600)
+    assert len(rules) == 100 and (grammar.expand(text, rules, 500) == ids).all()
+
+
 def test_token_files(docs, encoded, empty, tokenizer, scratch):
     written = grammar.write_token_files(docs, "doc_id", "text", tokenizer, 2, scratch, file_ids=5000)
     found = {r.key: (r.start, bytes(r.ids)) for r in grammar.read_token_files(written, scratch).collect()}
