@@ -51,8 +51,8 @@ def compress(ids: np.ndarray, symbols: int, limit: int) -> tuple[np.ndarray, np.
     """The ids with frequent pairs replaced, and the rules: the pair that symbol ``symbols``, ``symbols + 1``, ... stands for.
 
     Each round replaces many pairs at once, the most frequent of those that hash to different slots, from left to
-    right. It goes on until no pair occurs twice, or until there are ``limit`` symbols in all. A round takes up to three
-    quarters of the symbols that are left, so that later ones can build on it.
+    right. It goes on until no pair occurs twice, or until there are ``limit`` symbols in all. A round takes up to seven
+    eighths of the symbols that are left, so that later ones can build on it.
     """
     text, rules, next_symbol, number = ids.astype(np.uint32), [], symbols, 0
     while len(text) > 1 and next_symbol < limit:
@@ -60,7 +60,7 @@ def compress(ids: np.ndarray, symbols: int, limit: int) -> tuple[np.ndarray, np.
         pairs = ((text[:-1].astype(np.uint64) + np.uint64(1)) << np.uint64(32)) | text[1:]
         factor = np.uint64((0x9E3779B97F4A7C15 + 2 * number) % (1 << 64))
         slots = ((pairs * factor) >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
-        kept = _frequent(pairs, slots, -(-3 * (limit - next_symbol) // 4))
+        kept = _frequent(pairs, slots, -(-7 * (limit - next_symbol) // 8))
         at = np.flatnonzero(kept[slots] == pairs)
         if not len(at):
             break
