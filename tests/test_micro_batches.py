@@ -18,7 +18,7 @@ from rivulet.sinks import tables
 from rivulet.sources import files, messages
 from rivulet.streaming import jobs
 from rivulet.streaming.runner import run_available
-from tests import logs
+from tests import brute, logs
 
 
 def _in_order(frame, folder: str, name: str, parts: int, order: list[str]) -> None:
@@ -176,11 +176,10 @@ def test_malformed_records_are_set_aside(spark, odd_dir, monkeypatch, scratch):
 
 
 def test_log_jobs_against_sql(spark, odd_dir):
-    """Retries, unmatched records, the contact book, the start instant and late rows, restated in SQL."""
+    """Retries, unmatched records and the contact book, restated in SQL."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("feed_messages", "relayed_messages"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{odd_dir}/{name}.parquet'")
+    con.execute(f"CREATE VIEW feed_messages AS SELECT * FROM '{odd_dir}/feed_messages.parquet'")
     # Routed records as parsed by the library, so that these statements are about the jobs alone.
     routed = feed.tagged.route(feed.parsed_contacts(spark, odd_dir)).selectExpr(
         "unix_micros(batch_start) b", "unix_micros(ts) ts", "partition p", "offset o", "name", "tag", "payload").toPandas()
@@ -194,11 +193,26 @@ def test_log_jobs_against_sql(spark, odd_dir):
     assert same(replays.contact_directory(spark, odd_dir).selectExpr("name", "address", "phone", "unix_micros(updated)"), """
         SELECT name, arg_max(payload, (ts, p, o)) FILTER (tag = 0), arg_max(payload, (ts, p, o)) FILTER (tag = 1), max(ts)
         FROM r GROUP BY name""")
-    late = replays.topic_word_count_late_rows(spark, odd_dir).agg(F.sum("count"), F.sum("late_count")).first()
-    lines = messages.lines(spark.read.parquet(f"{odd_dir}/relayed_messages.parquet").withColumns(
-        {"partition": F.lit(0), "offset": (F.floor(F.unix_micros("received") / 2e6) > F.floor(F.unix_micros("timestamp") / 2e6)).cast("int")}))
-    tokens = {r.offset: r.n for r in feed.words.words(lines, keep=["offset"]).groupBy("offset").agg(F.count("*").alias("n")).collect()}
-    assert tuple(late) == (sum(tokens.values()), tokens[1]) and tokens[1] > 0
-    read = feed.topic_word_count_from_start(spark, odd_dir)
-    every = feed.topic_word_count(spark, odd_dir)
-    assert not read.isEmpty() and read.agg(F.sum("count")).first()[0] < every.agg(F.sum("count")).first()[0]
+
+
+def test_counts_of_late_rows_row_by_row(spark, odd_dir):
+    counts, late = Counter(), Counter()
+    for r in brute.text_lines(brute.rows(f"{odd_dir}/relayed_messages.parquet")):
+        batch = brute.bucket(r["timestamp"], 2)
+        words = Counter((batch, word) for word in brute.jsplit(brute.decode(r["value"]), " "))
+        counts += words
+        late += words if brute.bucket(r["received"], 2) > batch else Counter()
+    found = replays.topic_word_count_late_rows(spark, odd_dir).selectExpr("unix_micros(batch_start)", "word", "count", "late_count")
+    assert late and sorted(map(tuple, found.collect())) == sorted((*key, n, late[key]) for key, n in counts.items())
+
+
+def test_counts_from_a_start_instant_row_by_row(spark, odd_dir):
+    log = [r for r in brute.rows(f"{odd_dir}/feed_messages.parquet") if r["topic"] == "text-lines"]
+    start, first = feed.start_micros("2024-03-03T00:00:00"), {}
+    for r in log:
+        if brute.micros(r["timestamp"]) >= start:
+            first[r["partition"]] = min(r["offset"], first.get(r["partition"], r["offset"]))
+    read = [r for r in log if r["partition"] in first and r["offset"] >= first[r["partition"]]]
+    found = feed.topic_word_count_from_start(spark, odd_dir).selectExpr("unix_micros(batch_start)", "word", "count")
+    assert 0 < len(read) < len(log)
+    assert sorted(map(tuple, found.collect())) == sorted((*key, n) for key, n in brute.batch_word_count(read).items())
