@@ -58,7 +58,8 @@ def near_words(words: DataFrame, least_letters: int) -> DataFrame:
     """
     signed = words.select("word", "n", F.explode(_signatures(F.col("word"), least_letters)).alias("signature"))
     other = signed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "signature")
-    pairs = signed.join(other, "signature").where("word < near and levenshtein(word, near, 1) = 1").drop("signature").distinct()
+    # Spark takes the many signatures for about as small as the words, and would send them whole to every executor.
+    pairs = signed.join(other.hint("merge"), "signature").where("word < near and levenshtein(word, near, 1) = 1").drop("signature").distinct()
     return pairs.select("word", "near", "near_n").unionByName(
         pairs.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
 
@@ -81,17 +82,17 @@ def group_spellings(words: DataFrame, word: str = "word", least_letters: int = 5
     best = near_words(counts, least_letters).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     fits = -F.col("best.less") >= ratio * F.col("n")
-    found = stored(spark, counts.join(best, "word", "left").select(
+    found = stored(spark, counts.join(best.hint("merge"), "word", "left").select(
         "word", F.when(fits, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(fits, -F.col("best.less")).alias("form_n")), "word-forms")
     # Each step doubles how far a word looks ahead. Counts rise along the way, so it ends.
     ahead = found.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         further = ahead.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        ahead = stored(spark, ahead.join(further, "root", "left").select(
+        ahead = stored(spark, ahead.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         if ahead.where("moved").isEmpty():
             break
         ahead = ahead.drop("moved")
-    return found.join(ahead.drop("moved"), "word", "left").select(
+    return found.join(ahead.drop("moved").hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -129,6 +129,16 @@ def test_spellings(spark, docs, empty):
     assert spelling.group_spellings(empty).count() == 0
 
 
+def test_no_executor_gets_all_signatures(spark, capsys):
+    words = spark.createDataFrame([("house", 9), ("houses", 4), ("mouse", 5)], "word string, n long")
+    near = spelling.near_words(words, 5)
+    near.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {(row.word, row.near) for row in near.collect()} == {
+        ("house", "houses"), ("houses", "house"), ("house", "mouse"), ("mouse", "house")}
+
+
 def test_words_of_texts(spark):
     frame = spark.createDataFrame([(1, "Ünder THE l'Été, naïve x×y 3d"), (2, None), (3, "")], "doc_id long, text string")
     assert [row.word for row in spelling.text_words(frame, "text").collect()] == ["Ünder", "the", "l", "Été", "naïve", "x×y", "d"]
