@@ -1,14 +1,16 @@
 """Console sinks: a bounded preview per batch, and a full dump between banners.
 
-Rows reach the Spark driver through ``toLocalIterator``, one partition at a
-time, so printing never holds a whole result in the Spark driver's memory.
+Text reaches the Spark driver in compressed blocks of many lines, one partition
+at a time, so printing a whole result costs the driver little memory and traffic.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,38 @@ PREVIEW_ROWS = 10
 _RULE = "-" * 43
 
 
+def _packing():
+    """Joins the lines of an input partition to compressed blocks of about four million bytes.
+
+    Built inside a function so that it is shipped to the Python workers by value.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([zlib.compress(b"".join(held))], pa.binary())], ["block"])
+
+        held, size = [], 0
+        for batch in batches:
+            for line in batch.column(0).to_pylist():
+                held.append(line + b"\n")
+                size += len(held[-1])
+                if size >= 4_000_000:
+                    yield block()
+                    held, size = [], 0
+        if held:
+            yield block()
+
+    return pack
+
+
+def _print_column(rows: DataFrame, text: str, out) -> None:
+    """Print one column of every row, in the order of ``rows``."""
+    out = out or sys.stdout
+    lines = rows.select(F.coalesce(F.col(text).cast("string"), F.lit("None")).cast("binary"))
+    for r in lines.mapInArrow(_packing(), "block binary").toLocalIterator(prefetchPartitions=True):
+        out.write(zlib.decompress(r["block"]).decode(errors="replace"))
+    out.flush()
+
+
 def preview_rows(df: DataFrame, batch: str, order: Sequence[str], rows: int = PREVIEW_ROWS) -> DataFrame:
     """At most ``rows`` rows of each batch.
 
@@ -59,11 +93,7 @@ def preview_blocks(df: DataFrame, batch: str, line: Column, order: Sequence[str]
 def print_preview(df: DataFrame, batch: str, line: Column, order: Sequence[str],
                   rows: int = PREVIEW_ROWS, out=None, batches: DataFrame | None = None) -> None:
     """Print a time header and at most ``rows`` rows of each batch, batch by batch."""
-    out = out or sys.stdout
-    blocks = preview_blocks(df, batch, line, order, rows, batches).orderBy(batch)
-    for r in blocks.select("block").toLocalIterator(prefetchPartitions=True):
-        out.write(r["block"] + "\n")
-    out.flush()
+    _print_column(preview_blocks(df, batch, line, order, rows, batches).orderBy(batch), "block", out)
 
 
 def dump_rows(counts: DataFrame, batch: str = "batch_start", batches: DataFrame | None = None) -> DataFrame:
@@ -80,17 +110,13 @@ def dump_rows(counts: DataFrame, batch: str = "batch_start", batches: DataFrame
 
 
 def print_dump(rows: DataFrame, batch: str = "batch_start", out=None) -> None:
-    """Print dump rows in batch order, each batch's lines between its banners."""
-    out = out or sys.stdout
-    for r in rows.orderBy(batch, "__seq").select("text").toLocalIterator(prefetchPartitions=True):
-        out.write(r["text"] + "\n")
-    out.flush()
+    """Print dump rows in batch order, each batch's lines between its banners.
+
+    Lines in alphabetical order also compress best.
+    """
+    _print_column(rows.orderBy(batch, "__seq", "text"), "text", out)
 
 
 def print_lines(df: DataFrame, text: str = "text", order: Sequence[str] = (), out=None) -> None:
     """Print one column of every row."""
-    out = out or sys.stdout
-    src = df.orderBy(*order) if order else df
-    for r in src.select(text).toLocalIterator(prefetchPartitions=True):
-        out.write(f"{r[text]}\n")
-    out.flush()
+    _print_column(df.orderBy(*order) if order else df, text, out)

@@ -45,3 +45,20 @@ def test_preview_shows_a_header_for_a_batch_without_rows(spark):
     console.print_preview(df, "batch_start", count_line("word", "count"), ["word"], out=out, batches=batches)
     rule = "-" * 43
     assert out.getvalue().splitlines() == [rule, "Time: 0 ms", rule, "(a,1)", rule, "Time: 4000 ms", rule]
+
+
+def test_printed_text_reaches_the_driver_compressed(spark):
+    lines = [f"(word{n % 50:02d},{n % 7})" for n in range(30_000)] + ["地址,电话", "", "tab\tand\rreturn"]
+    df = spark.createDataFrame(list(enumerate(lines)), "n long, text string")
+    sizes = []
+
+    class Out(io.StringIO):
+        def write(self, text):
+            sizes.append(len(text))
+            return super().write(text)
+
+    out = Out(newline="")
+    console.print_lines(df, order=["n"], out=out)
+    assert out.getvalue() == "".join(f"{line}\n" for line in lines)
+    # A block holds many lines; sent one by one they would not compress.
+    assert len(sizes) < 100
