@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,13 +29,16 @@ from rivulet.functions.timing import bucket_start, interval
 from rivulet.operators import joins, tagged, words
 from rivulet.sinks import console, files as file_sinks, tables
 from rivulet.sources import files as file_source
-from rivulet.streaming.matches import closed_batch, keep_open_records, new_pairs, open_records
+from rivulet.streaming.matches import closed_batch, keep_open_records, new_pairs, open_records, open_until
 
 BATCH_SECONDS = 2
 
 
 def _fan_out(df: DataFrame, writers: list[Callable[[DataFrame], None]]) -> None:
     """Hand one computed micro-batch to each writer; it is computed once, not per writer."""
+    if len(writers) == 1:
+        writers[0](df)
+        return
     df.persist()
     try:
         for w in writers:
@@ -282,9 +285,11 @@ def sliding_word_counts(lines: DataFrame, out_root: str, window_seconds: int = 3
     slide in state, from which the windows are summed on output; with a
     ``watermark`` delay, ``append`` emits each window once the watermark has
     passed its end and drops rows arriving after all their windows closed,
-    which bounds the state. Each emitted result is printed between banners
+    which bounds the state (:func:`closed_window_counts`). Each emitted result is printed between banners
     (with ``dump``) and stored in the micro-batch's folder.
     """
+    if mode == "append" and watermark:
+        return closed_window_counts(lines, out_root, watermark, window_seconds, slide_seconds, dump)
     src = lines.withWatermark("ts", watermark) if watermark else lines
     by_pane = mode == "complete"
     if by_pane:
@@ -310,6 +315,42 @@ def sliding_word_counts(lines: DataFrame, out_root: str, window_seconds: int = 3
     return counts.writeStream.outputMode(mode).foreachBatch(per_batch)
 
 
+def closed_window_counts(lines: DataFrame, out_root: str, watermark: str, window_seconds: int = 30, slide_seconds: int = 10,
+                         dump: bool = True) -> DataStreamWriter:
+    """Word counts of each sliding window, stored once, by the micro-batch with which the watermark passes its end.
+
+    The watermark is the latest ``ts`` so far less the delay ``watermark``. Between micro-batches only counts per slide are kept, under
+    ``out_root-panes``, and only those of windows still open. Micro-batch ``n`` is made from what ``n - 1`` kept, so a repeated
+    one gives the same rows. A late token counts in those of its windows that are still open.
+    """
+    panes_root = f"{out_root.rstrip('/')}-panes"
+    delay = F.expr(f"interval {watermark}")
+
+    def passed(end_us: Column, latest: Column) -> Column:
+        return F.coalesce(end_us <= F.unix_micros(latest - delay), F.lit(False))
+
+    def per_batch(df: DataFrame, epoch: int) -> None:
+        spark = df.sparkSession
+        before = open_until(spark, panes_root, epoch - 1) if epoch else F.lit(None).cast("timestamp")
+        file_sinks.write_epoch_folder(df.select(F.greatest(F.max("ts"), before).alias("latest")), f"{panes_root}/latest", epoch)
+        latest = open_until(spark, panes_root, epoch)
+        panes = words.pane_word_counts(df, "ts", slide_seconds)
+        if epoch:
+            panes = panes.unionByName(spark.read.schema(panes.schema).parquet(f"{panes_root}/open/epoch={epoch - 1}"))
+            panes = panes.groupBy("pane", "word").agg(F.sum("count").alias("count"))
+        end = F.unix_micros("window_end")
+        closed = words.window_counts(panes, window_seconds, slide_seconds).where(~passed(end, before) & passed(end, latest))
+        file_sinks.write_epoch_folder(closed, out_root, epoch)
+        # The last window with a pane starts with it.
+        last_end = F.col("pane") * (slide_seconds * 1_000_000) + window_seconds * 1_000_000
+        file_sinks.write_epoch_folder(panes.where(~passed(last_end, latest)), f"{panes_root}/open", epoch)
+        if dump:
+            stored = spark.read.schema(closed.schema).parquet(f"{out_root}/epoch={int(epoch)}")
+            console.print_dump(console.dump_rows(stored.withColumnRenamed("window_start", "batch_start")), "batch_start")
+
+    return lines.writeStream.foreachBatch(per_batch)
+
+
 _KEYED_EMIT_SCHEMA = T.StructType(
     [
         T.StructField("batch_us", T.LongType()),

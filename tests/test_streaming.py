@@ -265,3 +265,18 @@ def test_contact_join_can_stop_on_malformed_records(spark, scratch):
     with pytest.raises(StreamingQueryException, match="malformed"):
         run_available(jobs.contact_join(values, out, bad, print_lines=False, on_malformed="fail"), cp)
     assert [r["reason"] for r in spark.read.parquet(bad).collect()] == ["bad_tag"]
+
+
+def test_late_tokens_count_in_the_windows_still_open(spark, scratch):
+    src, cp, out = (os.path.join(scratch, p) for p in ("src", "cp", "out"))
+    base = brute.micros(logs.BASE)
+    # After second 25 the windows from -20 (to 10) and -10 (to 20) are closed, and the one from 0 is open.
+    logs.write_batches(src, [logs.log_rows([(1, "a"), (25, "b")]), logs.log_rows([(2, "a late")], first_offset=2),
+                             logs.log_rows([(70, "c")], first_offset=3)])
+    run_available(jobs.sliding_word_counts(_lines(spark, src), out, watermark="0 seconds", mode="append", dump=False), cp)
+    got = sorted(((brute.micros(r["window_start"]) - base) // 1_000_000, r["word"], r["count"])
+                 for r in jobs.read_epochs(spark, out, WINDOW_SCHEMA).collect())
+    assert got == [(-20, "a", 1), (-10, "a", 1), (0, "a", 2), (0, "b", 1), (0, "late", 1), (10, "b", 1), (20, "b", 1)]
+    # What is kept between micro-batches is a count per slide, and none of closed windows.
+    kept = spark.read.parquet(f"{out}-panes/open").where("epoch = 2")
+    assert [(r["word"], r["count"]) for r in kept.collect()] == [("c", 1)]
