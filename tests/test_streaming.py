@@ -280,3 +280,12 @@ def test_late_tokens_count_in_the_windows_still_open(spark, scratch):
     # What is kept between micro-batches is a count per slide, and none of closed windows.
     kept = spark.read.parquet(f"{out}-panes/open").where("epoch = 2")
     assert [(r["word"], r["count"]) for r in kept.collect()] == [("c", 1)]
+
+
+def test_a_table_of_one_folder_is_read_without_merging(spark, scratch, capsys):
+    root = os.path.join(scratch, "table")
+    keyed.replace_all(spark.createDataFrame([("a", 1), ("b", 2)], "word string, count long"), root)
+    table = keyed.read_keyed(spark, root, "word")
+    table.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert sorted(tuple(row) for row in table.collect()) == [("a", 1), ("b", 2)]
