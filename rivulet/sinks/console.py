@@ -7,7 +7,6 @@ at a time, so printing a whole result costs the driver little memory and traffic
 from __future__ import annotations
 
 import sys
-import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -30,8 +29,11 @@ def _packing():
     Built inside a function so that it is shipped to the Python workers by value.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 9)
+
         def block() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([zlib.compress(b"".join(held))], pa.binary())], ["block"])
+            packed = codec.compress(b"".join(held), asbytes=True)
+            return pa.RecordBatch.from_arrays([pa.array([packed], pa.binary()), pa.array([size], pa.int64())], ["block", "size"])
 
         held, size = [], 0
         for batch in batches:
@@ -51,8 +53,9 @@ def _print_column(rows: DataFrame, text: str, out) -> None:
     """Print one column of every row, in the order of ``rows``."""
     out = out or sys.stdout
     lines = rows.select(F.coalesce(F.col(text).cast("string"), F.lit("None")).cast("binary"))
-    for r in lines.mapInArrow(_packing(), "block binary").toLocalIterator(prefetchPartitions=True):
-        out.write(zlib.decompress(r["block"]).decode(errors="replace"))
+    codec = pa.Codec("zstd")
+    for r in lines.mapInArrow(_packing(), "block binary, size long").toLocalIterator(prefetchPartitions=True):
+        out.write(codec.decompress(bytes(r["block"]), r["size"], asbytes=True).decode(errors="replace"))
     out.flush()
 
 

@@ -306,15 +306,19 @@ def sliding_word_counts(lines: DataFrame, out_root: str, window_seconds: int = 3
     def per_batch(df: DataFrame, epoch: int) -> None:
         if by_pane:
             df = words.window_counts(df, window_seconds, slide_seconds)
-        writers = [lambda c: file_sinks.write_epoch_folder(c, out_root, epoch)]
+        file_sinks.write_epoch_folder(df, out_root, epoch)
         if dump:
-            writers.insert(0, lambda c: console.print_dump(
-                console.dump_rows(c.withColumnRenamed("window_start", "batch_start")), "batch_start"))
-        _fan_out(df, writers)
+            # Tasks that read the micro-batch itself, cached or not, each report the figures of every state partition.
+            _print_windows(df.sparkSession.read.schema(df.schema).parquet(f"{out_root}/epoch={int(epoch)}"))
 
     return counts.writeStream.outputMode(mode).foreachBatch(per_batch)
 
 
+def _print_windows(stored: DataFrame) -> None:
+    """Print the stored window counts of a micro-batch, each window between banners."""
+    console.print_dump(console.dump_rows(stored.withColumnRenamed("window_start", "batch_start")), "batch_start")
+
+
 def closed_window_counts(lines: DataFrame, out_root: str, watermark: str, window_seconds: int = 30, slide_seconds: int = 10,
                          dump: bool = True) -> DataStreamWriter:
     """Word counts of each sliding window, stored once, by the micro-batch with which the watermark passes its end.
@@ -345,8 +349,7 @@ def closed_window_counts(lines: DataFrame, out_root: str, watermark: str, window
         last_end = F.col("pane") * (slide_seconds * 1_000_000) + window_seconds * 1_000_000
         file_sinks.write_epoch_folder(panes.where(~passed(last_end, latest)), f"{panes_root}/open", epoch)
         if dump:
-            stored = spark.read.schema(closed.schema).parquet(f"{out_root}/epoch={int(epoch)}")
-            console.print_dump(console.dump_rows(stored.withColumnRenamed("window_start", "batch_start")), "batch_start")
+            _print_windows(spark.read.schema(closed.schema).parquet(f"{out_root}/epoch={int(epoch)}"))
 
     return lines.writeStream.foreachBatch(per_batch)
 

@@ -96,6 +96,15 @@ def test_complete_sliding_counts_total_three_per_token(spark, scratch, capsys):
     assert printed.count("===begin to show results ===") == printed.count("=== ending show result ===") >= 2
 
 
+def test_windows_are_printed_from_their_stored_counts(spark, scratch, monkeypatch, capsys):
+    src, cp, out = (os.path.join(scratch, p) for p in ("src", "cp", "out"))
+    logs.write_batches(src, [logs.log_rows([(1, "a"), (9, "a b")])])
+    monkeypatch.setattr(jobs.console, "print_dump", lambda rows, *_: rows.explain())
+    run_available(jobs.sliding_word_counts(_lines(spark, src), out, mode="complete"), cp)
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "StateStore" not in plan
+
+
 def _contact_rows(records, first_offset: int = 0):
     return logs.log_rows(records, topic="contact-records", first_offset=first_offset)
 
