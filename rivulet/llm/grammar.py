@@ -31,7 +31,7 @@ def _frequent(pairs: np.ndarray, slots: np.ndarray, most: int) -> np.ndarray:
     """The pair that each slot stands for, 0 where it occurs once; the ``most`` frequent ones."""
     candidates = np.zeros(1 << _SLOT_BITS, np.uint64)
     candidates[slots] = pairs
-    counts = np.bincount(slots[candidates[slots] == pairs], minlength=len(candidates))
+    counts = np.bincount(slots, candidates[slots] == pairs, minlength=len(candidates))
     chosen = np.flatnonzero(counts > 1)
     if not len(chosen):
         # A pair may have lost its slot to another, so whether any is left is seen from all of them.
@@ -59,7 +59,7 @@ def compress(ids: np.ndarray, symbols: int, limit: int) -> tuple[np.ndarray, np.
         # Ids count from 1 here, so that no pair is 0.
         pairs = ((text[:-1].astype(np.uint64) + np.uint64(1)) << np.uint64(32)) | text[1:]
         factor = np.uint64((0x9E3779B97F4A7C15 + 2 * number) % (1 << 64))
-        slots = ((pairs * factor) >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
+        slots = ((pairs * factor) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
         kept = _frequent(pairs, slots, -(-7 * (limit - next_symbol) // 8))
         at = np.flatnonzero(kept[slots] == pairs)
         if not len(at):
@@ -185,7 +185,7 @@ def read_token_files(written: DataFrame, folder: str) -> DataFrame:
         first = 0
         while first < len(ends):
             start = int(ends[first - 1]) if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, start + (1 << 20), side="right")))
+            last = max(first + 1, int(np.searchsorted(ends, start + (1 << 17), side="right")))
             own = ends[first:last] - start
             starts = np.concatenate([[0], own]).astype(np.int64)
             ids = file.ids(start, int(ends[last - 1])).astype("<u4")

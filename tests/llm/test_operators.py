@@ -367,3 +367,15 @@ def test_words_are_encoded_as_in_whole_texts():
     ids, sizes = encode.encode([text.encode() for text in texts], 2)
     whole = [encode.tokenizer.encode(text, add_special_tokens=False).ids + [2] for text in texts]
     assert ids.tolist() == sum(whole, []) and sizes.tolist() == list(map(len, whole))
+
+
+def test_words_of_small_letters_skip_the_steps_before_the_model(tokenizer):
+    encode = TextEncoder(tokenizer)
+    words = ["the", "unbelievably", "straße", "señorita", "été", "andtionerly", "a", "ÿ"] * 200
+    for found, wanted in zip(encode._word_ids(words, letters=True), encode._word_ids(words, letters=False), strict=True):
+        assert (found == wanted).all()
+    # Made up for the test: capitals, marks in odd places, a combining accent and bytes that are no UTF-8.
+    odd = ["", ".", "a.", ".a ,", "a. b, c.d A. <x> A. ", "L’Été. ét don't", "x\x1c y.\n", "<|endoftext|>b"]
+    ids, sizes = encode.encode([text.encode() for text in odd] + [b"\xff\xfe a."], 2)
+    each = [encode._ids(text) + [2] for text in [*odd, "�� a."]]
+    assert ids.tolist() == sum(each, []) and sizes.tolist() == [len(own) for own in each]
