@@ -10,6 +10,7 @@ import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,13 +50,22 @@ def _packing():
     return pack
 
 
+def text_blocks(rows: DataFrame, text: str) -> RDD:
+    """One column of every row as compressed blocks, each with the size of its text.
+
+    Rows of a DataFrame reach Python with two bytes for every byte from 128 on, which makes compressed
+    text half as long again. As plain Python values the blocks keep their length.
+    """
+    lines = rows.select(F.coalesce(F.col(text).cast("string"), F.lit("None")).cast("binary"))
+    return lines.mapInArrow(_packing(), "block binary, size long").rdd.map(lambda row: (bytes(row["block"]), row["size"]))
+
+
 def _print_column(rows: DataFrame, text: str, out) -> None:
     """Print one column of every row, in the order of ``rows``."""
     out = out or sys.stdout
-    lines = rows.select(F.coalesce(F.col(text).cast("string"), F.lit("None")).cast("binary"))
     codec = pa.Codec("zstd")
-    for r in lines.mapInArrow(_packing(), "block binary, size long").toLocalIterator(prefetchPartitions=True):
-        out.write(codec.decompress(bytes(r["block"]), r["size"], asbytes=True).decode(errors="replace"))
+    for block, size in text_blocks(rows, text).toLocalIterator(prefetchPartitions=True):
+        out.write(codec.decompress(block, size, asbytes=True).decode(errors="replace"))
     out.flush()
 
 

@@ -62,3 +62,11 @@ def test_printed_text_reaches_the_driver_compressed(spark):
     assert out.getvalue() == "".join(f"{line}\n" for line in lines)
     # A block holds many lines; sent one by one they would not compress.
     assert len(sizes) < 100
+
+
+def test_compressed_text_keeps_its_length_on_the_way_to_the_driver(spark):
+    # Digits made up for the test, which compress to bytes of all values.
+    df = spark.range(40_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text")).coalesce(1)
+    blocks = console.text_blocks(df, "text")
+    sent = sum(len(bytes(part)) for part in blocks._jrdd.collect())
+    assert sent < 1.01 * sum(len(block) for block, _ in blocks.collect())
