Record counts per name: less pandas work for each name

Symptom: keyed_state_record_count spends nearly all its CPU time in Python, once per name.
Evidence: 38,234 names have a median of 2 batches, yet each call converted four columns to pandas, one of them times with a zone, and ran a pandas aggregation.
Fix: The time column is passed to the state function only if a watermark needs it, and the few counts of a name are summed directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1310 -> 873 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6391 -> 4074 s, shuffle 0.29 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1234 -> 763 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -384,10 +384,11 @@ def running_count_folder(batch_us: int, watermarked: bool):
         # behind the watermark; records of closed batches are too late and ignored.
         watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000 if watermarked else 0
         new: dict = {}
+        # Most names bring a few rows only, for which a pandas aggregation costs more than the sums.
         for chunk in chunks:
-            for b, n in chunk.groupby("batch_us")["n"].sum().items():
-                if int(b) + batch_us > watermark_us:
-                    new[int(b)] = new.get(int(b), 0) + int(n)
+            for b, n in zip(chunk["batch_us"], chunk["n"]):
+                if b + batch_us > watermark_us:
+                    new[b] = new.get(b, 0) + n
         base, open_counts = 0, {}
         if state.exists:
             base, batches, counts = state.get
@@ -443,11 +444,12 @@ def keyed_record_counts(values: DataFrame, table_root: str, lateness: str | None
     into one total per name, which bounds the state.
     """
     routed = tagged.route(tagged.parse(values.withColumn("batch_start", bucket_start("ts", batch_seconds))))
-    records = routed.select("ts", F.unix_micros("batch_start").alias("batch_us"), "name")
+    # A record without a time is in no batch.
+    records = routed.where(F.col("ts").isNotNull()).select("ts", F.unix_micros("batch_start").alias("batch_us"), "name")
     # A frequent name reaches its state function as a row per batch and input partition, not per record.
     records = records.mapInArrow(partial_counts(), "ts timestamp, batch_us long, name string, n long")
-    # ``ts`` carries the watermark into the state function's input.
-    records = records.withWatermark("ts", lateness) if lateness else records
+    # ``ts`` carries the watermark into the state function's input. Each column there is converted to pandas once per name.
+    records = records.withWatermark("ts", lateness) if lateness else records.drop("ts")
     fold = running_count_folder(batch_seconds * 1_000_000, watermarked=lateness is not None)
     emitted = records.groupBy("name").applyInPandasWithState(
         fold, _KEYED_EMIT_SCHEMA, KEYED_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)

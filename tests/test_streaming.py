@@ -189,6 +189,20 @@ def test_keyed_state_drops_records_behind_the_watermark(spark, scratch):
     assert _keyed(spark, table) == {(0, "a"): 1, (100, "a"): 2, (200, "a"): 4}
 
 
+def test_keyed_state_passes_on_only_the_columns_it_needs(spark, scratch, capsys):
+    src, cp, table = (os.path.join(scratch, p) for p in ("src", "cp", "t"))
+    rows = _contact_rows([(0, "a\tx\t0"), (1, "a\ty\t1"), (2, "a\tx\t0"), (3, "b\tx\t0")])
+    for row in rows[2:]:
+        row["timestamp"] = None  # A record without a time is in no batch.
+    logs.write_batches(src, [rows])
+    values = messages.contact_values(messages.stream_log(spark, src))
+    query = run_available(jobs.keyed_record_counts(values, table), cp)
+    assert _keyed(spark, table) == {(0, "a"): 2}
+    query.explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "FlatMapGroupsInPandasWithState" in line]
+    assert dealt and all("ts#" not in line for line in dealt)
+
+
 def _write_file(folder, name, content: bytes, mtime: float):
     path = os.path.join(folder, name)
     with open(path, "wb") as fh:
