@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import tokens
-from rivulet.functions.timing import MICROS_PER_SECOND, bucket_index, epoch_micros
+from rivulet.functions.timing import MICROS_PER_SECOND, bucket_index, epoch_micros, floor_div
 from rivulet.session import checkpoint_root
 
+# Panes of a key that are sorted together for its sliding windows: an hour, if one starts every 10 seconds.
+PANES_PER_CHUNK = 360
+
 
 def words(lines: DataFrame, keep: Sequence[str] = (), line: str = "line", wordless: bool = False) -> DataFrame:
     """One row per token of each line, as ``*keep, word``; with ``wordless`` a null word for a line without any."""
@@ -106,17 +109,25 @@ def snapshots(counts: DataFrame, batch: str, last_batch: Column | int, key: str
 
 def pane_sliding_counts(counts: DataFrame, pane: str, panes_per_window: int, key: str = "word",
                         value: str = "count") -> DataFrame:
-    """Sliding-window sums from per-pane counts.
+    """Sliding-window sums from per-pane counts, which have at most one row per ``(pane, key)``.
 
-    A window of ``panes_per_window`` panes starts at every pane; a pane's
-    count goes to the windows starting at it and at the panes before it.
-    Counting panes first means each row is expanded once per window only
-    after it has been reduced to one row per (pane, key).
+    A window of ``panes_per_window`` panes starts at every pane. The first of its panes that has the key gives the
+    window's row, with the sum of its own count and those of the later panes. The panes of a key are sorted for
+    this, so its counts are shuffled once each and not once per window. They are sorted in chunks, so that no single
+    task sees all panes of a frequent key; a pane also goes to the chunk before if windows that start there hold it.
     """
-    back = counts.select(pane, key, value,
-                         F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1))).alias("__back"))
-    expanded = back.select((F.col(pane) - F.col("__back")).alias("window_pane"), key, value)
-    return expanded.groupBy("window_pane", key).agg(F.sum(value).cast("bigint").alias(value))
+    last = panes_per_window - 1
+    chunks = F.sequence(floor_div(F.col(pane) - last, PANES_PER_CHUNK), floor_div(F.col(pane), PANES_PER_CHUNK))
+    chunked = counts.select(pane, key, value, F.explode_outer(chunks).alias("__chunk"))
+    in_order = Window.partitionBy(key, "__chunk").orderBy(pane)
+    sums = F.array(*[F.sum(value).over(in_order.rangeBetween(0, last - back)) for back in range(panes_per_window)])
+    # A count without a pane is in no window; it stays one row, counted as often as if it were.
+    sums = F.when(F.col(pane).isNull(), F.array(F.col(value) * panes_per_window)).otherwise(sums)
+    summed = chunked.select(pane, key, "__chunk", F.lag(pane).over(in_order).alias("__previous"), sums.alias("__sums"))
+    start = F.col(pane) - F.col("__back")
+    own = (start > F.col("__previous")) & (floor_div(start, PANES_PER_CHUNK) == F.col("__chunk"))
+    windows = summed.select("*", F.posexplode("__sums").alias("__back", value)).where(F.coalesce(own, F.lit(True)))
+    return windows.select(start.alias("window_pane"), key, F.col(value).cast("bigint").alias(value))
 
 
 def sliding_word_counts(lines: DataFrame, ts: str = "ts", window_seconds: int = 30,

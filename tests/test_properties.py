@@ -45,3 +45,15 @@ def test_sliding_windows_hold_each_token_three_times(spark, rows):
                 expected[((s // 10 - k) * 10, w)] += 1
     assert {(brute.micros(r["window_start"]) // 1_000_000, r["word"]): r["count"] for r in got} == dict(expected)
     assert all(brute.micros(r["window_end"]) - brute.micros(r["window_start"]) == 30_000_000 for r in got)
+
+
+def test_sliding_windows_across_chunks_of_panes(spark):
+    end = words.PANES_PER_CHUNK
+    counts = [(end - 1, "a", 1), (end, "a", 2), (end + 1, "b", 4), (end + 4, "a", 8), (None, "a", 16)]
+    got = words.pane_sliding_counts(spark.createDataFrame(counts, "pane long, word string, count long"), "pane", 3)
+    expected = {(end - 3, "a"): 1, (end - 2, "a"): 3, (end - 1, "a"): 3, (end, "a"): 2, (end - 1, "b"): 4, (end, "b"): 4,
+                (end + 1, "b"): 4, (end + 2, "a"): 8, (end + 3, "a"): 8, (end + 4, "a"): 8, (None, "a"): 48}
+    assert sorted(map(str, got.collect())) == sorted(
+        f"Row(window_pane={pane}, word='{word}', count={n})" for (pane, word), n in expected.items())
+    # Counts are shuffled as they are, not once for each window.
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
