Stored word counts: sum them up only if several micro-batches stored some

Symptom: topic_word_count spills to disk when tasks have little memory, a third of it after the stream has ended.
Evidence: On a log of 0.77 GB with a heap of 2 GB for 4 tasks, summing up the stored counts spilled 3500 of 10632 MB, although one micro-batch had stored each word of a batch once.
Fix: The counts of a single micro-batch are read as they are; those of several are summed up as before. socket_word_count reads its counts in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1182 -> 1055 s, shuffle 4.45 -> 3.09 GB, spill 1.31 -> 1.31 GB, read 5.75 -> 5.76 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 4234 -> 3367 s, shuffle 18.68 -> 13.53 GB, spill 13.11 -> 8.08 GB, read 28.30 -> 28.34 GB, longest task 64 -> 56 s, peak JVM execution memory of a task 1242 -> 1141 MB; with hot keys, at 1 GB of input CPU 1197 -> 944 s, shuffle 4.45 -> 3.09 GB, spill 1.31 -> 1.31 GB, read 5.76 -> 5.76 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -52,6 +52,17 @@ def _run_twice(writer_factory, checkpoint: str) -> None:
     run_available(writer_factory(), checkpoint)
 
 
+def _stored_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The word counts per batch that a job's micro-batches stored, summed up if there are several micro-batches.
+
+    One micro-batch stores each word of a batch once, so its counts are read as they are.
+    """
+    stored = jobs.read_epochs(spark, root, COUNT_SCHEMA)
+    if stored.select("epoch").distinct().count() <= 1:
+        return stored.drop("epoch")
+    return stored.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
+
+
 def topic_word_count(spark: SparkSession, tables: str, preview: bool = True,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-batch word counts of the text-lines topic from its stream, previewed per batch.
@@ -62,8 +73,7 @@ def topic_word_count(spark: SparkSession, tables: str, preview: bool = True,
     run = run_folder(spark, "topic_word_count")
     lines = messages.lines(_log_stream(spark, tables, max_files_per_trigger)).select("ts", "line")
     run_available(jobs.batch_word_counts(lines, f"{run}/out", preview=preview), f"{run}/checkpoint")
-    stored = jobs.read_epochs(spark, f"{run}/out", COUNT_SCHEMA)
-    return stored.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
+    return _stored_counts(spark, f"{run}/out")
 
 
 def topic_lines_read(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,8 +94,7 @@ def socket_word_count(spark: SparkSession, tables: str, preview: bool = True) ->
     run = run_folder(spark, "socket_word_count")
     lines = socket.lines(_received_stream(spark, tables))
     run_available(jobs.batch_word_counts(lines, f"{run}/out", preview=preview), f"{run}/checkpoint")
-    stored = jobs.read_epochs(spark, f"{run}/out", COUNT_SCHEMA)
-    return stored.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
+    return _stored_counts(spark, f"{run}/out")
 
 
 def topic_running_word_count(spark: SparkSession, tables: str) -> DataFrame:

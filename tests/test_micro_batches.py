@@ -33,6 +33,16 @@ def _in_order(frame, folder: str, name: str, parts: int, order: list[str]) -> No
                 os.utime(path, (time.time() - 100_000 + part * 10,) * 2)
 
 
+def test_stored_counts_are_summed_only_over_several_micro_batches(spark, scratch):
+    rows = logs.log_rows([(0, "a b a"), (1, "b"), (2, "")]), logs.log_rows([(1, "a")], first_offset=3)
+    for parts in (1, 2):
+        logs.write_batches(f"{scratch}/{parts}/feed_messages.parquet", [[*rows[0], *rows[1]]] if parts == 1 else rows)
+        counts = replays.topic_word_count(spark, f"{scratch}/{parts}", preview=False, max_files_per_trigger=1)
+        assert Counter((brute.micros(r["batch_start"]) - brute.micros(logs.BASE), r["word"], r["count"]) for r in counts.collect()) == {
+            (0, "a", 3): 1, (0, "b", 2): 1, (2_000_000, "", 1): 1}
+        assert ("Aggregate" in counts._jdf.queryExecution().optimizedPlan().toString()) == (parts > 1)
+
+
 def test_contact_join_over_several_micro_batches(spark, odd_dir, scratch):
     _in_order(feed.message_log(spark, odd_dir), scratch, "feed_messages", 5, ["timestamp", "partition", "offset"])
     values = messages.contact_values(messages.stream_log(spark, f"{scratch}/feed_messages.parquet", max_files_per_trigger=1))
